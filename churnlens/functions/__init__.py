@@ -6,4 +6,4 @@ from churnlens.functions.tiers import (
 from churnlens.functions.text import (
     is_blank, leading_integer, recommendation_text, strip_spaces, starts_with_integer)
 from churnlens.functions.cells import decode_cell, encode_cell, is_padded
-from churnlens.functions.messages import decode_message, encode_message, json_string
+from churnlens.functions.messages import encode_message, json_string, with_decoded_message

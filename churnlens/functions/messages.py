@@ -27,7 +27,7 @@ MESSAGE_KEYS = ("risk_level", "count", "timestamp")
 # The first flat JSON object of the text: no nested braces or brackets
 # outside strings.  A nested object or array can never decode, so failing to
 # match it is the right outcome.  Possessive runs keep the matcher linear.
-_FIRST_OBJECT = r'^\s*+(\{(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\})'
+_FIRST_OBJECT = r'^[ \t\n\r]*+(\{(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\})'
 
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -40,77 +40,65 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def _text_field(v: Column, name: str):
-    """(ok, value) for a text field: string, number or null are fine."""
-    t = _field_type(v, name)
-    ok = t.isNull() | (t == "VOID") | (t == "STRING") | _is_number(t)
-    return ok, F.try_variant_get(v, f"$.{name}", "string")
-
-
-def _count_field(v: Column):
-    """(ok, value) for the count field under the mapper's int coercions."""
-    t = _field_type(v, "count")
-    as_text = F.try_variant_get(v, "$.count", "string")
-    as_double = F.try_variant_get(v, "$.count", "double")
-    text_int = F.when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
-    in_range = (as_double >= F.lit(_INT_MIN)) & (as_double < F.lit(_INT_MAX + 1.0))
-    value = (F.when(t.isNull() | (t == "VOID"), F.lit(0))
-             .when((t == "STRING") & (as_text == ""), F.lit(0))
-             .when(t == "STRING", text_int)
-             .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                   F.try_variant_get(v, "$.count", "int"))
-             .when(_is_number(t) & in_range, as_double.cast("int")))
-    return value.isNotNull(), value
+def _field_type(schema: Column, name: str) -> Column:
+    """The JSON type of one field read from the object's type signature,
+    e.g. ``BIGINT`` from ``OBJECT<count: BIGINT, risk_level: STRING>``;
+    NULL when the field is absent.  Field names of the signature are the
+    three allowed keys (checked separately), so the match is exact."""
+    return F.nullif(F.regexp_extract(schema, f"(?:<|, ){name}: ([A-Z]+)", 1), F.lit(""))
 
 
 def with_decoded_message(df: DataFrame, value: str = "value", out: str = "message") -> DataFrame:
     """Add a struct column ``out`` = (parsed, risk_level, count, timestamp).
 
-    The three fields are NULL when the message does not parse.  Parsing is
-    done once per row in its own projection, then the fields are read from
-    the parsed VARIANT value.
+    The three fields are NULL when the message does not parse.  The text is
+    parsed once into a VARIANT; its type signature gives each field's JSON
+    type and one cast gives each field's text.  Staged projections keep the
+    generated code small.
     """
     obj = F.nullif(F.regexp_extract(_col(value), _FIRST_OBJECT, 1), F.lit(""))
-    staged = df.withColumn("__obj", obj).withColumn("__v", F.try_parse_json(F.col("__obj")))
+    allowed = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
+    staged = df.withColumns({
+        "__v": F.try_parse_json(obj),
+        "__keys_ok": F.size(F.array_except(F.json_object_keys(obj), allowed)) == 0,
+    })
     v = F.col("__v")
-    keys_ok = F.size(F.array_except(F.json_object_keys(F.col("__obj")),
-                                    F.array(*[F.lit(k) for k in MESSAGE_KEYS]))) == 0
-    level_ok, level = _text_field(v, "risk_level")
-    ts_ok, ts = _text_field(v, "timestamp")
-    count_ok, count = _count_field(v)
-    parsed = F.coalesce(v.isNotNull() & keys_ok & level_ok & ts_ok & count_ok, F.lit(False))
-    decoded = F.struct(
-        parsed.alias("parsed"),
-        F.when(parsed, level).alias("risk_level"),
-        F.when(parsed, count).alias("count"),
-        F.when(parsed, ts).alias("timestamp"))
-    return staged.withColumn(out, decoded).drop("__obj", "__v")
-
-
-def decode_message(value) -> Column:
-    """Column form of :func:`with_decoded_message` for use inside a select.
-
-    Spark's common-subexpression elimination evaluates the parse once per
-    row; prefer the DataFrame form in wide plans.
-    """
-    obj = F.nullif(F.regexp_extract(_col(value), _FIRST_OBJECT, 1), F.lit(""))
-    v = F.try_parse_json(obj)
-    keys_ok = F.size(F.array_except(F.json_object_keys(obj),
-                                    F.array(*[F.lit(k) for k in MESSAGE_KEYS]))) == 0
-    level_ok, level = _text_field(v, "risk_level")
-    ts_ok, ts = _text_field(v, "timestamp")
-    count_ok, count = _count_field(v)
-    parsed = F.coalesce(v.isNotNull() & keys_ok & level_ok & ts_ok & count_ok, F.lit(False))
-    return F.struct(parsed.alias("parsed"), F.when(parsed, level).alias("risk_level"),
-                    F.when(parsed, count).alias("count"), F.when(parsed, ts).alias("timestamp"))
+    texts = staged.withColumns({
+        "__sig": F.schema_of_variant(v),
+        "__f": F.try_variant_get(v, "$", "struct<risk_level string, count string, timestamp string>"),
+    })
+    sig = F.col("__sig")
+    fields = texts.withColumns({
+        "__rt": _field_type(sig, "risk_level"), "__tt": _field_type(sig, "timestamp"),
+        "__ct": _field_type(sig, "count"),
+    })
+
+    def text_ok(t: Column) -> Column:
+        return t.isNull() | t.isin("VOID", "STRING") | _is_number(t)
+
+    ct, cs = F.col("__ct"), F.col("__f.count")
+    cd = cs.try_cast("double")
+    in_range = (cd >= F.lit(float(_INT_MIN))) & (cd <= F.lit(float(_INT_MAX)))
+    count = (F.when(ct.isNull() | (ct == "VOID"), F.lit(0))
+             .when((ct == "STRING") & (cs == ""), F.lit(0))
+             .when(ct == "STRING", F.when(cs.rlike(r"^[+-]?[0-9]+$"), cs.try_cast("int")))
+             .when(ct.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), cs.try_cast("int"))
+             .when(_is_number(ct) & in_range, cd.cast("int")))
+    ok = (v.isNotNull() & F.col("__keys_ok") & (sig.startswith("OBJECT<") | (sig == "OBJECT"))
+          & text_ok(F.col("__rt")) & text_ok(F.col("__tt")))
+    decided = fields.withColumn("__count", F.when(ok, count)).withColumn(
+        "__parsed", F.coalesce(ok & F.col("__count").isNotNull(), F.lit(False)))
+    p = F.col("__parsed")
+    decoded = F.struct(p.alias("parsed"),
+                       F.when(p, F.col("__f.risk_level")).alias("risk_level"),
+                       F.when(p, F.col("__count")).alias("count"),
+                       F.when(p, F.col("__f.timestamp")).alias("timestamp"))
+    helpers = ["__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
+    return decided.withColumn(out, decoded).drop(*helpers)
 
 
 # JSON string escapes for the characters below U+0020 that have a short form.

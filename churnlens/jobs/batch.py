@@ -93,3 +93,133 @@ def batch_rebuild_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "batch_rebuild")
     return rebuild_from_export(load(spark, data_dir, EXPORT_LINES),
                                load(spark, data_dir, PROFILE_CELLS), out, DEFAULT_AS_OF)
+
+
+# Reference SQL (DuckDB) stating the exact results of the jobs above, over
+# the stored tables registered as views under their names.
+
+# Tier of a subscriber row on the batch reference date.
+TIER_SQL = r"""CASE WHEN date_diff('day', DATE '2025-01-01', membership_end_date) <= 30 THEN 'High Risk'
+     WHEN date_diff('day', DATE '2025-01-01', membership_end_date) <= 90 THEN 'Medium Risk'
+     ELSE 'Low Risk' END"""
+
+SUBSCRIBER_RISK_TIERS_SQL = f"""
+SELECT user_id, membership_end_date,
+       CAST(date_diff('day', DATE '2025-01-01', membership_end_date) AS INTEGER) AS days_to_expiry,
+       {TIER_SQL} AS risk_level
+FROM subscribers"""
+
+TIER_SUMMARY_SQL = f"""
+SELECT t.risk_level, COUNT(s.tier) AS count
+FROM (VALUES ('High Risk'), ('Medium Risk'), ('Low Risk')) t(risk_level)
+LEFT JOIN (SELECT {TIER_SQL} AS tier FROM subscribers) s ON s.tier = t.risk_level
+GROUP BY t.risk_level"""
+
+ANALYSIS_VIEW_SQL = f"""
+WITH pc AS (
+  SELECT subscription_plan,
+         COUNT(*) FILTER (WHERE renewal_status = 'Renewed') AS renew_count,
+         COUNT(*) FILTER (WHERE renewal_status = 'Canceled') AS cancel_count
+  FROM subscribers GROUP BY subscription_plan)
+SELECT s.user_id, s.name, s.email_address, s.location, s.subscription_plan, s.usage_frequency,
+       CAST(date_diff('day', DATE '2025-01-01', s.membership_end_date) AS INTEGER) AS days_to_expiry,
+       {TIER_SQL.replace('membership_end_date', 's.membership_end_date')} AS risk_level,
+       s.favorite_genres, s.devices_used,
+       'We recommend more ' || s.favorite_genres || ' content on your ' || s.devices_used
+         AS personalized_recommendation,
+       pc.renew_count, pc.cancel_count
+FROM subscribers s JOIN pc ON s.subscription_plan IS NOT DISTINCT FROM pc.subscription_plan"""
+
+PLAN_STATUS_COUNTS_SQL = """
+SELECT subscription_plan, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE renewal_status = 'Renewed') AS renew_count,
+       COUNT(*) FILTER (WHERE renewal_status = 'Canceled') AS cancel_count
+FROM subscribers GROUP BY subscription_plan"""
+
+RENEWAL_STATUS_VARIANTS_SQL = """
+SELECT subscription_plan, renewal_status, COUNT(*) AS rows,
+       CASE WHEN renewal_status = 'Renewed' THEN 'renew'
+            WHEN renewal_status = 'Canceled' THEN 'cancel' ELSE 'neither' END AS counted_as
+FROM subscribers GROUP BY subscription_plan, renewal_status"""
+
+HIGH_RISK_MEMBERS_SQL = f"""
+SELECT 'High Risk' AS risk_level, user_id, name, email_address
+FROM subscribers WHERE {TIER_SQL} = 'High Risk'"""
+
+DUPLICATE_USERS_SQL = """
+WITH d AS (SELECT *, COUNT(*) AS n FROM subscribers WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, CAST(SUM(n) AS BIGINT) AS row_count, COUNT(*) AS distinct_rows,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS exact_repeats
+FROM d GROUP BY user_id HAVING SUM(n) >= 2"""
+
+TIER_PLAN_CROSSTAB_SQL = f"""
+SELECT {TIER_SQL} AS risk_level, subscription_plan, COUNT(*) AS subscribers
+FROM subscribers GROUP BY ALL"""
+
+TIER_LOCATION_COUNTS_SQL = f"""
+SELECT location, {TIER_SQL} AS risk_level, COUNT(*) AS subscribers
+FROM subscribers GROUP BY ALL"""
+
+MONTHLY_TIER_SUMMARY_SQL = """
+WITH d AS (SELECT CAST(range AS DATE) AS as_of
+           FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 MONTH)),
+t AS (SELECT * FROM (VALUES ('High Risk'), ('Medium Risk'), ('Low Risk')) v(risk_level)),
+x AS (SELECT d.as_of,
+             CASE WHEN date_diff('day', d.as_of, s.membership_end_date) <= 30 THEN 'High Risk'
+                  WHEN date_diff('day', d.as_of, s.membership_end_date) <= 90 THEN 'Medium Risk'
+                  ELSE 'Low Risk' END AS tier
+      FROM d CROSS JOIN subscribers s)
+SELECT d.as_of, t.risk_level, COUNT(x.tier) AS count
+FROM d CROSS JOIN t LEFT JOIN x ON x.as_of = d.as_of AND x.tier = t.risk_level
+GROUP BY d.as_of, t.risk_level"""
+
+# Export lines split by position: header (smallest line per file) and empty
+# lines dropped, \N as NULL.
+EXPORT_FIELDS_SQL = r"""
+h AS (SELECT file_name, MIN(line_no) AS header_no FROM export_lines GROUP BY file_name),
+f AS (SELECT e.file_name, e.line_no, e.line,
+             list_transform(string_split(e.line, ','), lambda x: CASE WHEN x = '\N' THEN NULL ELSE x END) AS f,
+             len(string_split(e.line, ',')) AS n_fields
+      FROM export_lines e JOIN h ON h.file_name = e.file_name
+      WHERE e.line_no <> h.header_no)"""
+
+EXPORT_INT_SQL = r"TRY_CAST(regexp_extract({x}, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS {t})"
+EXPORT_DATE_SQL = r"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
+EXPORT_FLOAT_SQL = r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST({x} AS FLOAT) END"
+
+EXPORT_TYPED_SQL = f"""
+p AS (SELECT file_name, line_no,
+  {EXPORT_INT_SQL.format(x='f[1]', t='BIGINT')} AS user_id, f[2] AS name, f[3] AS email_address,
+  f[4] AS username, {EXPORT_DATE_SQL.format(x='f[5]')} AS date_of_birth, f[6] AS gender,
+  f[7] AS location, {EXPORT_DATE_SQL.format(x='f[8]')} AS membership_start_date,
+  {EXPORT_DATE_SQL.format(x='f[9]')} AS membership_end_date, f[10] AS subscription_plan,
+  f[11] AS payment_information, f[12] AS renewal_status, f[13] AS usage_frequency,
+  f[14] AS purchase_history, f[15] AS favorite_genres, f[16] AS devices_used,
+  f[17] AS engagement_metrics, {EXPORT_FLOAT_SQL.format(x='f[18]')} AS feedback_ratings,
+  {EXPORT_INT_SQL.format(x='f[19]', t='INTEGER')} AS customer_support_interactions
+FROM f WHERE line <> '')"""
+
+EXPORT_INGEST_SQL = f"WITH {EXPORT_FIELDS_SQL},{EXPORT_TYPED_SQL} SELECT * FROM p"
+
+_BAD_VALUE_SQL = " OR ".join(
+    f"(f[{i}] IS NOT NULL AND f[{i}] <> '' AND {expr.format(x=f'f[{i}]', t=t)} IS NULL)"
+    for i, expr, t in [(5, EXPORT_DATE_SQL, None), (8, EXPORT_DATE_SQL, None),
+                       (9, EXPORT_DATE_SQL, None), (18, EXPORT_FLOAT_SQL, None),
+                       (19, EXPORT_INT_SQL, "INTEGER")])
+
+EXPORT_LINE_QUALITY_SQL = f"""
+WITH {EXPORT_FIELDS_SQL},
+r AS (SELECT file_name, line_no, CAST(n_fields AS INTEGER) AS n_fields,
+  CASE WHEN line = '' THEN 'blank'
+       WHEN n_fields <> 19 THEN 'field_count'
+       WHEN f[1] IS NULL OR f[1] = '' OR {EXPORT_INT_SQL.format(x='f[1]', t='BIGINT')} IS NULL THEN 'bad_user_id'
+       WHEN {_BAD_VALUE_SQL} THEN 'bad_value' END AS reason
+  FROM f)
+SELECT file_name, line_no, reason, n_fields FROM r WHERE reason IS NOT NULL"""
+
+EXPORT_TIER_SUMMARY_SQL = f"""
+WITH {EXPORT_FIELDS_SQL},{EXPORT_TYPED_SQL}
+SELECT t.risk_level, COUNT(s.tier) AS count
+FROM (VALUES ('High Risk'), ('Medium Risk'), ('Low Risk')) t(risk_level)
+LEFT JOIN (SELECT {TIER_SQL} AS tier FROM p) s ON s.tier = t.risk_level
+GROUP BY t.risk_level"""

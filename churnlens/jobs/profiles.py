@@ -63,3 +63,76 @@ def tier_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tier_migration(load(spark, data_dir, SUBSCRIBERS), records, DEFAULT_AS_OF)
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+CURRENT_CELLS_SQL = """
+cur AS (SELECT row_key, family, qualifier, arg_max(value, cell_ts) AS value, MAX(cell_ts) AS cell_ts
+        FROM profile_cells GROUP BY row_key, family, qualifier)"""
+
+PROFILE_SNAPSHOT_SQL = f"WITH {CURRENT_CELLS_SQL} SELECT * FROM cur"
+
+# Served text of a cell: UTF-8 with invalid bytes replaced, then trimmed.
+CELL_TEXT_SQL = r"""regexp_replace(
+  COALESCE(try(decode({v})), regexp_replace(CAST({v} AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g')),
+  '^[\s\x0B\p{{Z}}\x{{FEFF}}]+|[\s\x0B\p{{Z}}\x{{FEFF}}]+$', '', 'g')"""
+
+_FIELDS = ("name", "email_address", "location", "subscription_plan", "usage_frequency",
+           "days_to_expiry", "risk_level", "favorite_genres", "devices_used",
+           "personalized_recommendation", "renew_count", "cancel_count")
+
+PROFILE_RECORDS_SQL = f"""{CURRENT_CELLS_SQL},
+win AS (SELECT row_key, qualifier, value FROM (
+          SELECT *, ROW_NUMBER() OVER (PARTITION BY row_key, qualifier ORDER BY family DESC) AS rn FROM cur)
+        WHERE rn = 1),
+txt AS (SELECT row_key, qualifier, {CELL_TEXT_SQL.format(v='value')} AS v FROM win),
+records AS (
+  SELECT k.row_key AS user_id,
+         {", ".join(f"MAX(v) FILTER (WHERE qualifier = '{q}') AS {q}" for q in _FIELDS)}
+  FROM (SELECT DISTINCT row_key FROM profile_cells) k LEFT JOIN txt ON txt.row_key = k.row_key
+  GROUP BY k.row_key)"""
+
+PROFILE_RECORDS_DECODE_SQL = f"WITH {PROFILE_RECORDS_SQL} SELECT * FROM records"
+
+PROFILE_REPORT_SQL = f"""WITH {PROFILE_RECORDS_SQL}
+SELECT user_id, {", ".join(f"CASE WHEN {q} IS NULL OR {q} = '' THEN '-' ELSE {q} END AS {q}" for q in _FIELDS)}
+FROM records"""
+
+CELL_ANOMALIES_SQL = rf"""WITH {CURRENT_CELLS_SQL},
+a AS (SELECT row_key, family, qualifier,
+        CASE WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+             WHEN regexp_matches(try(decode(value)), '^[\s\x0B\p{{Zs}}\x{{FEFF}}]|[\s\x0B\p{{Zs}}\x{{FEFF}}]$') THEN 'padded'
+             WHEN family NOT IN ('info', 'subscription', 'preferences', 'metrics') THEN 'unknown_family'
+        END AS anomaly
+      FROM cur)
+SELECT * FROM a WHERE anomaly IS NOT NULL"""
+
+_FAMILY = {"name": "info", "email_address": "info", "location": "info",
+           "subscription_plan": "subscription", "usage_frequency": "subscription",
+           "days_to_expiry": "subscription", "risk_level": "subscription",
+           "favorite_genres": "preferences", "devices_used": "preferences",
+           "personalized_recommendation": "preferences", "renew_count": "metrics",
+           "cancel_count": "metrics"}
+
+
+def _encode_cells_sql() -> str:
+    from churnlens.jobs.batch import ANALYSIS_VIEW_SQL
+    parts = [f"SELECT CAST(user_id AS VARCHAR) AS row_key, '{_FAMILY[q]}' AS family, '{q}' AS qualifier, "
+             f"CAST({q} AS VARCHAR) AS value FROM v WHERE user_id IS NOT NULL AND {q} IS NOT NULL"
+             for q in _FIELDS]
+    return f"WITH v AS ({ANALYSIS_VIEW_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+PROFILE_CELLS_ENCODE_SQL = _encode_cells_sql()
+
+TIER_MIGRATION_SQL = f"""WITH {PROFILE_RECORDS_SQL},
+s AS (SELECT CAST(user_id AS VARCHAR) AS k,
+             CASE WHEN date_diff('day', DATE '2025-01-01', membership_end_date) <= 30 THEN 'High Risk'
+                  WHEN date_diff('day', DATE '2025-01-01', membership_end_date) <= 90 THEN 'Medium Risk'
+                  ELSE 'Low Risk' END AS new_risk_level
+      FROM subscribers WHERE user_id IS NOT NULL)
+SELECT CASE WHEN r.user_id IS NULL THEN 'none' ELSE r.risk_level END AS old_risk_level,
+       s.new_risk_level, COUNT(*) AS subscribers
+FROM s LEFT JOIN records r ON r.user_id = s.k
+GROUP BY ALL"""

@@ -106,3 +106,7 @@ def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
          .trigger(**DRAIN).start())
     q.awaitTermination()
     return spark.read.parquet(out).drop("batch_id")
+
+
+# Reference SQL (DuckDB): the audit table holds the topic unchanged.
+RAW_TAP_SQL = "SELECT msg_partition, msg_offset, msg_time, msg_key, value FROM risk_messages"

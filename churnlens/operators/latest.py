@@ -33,6 +33,17 @@ MISSING_RISK_LEVEL = "missing_risk_level"
 MISSING_TIMESTAMP = "missing_timestamp"
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Re-emit each row through a one-to-one generator.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projected expressions into the condition, which would copy the JSON
+    parse into every filter on a decoded field.  A filter on generator
+    output stays above the generator, so the parse runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``parsed, risk_level, count, timestamp`` and
     ``reject_reason`` (NULL for storable messages)."""
@@ -46,7 +57,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             .withColumn("count", F.col("__m.count"))
             .withColumn("timestamp", F.col("__m.timestamp"))
             .withColumn("reject_reason", reason)
-            .drop("__m"))
+            .drop("__m")
+            .transform(fence))
 
 
 def message_decode(messages: DataFrame) -> DataFrame:

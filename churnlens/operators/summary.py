@@ -83,21 +83,29 @@ def tier_location_counts(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
             .agg(F.count(F.lit(1)).alias("subscribers")))
 
 
+def with_all_tiers(per_tier: DataFrame, value: str) -> DataFrame:
+    """Complete a per-tier result (at most three rows) with 0 for missing
+    tiers, in label order."""
+    labels = per_tier.sparkSession.createDataFrame([(t,) for t in TIERS], "risk_level string")
+    return (labels.join(F.broadcast(per_tier), "risk_level", "left")
+            .select("risk_level", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
+            )
+
+
 def approx_distinct_users_per_tier(subscribers: DataFrame, as_of=DEFAULT_AS_OF,
-                                   rsd: float = 0.004) -> DataFrame:
+                                   rsd: float = 0.005) -> DataFrame:
     """Estimated distinct non-NULL user ids per tier, three rows.
 
-    One HyperLogLog++ sketch per tier in a single aggregation; ``rsd`` is
-    the relative standard deviation (0.4% keeps 2% at five deviations).
+    One HyperLogLog++ sketch per tier, built map-side and merged per tier;
+    ``rsd`` is the relative standard deviation (0.5% puts the 2% bound at
+    four deviations).  The grouped form keeps each task's sketch buffers
+    to the tiers it sees.
     """
     tier = risk_tier(days_to_expiry("membership_end_date", as_of))
-    staged = subscribers.select("user_id", tier.alias("__tier"))
-    aggs = [F.approx_count_distinct(F.when(F.col("__tier") == F.lit(t), F.col("user_id")), rsd)
-            .alias(f"__u{i}") for i, t in enumerate(TIERS)]
-    pairs = F.array(*[F.struct(F.lit(t).alias("risk_level"),
-                               F.col(f"__u{i}").cast("bigint").alias("approx_users"))
-                      for i, t in enumerate(TIERS)])
-    return staged.agg(*aggs).select(F.inline(pairs))
+    per_tier = (subscribers.select("user_id", tier.alias("risk_level"))
+                .groupBy("risk_level")
+                .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+    return with_all_tiers(per_tier, "approx_users")
 
 
 def approx_expiry_quantiles_per_plan(subscribers: DataFrame, as_of=DEFAULT_AS_OF,

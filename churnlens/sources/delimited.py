@@ -33,7 +33,7 @@ def read_field(text: Column, kind: str) -> Column:
         # Sign and digits, an optional fraction truncated toward zero.
         return F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast(kind)
     if kind == "date":
-        return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
     if kind == "float":
         return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("float"))
     raise ValueError(kind)

@@ -52,20 +52,35 @@ def _field_type(schema: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(schema, f"(?:<|, ){name}: ([A-Z]+)", 1), F.lit(""))
 
 
+# The exact shape the submit form writes: string level and timestamp with no
+# escapes and a count of at most nine digits (always a 32-bit integer).
+_CANONICAL = r'^\{"risk_level":"([^"\\]*+)","count":(-?[0-9]{1,9}),"timestamp":"([^"\\]*+)"\}$'
+
+# One ``name: TYPE`` entry of an object's type signature for an allowed key.
+_ALLOWED_ENTRY = r"(?:risk_level|count|timestamp): [A-Z]+(?:\([0-9]+,[0-9]+\))?(?:, )?"
+
+
+def _only_message_keys(schema: Column) -> Column:
+    """True when the signature is an object whose keys are all allowed:
+    removing the allowed entries must leave ``OBJECT<>``.  Nested values
+    never reach here (the object extraction refuses them)."""
+    return F.regexp_replace(schema, _ALLOWED_ENTRY, "") == F.lit("OBJECT<>")
+
+
 def with_decoded_message(df: DataFrame, value: str = "value", out: str = "message") -> DataFrame:
     """Add a struct column ``out`` = (parsed, risk_level, count, timestamp).
 
-    The three fields are NULL when the message does not parse.  The text is
-    parsed once into a VARIANT; its type signature gives each field's JSON
-    type and one cast gives each field's text.  Staged projections keep the
-    generated code small.
+    The three fields are NULL when the message does not parse.  Messages in
+    the exact shape the form writes are read with one anchored pattern;
+    any other text is parsed once into a VARIANT; its type signature gives the keys and each
+    field's JSON type, and one cast gives each field's text.  Staged
+    projections keep the generated code small.
     """
-    obj = F.nullif(F.regexp_extract(_col(value), _FIRST_OBJECT, 1), F.lit(""))
-    allowed = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
-    staged = df.withColumns({
-        "__v": F.try_parse_json(obj),
-        "__keys_ok": F.size(F.array_except(F.json_object_keys(obj), allowed)) == 0,
-    })
+    text = _col(value)
+    canonical = F.coalesce(text.rlike(_CANONICAL), F.lit(False))
+    obj = F.nullif(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(""))
+    staged = (df.withColumn("__canon", canonical)
+              .withColumn("__v", F.when(~F.col("__canon"), F.try_parse_json(obj))))
     v = F.col("__v")
     texts = staged.withColumns({
         "__sig": F.schema_of_variant(v),
@@ -73,6 +88,7 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     })
     sig = F.col("__sig")
     fields = texts.withColumns({
+        "__keys_ok": _only_message_keys(sig),
         "__rt": _field_type(sig, "risk_level"), "__tt": _field_type(sig, "timestamp"),
         "__ct": _field_type(sig, "count"),
     })
@@ -88,16 +104,17 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
              .when(ct == "STRING", F.when(cs.rlike(r"^[+-]?[0-9]+$"), cs.try_cast("int")))
              .when(ct.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), cs.try_cast("int"))
              .when(_is_number(ct) & in_range, cd.cast("int")))
-    ok = (v.isNotNull() & F.col("__keys_ok") & (sig.startswith("OBJECT<") | (sig == "OBJECT"))
+    ok = (v.isNotNull() & F.col("__keys_ok")
           & text_ok(F.col("__rt")) & text_ok(F.col("__tt")))
     decided = fields.withColumn("__count", F.when(ok, count)).withColumn(
         "__parsed", F.coalesce(ok & F.col("__count").isNotNull(), F.lit(False)))
-    p = F.col("__parsed")
-    decoded = F.struct(p.alias("parsed"),
-                       F.when(p, F.col("__f.risk_level")).alias("risk_level"),
-                       F.when(p, F.col("__count")).alias("count"),
-                       F.when(p, F.col("__f.timestamp")).alias("timestamp"))
-    helpers = ["__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
+    p, c = F.col("__parsed"), F.col("__canon")
+    decoded = F.struct(
+        (c | p).alias("parsed"),
+        F.when(c, F.regexp_extract(text, _CANONICAL, 1)).when(p, F.col("__f.risk_level")).alias("risk_level"),
+        F.when(c, F.regexp_extract(text, _CANONICAL, 2).cast("int")).when(p, F.col("__count")).alias("count"),
+        F.when(c, F.regexp_extract(text, _CANONICAL, 3)).when(p, F.col("__f.timestamp")).alias("timestamp"))
+    helpers = ["__canon", "__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
     return decided.withColumn(out, decoded).drop(*helpers)
 
 

@@ -85,7 +85,7 @@ def tier_location_counts(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
 
 def with_all_tiers(per_tier: DataFrame, value: str) -> DataFrame:
     """Complete a per-tier result (at most three rows) with 0 for missing
-    tiers, in label order."""
+    tiers."""
     labels = per_tier.sparkSession.createDataFrame([(t,) for t in TIERS], "risk_level string")
     return (labels.join(F.broadcast(per_tier), "risk_level", "left")
             .select("risk_level", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
@@ -93,18 +93,18 @@ def with_all_tiers(per_tier: DataFrame, value: str) -> DataFrame:
 
 
 def approx_distinct_users_per_tier(subscribers: DataFrame, as_of=DEFAULT_AS_OF,
-                                   rsd: float = 0.005) -> DataFrame:
+                                   lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct non-NULL user ids per tier, three rows.
 
-    One HyperLogLog++ sketch per tier, built map-side and merged per tier;
-    ``rsd`` is the relative standard deviation (0.5% puts the 2% bound at
-    four deviations).  The grouped form keeps each task's sketch buffers
-    to the tiers it sees.
+    One HyperLogLog sketch per tier (``hll_sketch_agg``), built map-side
+    and merged per tier.  With ``lg_config_k = 16`` the relative standard
+    error is about 0.4%, so the 2% bound sits near five standard errors;
+    small cardinalities stay in the sketch's exact sparse mode.
     """
     tier = risk_tier(days_to_expiry("membership_end_date", as_of))
     per_tier = (subscribers.select("user_id", tier.alias("risk_level"))
                 .groupBy("risk_level")
-                .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("approx_users")))
     return with_all_tiers(per_tier, "approx_users")
 
 

@@ -40,6 +40,11 @@ def renewal_status_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.renewal_status_variants(load(spark, data_dir, SUBSCRIBERS))
 
 
+def plan_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation share per folded plan name, with its raw spellings."""
+    return analysis.plan_churn_rates(load(spark, data_dir, SUBSCRIBERS))
+
+
 def tier_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, name and email of every High Risk subscriber row."""
     return analysis.subscribers_in_tier(load(spark, data_dir, SUBSCRIBERS), HIGH_RISK, DEFAULT_AS_OF)
@@ -142,6 +147,16 @@ SELECT subscription_plan, renewal_status, COUNT(*) AS rows,
             WHEN renewal_status = 'Canceled' THEN 'cancel' ELSE 'neither' END AS counted_as
 FROM subscribers GROUP BY subscription_plan, renewal_status"""
 
+PLAN_CHURN_RATES_SQL = """
+SELECT lower(trim(subscription_plan)) AS plan, COUNT(DISTINCT subscription_plan) AS raw_variants,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE renewal_status IN ('Renewed', 'Canceled')) AS labelled,
+       COUNT(*) FILTER (WHERE renewal_status = 'Canceled') AS cancelled,
+       CASE WHEN COUNT(*) FILTER (WHERE renewal_status IN ('Renewed', 'Canceled')) > 0
+            THEN COUNT(*) FILTER (WHERE renewal_status = 'Canceled')
+                 / COUNT(*) FILTER (WHERE renewal_status IN ('Renewed', 'Canceled')) END AS churn_rate
+FROM subscribers GROUP BY 1"""
+
 HIGH_RISK_MEMBERS_SQL = f"""
 SELECT 'High Risk' AS risk_level, user_id, name, email_address
 FROM subscribers WHERE {TIER_SQL} = 'High Risk'"""

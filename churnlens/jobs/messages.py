@@ -38,6 +38,11 @@ def tier_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.tier_key_variants(load(spark, data_dir, RISK_MESSAGES))
 
 
+def reject_reasons_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per day of write time and reason."""
+    return latest.rejects_by_day(load(spark, data_dir, RISK_MESSAGES))
+
+
 def latest_view_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest view rebuilt from the whole topic in one batch job."""
     return latest.rebuild_latest(load(spark, data_dir, RISK_MESSAGES)).select(
@@ -211,3 +216,7 @@ SELECT q.request_id, q.risk_level,
        CASE WHEN t.risk_level IS NULL THEN CAST(0 AS BIGINT) ELSE t.batch_count + t.latest_count END AS total_count
 FROM lookup_requests q LEFT JOIN totals t ON t.risk_level = q.risk_level
 WHERE q.route = '/api/risk-level-results' AND q.risk_level IS NOT NULL AND q.risk_level <> ''"""
+
+REJECTS_BY_DAY_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT CAST(msg_time AS DATE) AS day, reject_reason, COUNT(*) AS messages
+FROM classified WHERE reject_reason IS NOT NULL GROUP BY ALL"""

@@ -18,7 +18,7 @@ from churnlens.streaming.versions import read_latest, write_version
 
 DRAIN = {"availableNow": True}
 # Files the retained topic is split into when micro-batches are replayed.
-REPLAY_FILES = 8
+REPLAY_FILES = 4
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

@@ -141,3 +141,24 @@ def duplicate_users(subscribers: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
             .where(F.col("row_count") >= 2)
             .withColumn("exact_repeats", F.col("row_count") - F.col("distinct_rows")))
+
+
+def plan_churn_rates(subscribers: DataFrame, renewed: str = RENEWED,
+                     canceled: str = CANCELED) -> DataFrame:
+    """Churn per plan after trimming and case-folding the plan text.
+
+    The analysis view counts plans by exact text, so ``Premium `` and
+    ``premium`` are separate plans there; this report folds them and shows
+    how many raw spellings each folded plan has.  ``churn_rate`` is the
+    share of cancellations among rows with a known outcome (exactly
+    ``Renewed`` or ``Canceled``), NULL when there are none.
+    """
+    status = F.col("renewal_status")
+    plan = F.lower(F.trim(F.col("subscription_plan")))
+    out = (subscribers.groupBy(plan.alias("plan"))
+           .agg(F.count_distinct("subscription_plan").alias("raw_variants"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(status.isin(renewed, canceled)).alias("labelled"),
+                F.count_if(status == F.lit(canceled)).alias("cancelled")))
+    return out.withColumn("churn_rate", F.when(F.col("labelled") > 0,
+                                               F.col("cancelled") / F.col("labelled")))

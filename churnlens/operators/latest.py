@@ -185,3 +185,10 @@ def merged_totals(summary: DataFrame, latest_cells: DataFrame) -> DataFrame:
     return j.select(F.coalesce(F.col("__s_level"), F.col("__l_level")).alias("risk_level"),
                     batch.alias("batch_count"), latest.alias("latest_count"),
                     (batch + latest).alias("total_count"))
+
+
+def rejects_by_day(messages: DataFrame) -> DataFrame:
+    """Rejected messages per day of write time and reason."""
+    rej = decode_messages(messages.select("msg_time", "value")).where(F.col("reject_reason").isNotNull())
+    return (rej.groupBy(F.to_date("msg_time").alias("day"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("messages")))

@@ -87,6 +87,14 @@ def profile_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
     return j.select("request_id", F.col("user_key").alias("user_id"), *PROFILE_FIELDS)
 
 
+def lookup_profiles(records: DataFrame, keys: DataFrame, key: str = "user_key") -> DataFrame:
+    """Records whose ``user_id`` equals a requested key exactly (text
+    against text, so ``'007'`` never finds ``'7'``).  ``keys`` may hold any
+    number of keys; unknown keys give no row."""
+    wanted = keys.select(F.col(key).alias("user_id")).where(~is_blank("user_id")).distinct()
+    return records.join(wanted, "user_id", "left_semi")
+
+
 def recommendation_of(text: Column) -> Column:
     """The served sentence: stored text, or the fallback when missing or
     empty."""

@@ -10,7 +10,7 @@ do not read as their column type become NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.plans.joins import join_small
@@ -78,6 +78,51 @@ def ingest_export(lines: DataFrame) -> DataFrame:
     return parse_lines(data_lines(lines))
 
 
+# Field separator for reading whole lines: a control character that never
+# occurs in the export, so each line stays one field.
+_WHOLE_LINE_SEP = "\u0001"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of a folder of delimited text files, one header skipped
+    per file: ``file_name, line``.
+
+    Spark's CSV reader drops the first line of every file with
+    ``header=true`` (also when a file is split over several tasks) and skips
+    empty lines.  Quoting is switched off and the separator never occurs,
+    so each line arrives as one untouched string.
+    """
+    return (spark.read.schema("line string")
+            .option("header", "true").option("sep", _WHOLE_LINE_SEP)
+            .option("quote", "").option("escape", "").option("comment", "")
+            .option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "PERMISSIVE")
+            .csv(path)
+            .select(F.input_file_name().alias("file_name"), F.coalesce(F.col("line"), F.lit("")).alias("line")))
+
+
+def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
+    """The typed 19-column subscriber table straight from delimited files.
+
+    Lines are read in parallel with no line numbers (none are needed once
+    the header is dropped by the reader); fields are split by position as
+    in :func:`parse_lines`.
+    """
+    lines = read_lines(spark, path).where(F.col("line") != F.lit(""))
+    fields = split_fields(F.col("line"))
+    typed = [read_field(_field(F.col("__f"), i), kind).alias(name)
+             for i, (name, kind) in enumerate(SUBSCRIBER_COLUMNS)]
+    return lines.select(fields.alias("__f")).select(*typed)
+
+
+def write_delimited(lines: DataFrame, target: str) -> None:
+    """Write ``file_name, line_no, line`` rows back as text files: one
+    folder and one file per source file, lines in order (header first)."""
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("line", "file_name").write.partitionBy("file_name").mode("errorifexists").text(target))
+
+
 BLANK = "blank"
 FIELD_COUNT_REASON = "field_count"
 BAD_USER_ID = "bad_user_id"

@@ -7,3 +7,9 @@ from churnlens.functions.text import (
     is_blank, leading_integer, recommendation_text, strip_spaces, starts_with_integer)
 from churnlens.functions.cells import decode_cell, encode_cell, is_padded
 from churnlens.functions.messages import encode_message, json_string, with_decoded_message
+
+__all__ = [
+    "HIGH_RISK", "LOW_RISK", "MEDIUM_RISK", "TIERS", "days_to_expiry", "risk_tier", "tier_predicate",
+    "is_blank", "leading_integer", "recommendation_text", "strip_spaces", "starts_with_integer",
+    "decode_cell", "encode_cell", "is_padded", "encode_message", "json_string", "with_decoded_message",
+]

@@ -14,9 +14,10 @@ from churnlens.sources.tables import (LATEST_VIEW, LOOKUP_REQUESTS, PROFILE_CELL
                                       SUBMISSIONS, load, materialize, stream_path, table_path)
 from churnlens.sources.topic import read_topic_stream, stage_topic
 from churnlens.streaming import speed_layer, taps
-from churnlens.streaming.versions import read_latest, write_version
+from churnlens.streaming.versions import read_batches, read_latest, write_once, write_version
 
 DRAIN = {"availableNow": True}
+ANSWER_SCHEMA = "request_id bigint, route string, status int, risk_total bigint, recommendation string"
 # Files the retained topic is split into when micro-batches are replayed.
 REPLAY_FILES = 4
 
@@ -97,15 +98,14 @@ def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run}/answers"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        (serving.answer_requests(batch, answers, totals, totals_rows)
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        write_once(serving.answer_requests(batch, answers, totals, totals_rows), out, batch_id)
 
     schema = load(spark, data_dir, LOOKUP_REQUESTS).schema
     reqs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, LOOKUP_REQUESTS)))
     q = (reqs.writeStream.foreachBatch(answer).option("checkpointLocation", f"{run}/checkpoint")
          .trigger(**DRAIN).start())
     q.awaitTermination()
-    return spark.read.parquet(out).drop("batch_id")
+    return read_batches(spark, out, ANSWER_SCHEMA)
 
 
 # Reference SQL (DuckDB): the audit table holds the topic unchanged.

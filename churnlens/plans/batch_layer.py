@@ -69,8 +69,8 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
     view is rebuilt over them (plan counts change with every file), and the
     row of each user from the latest position overwrites that user's cells
     field by field; NULL fields and users absent from the view keep their
-    cells.  Store version *i* is written to ``out_dir/store/v=<i>``; a rerun
-    starts after the last complete version.
+    cells.  Store version *i* is written under ``out_dir/store/batch=<i>``;
+    a rerun starts after the last complete version.
     """
     store_dir = f"{out_dir}/store"
     files = export_files(lines)
@@ -78,11 +78,11 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
     prev = current_cells(cells).select("row_key", "family", "qualifier", "value")
     for i, name in enumerate(files):
         if i in done:
-            prev = spark.read.parquet(version_path(store_dir, i))
+            prev = spark.read.parquet(version_path(spark, store_dir, i))
             continue
         rows = ingest_export(lines.where(F.col("file_name") <= F.lit(name)))
         view = subscriber_analysis(rows, as_of, keep=("file_name", "line_no"))
         store = upsert_cells(prev, encode_cells(latest_rows_per_user(view)))
         write_version(store, store_dir, i)
-        prev = spark.read.parquet(version_path(store_dir, i))
+        prev = spark.read.parquet(version_path(spark, store_dir, i))
     return prev

@@ -112,4 +112,4 @@ def test_reload_chain_against_replay_and_resume(spark, mid_dir):
     got = {(r.row_key, r.family, r.qualifier): bytes(r.value)
            for r in reload_profiles_by_file(spark, lines, cells, out).collect()}
     assert got == want
-    assert sorted(os.listdir(os.path.join(out, "store"))) == ["v=00000000000000000000", "v=00000000000000000001"]
+    assert sorted(os.listdir(os.path.join(out, "store"))) == ["batch=00000000000000000000", "batch=00000000000000000001"]

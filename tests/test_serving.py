@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from churnlens.operators.serving import (answer_requests, profile_answers, profile_requests,
                                          recommendation_requests, request_status_counts, unknown_key_requests)

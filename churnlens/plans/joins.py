@@ -74,7 +74,8 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     partitions)`` salt values; each big row picks one from a hash of
     ``salt_columns`` (deterministic, so retried tasks route rows the same
     way) and the small side's row for that key is copied once per salt.
-    Cold keys keep salt 0.  At most ``1 / hot_share`` keys are hot and the
+    Cold keys keep salt 0, and rows with a NULL key (which match nothing)
+    spread over all partitions.  At most ``1 / hot_share`` keys are hot and the
     copies total at most ``partitions`` plus the number of hot keys, so the
     hot-key table is broadcast with a proven bound.
     """
@@ -88,9 +89,13 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                    .cast("int").alias("__salts")))
     hot = F.broadcast(hot)
     salt_cols = [F.col(c) for c in (salt_columns or big.columns)]
+    row_hash = F.xxhash64(*salt_cols)
+    # Rows without a key never match; left alone they would all hash to one
+    # shuffle partition, so they are spread over every partition instead.
+    salt = (F.when(F.col(big_key).isNull(), F.pmod(row_hash, F.lit(parts)))
+            .otherwise(F.pmod(row_hash, F.coalesce(F.col("__salts"), F.lit(1)))))
     big_s = (big.join(hot, big[big_key] == hot["__hk"], "left")
-             .withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.col("__salts"), F.lit(1)))
-                         .cast("int"))
+             .withColumn("__salt", salt.cast("int"))
              .drop("__hk", "__salts"))
     small_s = (small.join(hot, small[small_key] == hot["__hk"], "left")
                .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))

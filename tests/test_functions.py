@@ -53,6 +53,7 @@ def test_strip_and_decode_cells(spark):
 
 
 def test_decode_messages_lenient_but_strict(spark):
+    # Made-up payloads, many deliberately malformed.
     cases = [
         ('{"risk_level":"High Risk","count":5,"timestamp":"2024-01-02T00:00:00.000Z"}', (True, "High Risk", 5, "2024-01-02T00:00:00.000Z")),
         ('{"risk_level":"High Risk","count":9}', (True, "High Risk", 9, None)),

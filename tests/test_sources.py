@@ -34,3 +34,17 @@ def test_lookup_profiles_matches_exact_text(spark, small_dir):
     some = records.select("user_id").orderBy("user_id").first().user_id
     keys = spark.createDataFrame([(some,), ("0" + some,), (" " + some,), ("",), (None,)], "user_key string")
     assert [r.user_id for r in lookup_profiles(records, keys).collect()] == [some]
+
+
+def test_kafka_records_map_to_topic_columns(spark):
+    import datetime as dt
+    from churnlens.sources.topic import TOPIC_SCHEMA, _from_kafka
+    # Rows shaped like Spark's Kafka source output (made up; no broker here).
+    rows = [(bytearray(b"High Risk"), bytearray(b'{"risk_level":"High Risk","count":1,"timestamp":"t"}'),
+             "risk", 2, 41, dt.datetime(2024, 11, 1, 1, 2, 3)),
+            (None, bytearray(b"junk"), "risk", 0, 7, dt.datetime(2024, 11, 1, 1, 2, 4))]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    out = _from_kafka(kafka)
+    assert [f.name for f in out.schema.fields] == [f.name for f in TOPIC_SCHEMA.fields]
+    got = sorted(tuple(r) for r in out.select("msg_partition", "msg_offset", "msg_key", "value").collect())
+    assert got == [(0, 7, None, "junk"), (2, 41, "High Risk", '{"risk_level":"High Risk","count":1,"timestamp":"t"}')]

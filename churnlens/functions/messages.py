@@ -140,8 +140,9 @@ def json_string(text) -> Column:
 def encode_message(risk_level, count, at) -> Column:
     """The JSON message the submit form publishes.
 
-    ``count`` is an integer column (NULL writes ``null``, as NaN does in
-    ``JSON.stringify``); ``at`` a timestamp written as UTC milliseconds.
+    ``count`` is an integer column or integer text (NULL writes ``null``,
+    as NaN does in ``JSON.stringify``); ``at`` a timestamp written as UTC
+    milliseconds.
     """
     count_text = F.coalesce(_col(count).cast("string"), F.lit("null"))
     return F.concat(F.lit('{"risk_level":'), json_string(risk_level),

@@ -77,10 +77,12 @@ def _json_string_sql(x: str) -> str:
     return f"'\"' || {out} || '\"'"
 
 
-SUBMISSION_PUBLISH_SQL = f"""WITH {_ACCEPTED_SQL}
+SUBMISSION_PUBLISH_SQL = rf"""WITH {_ACCEPTED_SQL}
 SELECT seq,
   '{{"risk_level":' || {_json_string_sql('risk_level')} || ',"count":' ||
-  COALESCE(CAST(TRY_CAST(NULLIF({_LEADING_DIGITS_SQL.format(x='count_text')}, '') AS DECIMAL(38, 0)) AS VARCHAR), 'null') ||
+  CASE WHEN {_LEADING_DIGITS_SQL.format(x='count_text')} = '' THEN 'null'
+       ELSE COALESCE(CAST(TRY_CAST({_LEADING_DIGITS_SQL.format(x='count_text')} AS DECIMAL(38, 0)) AS VARCHAR),
+                     regexp_replace({_LEADING_DIGITS_SQL.format(x='count_text')}, '^\+?(-?)0*([0-9])', '\1\2')) END ||
   ',"timestamp":"' || strftime(submitted_at, '%Y-%m-%dT%H:%M:%S.%g') || 'Z"}}' AS value
 FROM acc"""
 

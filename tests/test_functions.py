@@ -95,3 +95,11 @@ def test_encode_then_decode_round_trips(spark):
         assert row.m.timestamp == "2024-11-01T03:04:05.678Z"
     sample = enc.where(F.col("r") == "tab\tnew\nline\u0001").first().value
     assert '"tab\\tnew\\nline\\u0001"' in sample and " " not in sample.replace("tab\\tnew\\nline", "")
+
+
+def test_published_count_keeps_every_digit(spark):
+    from churnlens.operators.submissions import published_count
+    cases = {"12abc": "12", "007": "7", "-0": "0", "+7": "7", " 42": "42", "abc": None, "": None,
+             "1" * 45: "1" * 45, "-000" + "9" * 40: "-" + "9" * 40, "+00" + "5" * 39: "5" * 39}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r.t: r.c for r in df.select("t", published_count("t").alias("c")).collect()} == cases

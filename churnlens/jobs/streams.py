@@ -14,10 +14,10 @@ from churnlens.sources.tables import (LATEST_VIEW, LOOKUP_REQUESTS, PROFILE_CELL
                                       SUBMISSIONS, load, materialize, stream_path, table_path)
 from churnlens.sources.topic import read_topic_stream, stage_topic
 from churnlens.streaming import speed_layer, taps
-from churnlens.streaming.versions import read_batches, read_latest, write_once, write_version
+from churnlens.streaming.answers import read_answers, run_request_answers
+from churnlens.streaming.versions import read_latest, write_version
 
 DRAIN = {"availableNow": True}
-ANSWER_SCHEMA = "request_id bigint, route string, status int, risk_total bigint, recommendation string"
 # Files the retained topic is split into when micro-batches are replayed.
 REPLAY_FILES = 4
 
@@ -94,18 +94,11 @@ def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "request_answers")
     answers = materialize(serving.profile_answers(load(spark, data_dir, PROFILE_CELLS)), f"{run}/profiles")
     totals = materialize(merged_risk_totals(spark, data_dir), f"{run}/totals")
-    totals_rows = totals.count()
-    out = f"{run}/answers"
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        write_once(serving.answer_requests(batch, answers, totals, totals_rows), out, batch_id)
-
     schema = load(spark, data_dir, LOOKUP_REQUESTS).schema
     reqs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, LOOKUP_REQUESTS)))
-    q = (reqs.writeStream.foreachBatch(answer).option("checkpointLocation", f"{run}/checkpoint")
-         .trigger(**DRAIN).start())
+    q = run_request_answers(reqs, answers, totals, f"{run}/answers", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
-    return read_batches(spark, out, ANSWER_SCHEMA)
+    return read_answers(spark, f"{run}/answers")
 
 
 # Reference SQL (DuckDB): the audit table holds the topic unchanged.

@@ -74,7 +74,8 @@ def storable(messages: DataFrame) -> DataFrame:
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot update the view, with the first reason found."""
-    return (decode_messages(messages).where(F.col("reject_reason").isNotNull())
+    cols = messages.select("msg_partition", "msg_offset", "msg_time", "value")
+    return (decode_messages(cols).where(F.col("reject_reason").isNotNull())
             .select("msg_partition", "msg_offset", "msg_time", "reject_reason", "value"))
 
 

@@ -79,3 +79,27 @@ def test_submission_stream_publishes_each_seq_once(spark):
     assert got == {1: '{"risk_level":"High Risk","count":5,"timestamp":"2024-11-02T01:02:03.456Z"}',
                    4: '{"risk_level":"Low Risk","count":null,"timestamp":"2024-11-02T01:02:03.456Z"}',
                    5: '{"risk_level":"x","count":42,"timestamp":"2024-11-02T01:02:03.456Z"}'}
+
+
+def test_streamed_answers_resume_without_repeats(spark, small_dir):
+    from churnlens.jobs.messages import merged_risk_totals
+    from churnlens.operators.serving import answer_requests, profile_answers
+    from churnlens.sources.tables import load
+    from churnlens.streaming.answers import read_answers, run_request_answers
+    run = tempfile.mkdtemp(prefix="answers-")
+    requests = load(spark, small_dir, "lookup_requests")
+    src = os.path.join(run, "requests")
+    requests.repartition(5).write.parquet(src)
+    answers = profile_answers(load(spark, small_dir, "profile_cells")).checkpoint()
+    totals = merged_risk_totals(spark, small_dir).checkpoint()
+    out, ckpt = os.path.join(run, "answers"), os.path.join(run, "ckpt")
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 2).parquet(src)
+    q = run_request_answers(stream, answers, totals, out, ckpt, {"processingTime": "0 seconds"})
+    q.processAllAvailable()
+    q.stop()
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    run_request_answers(stream, answers, totals, out, ckpt, {"availableNow": True}).awaitTermination()
+    got = read_answers(spark, out)
+    assert got.count() == requests.count() == got.select("request_id").distinct().count()
+    want = answer_requests(requests, answers, totals)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

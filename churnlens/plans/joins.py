@@ -87,7 +87,10 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
            .select(F.col("value").alias("__hk"),
                    F.least(F.lit(parts), F.greatest(F.lit(1), F.ceil(F.col("share") * parts)))
                    .cast("int").alias("__salts")))
-    hot = F.broadcast(hot)
+    # Both sides must see the same hot keys and salt counts, so the table
+    # is computed once and read back (never recomputed on a retry).
+    work_root(spark)
+    hot = F.broadcast(hot.checkpoint(eager=True))
     salt_cols = [F.col(c) for c in (salt_columns or big.columns)]
     row_hash = F.xxhash64(*salt_cols)
     # Rows without a key never match; left alone they would all hash to one

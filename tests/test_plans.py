@@ -41,4 +41,4 @@ def test_no_python_in_core_plans(spark, small_dir):
 
 def test_hot_key_join_is_salted(spark, small_dir):
     plan = plan_of(serving.profile_requests(spark, small_dir))
-    assert "xxhash64" in plan and "approx_top_k" in plan
+    assert "xxhash64" in plan and "__ssalt" in plan

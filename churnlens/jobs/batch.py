@@ -71,6 +71,11 @@ def risk_summary_over_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.risk_summary_over_dates(load(spark, data_dir, SUBSCRIBERS), dates)
 
 
+def expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memberships ending in each of the next 13 weeks, per plan."""
+    return summary.expiry_calendar(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
+
+
 def approx_distinct_users_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct subscribers per tier (HyperLogLog++)."""
     return summary.approx_distinct_users_per_tier(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
@@ -188,6 +193,15 @@ SELECT d.as_of, t.risk_level, COUNT(x.tier) AS count
 FROM d CROSS JOIN t LEFT JOIN x ON x.as_of = d.as_of AND x.tier = t.risk_level
 GROUP BY d.as_of, t.risk_level"""
 
+EXPIRY_CALENDAR_SQL = """
+SELECT DATE '2025-01-01' + CAST(7 * floor(date_diff('day', DATE '2025-01-01', membership_end_date) / 7) AS INTEGER)
+         AS week_start,
+       subscription_plan, COUNT(*) AS expiring,
+       COUNT(*) FILTER (WHERE renewal_status = 'Canceled') AS cancelled
+FROM subscribers
+WHERE membership_end_date >= DATE '2025-01-01' AND membership_end_date < DATE '2025-01-01' + 91
+GROUP BY ALL"""
+
 # Export lines split by position: header (smallest line per file) and empty
 # lines dropped, \N as NULL.
 EXPORT_FIELDS_SQL = r"""

@@ -121,3 +121,23 @@ def approx_expiry_quantiles_per_plan(subscribers: DataFrame, as_of=DEFAULT_AS_OF
             .select("subscription_plan", "n",
                     F.get(F.col("__q"), 0).cast("int").alias("p50"),
                     F.get(F.col("__q"), 1).cast("int").alias("p90")))
+
+
+def expiry_calendar(subscribers: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 13) -> DataFrame:
+    """Memberships ending in each of the next ``weeks`` weeks, per exact
+    plan: ``week_start, subscription_plan, expiring, cancelled``.
+
+    Week *w* covers days ``7w`` to ``7w + 6`` after ``as_of`` (day 0 is
+    ``as_of`` itself); ``cancelled`` counts rows whose renewal status is
+    exactly ``Canceled``.  The date window is a plain range on the end
+    date, so it reaches the Parquet scan.
+    """
+    day0 = F.lit(as_of.isoformat() if isinstance(as_of, dt.date) else as_of).cast("date")
+    end = F.col("membership_end_date")
+    window = (end >= day0) & (end < F.date_add(day0, 7 * weeks))
+    week = F.floor(days_to_expiry(end, as_of) / 7).cast("int")
+    return (subscribers.where(window)
+            .select(F.date_add(day0, week * 7).alias("week_start"), "subscription_plan", "renewal_status")
+            .groupBy("week_start", "subscription_plan")
+            .agg(F.count(F.lit(1)).alias("expiring"),
+                 F.count_if(F.col("renewal_status") == F.lit("Canceled")).alias("cancelled")))

@@ -42,3 +42,9 @@ def test_no_python_in_core_plans(spark, small_dir):
 def test_hot_key_join_is_salted(spark, small_dir):
     plan = plan_of(serving.profile_requests(spark, small_dir))
     assert "xxhash64" in plan and "__ssalt" in plan
+
+
+def test_expiry_window_reaches_scan(spark, small_dir):
+    plan = plan_of(batch.expiry_calendar(spark, small_dir))
+    assert "GreaterThanOrEqual(membership_end_date,2025-01-01)" in plan
+    assert "LessThan(membership_end_date,2025-04-02)" in plan

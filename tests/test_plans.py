@@ -1,17 +1,21 @@
 """Physical plan checks: the shapes the jobs rely on at scale."""
 
+import re
+
 from churnlens.jobs import batch, messages, profiles, serving
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_summary_scans_once(spark, small_dir):
     from churnlens.operators.summary import risk_summary
     from churnlens.sources.tables import load
     plan = plan_of(risk_summary(load(spark, small_dir, "subscribers")))
-    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
     assert "ReadSchema: struct<membership_end_date:date>" in plan
 
 

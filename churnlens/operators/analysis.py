@@ -155,10 +155,13 @@ def plan_churn_rates(subscribers: DataFrame, renewed: str = RENEWED,
     """
     status = F.col("renewal_status")
     plan = F.lower(F.trim(F.col("subscription_plan")))
-    out = (subscribers.groupBy(plan.alias("plan"))
-           .agg(F.count_distinct("subscription_plan").alias("raw_variants"),
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(status.isin(renewed, canceled)).alias("labelled"),
-                F.count_if(status == F.lit(canceled)).alias("cancelled")))
+    # Two plain aggregations: per raw spelling, then per folded plan.
+    per_raw = (subscribers.groupBy(plan.alias("plan"), "subscription_plan")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(status.isin(renewed, canceled)).alias("labelled"),
+                    F.count_if(status == F.lit(canceled)).alias("cancelled")))
+    out = (per_raw.groupBy("plan")
+           .agg(F.count("subscription_plan").alias("raw_variants"),
+                *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "labelled", "cancelled")]))
     return out.withColumn("churn_rate", F.when(F.col("labelled") > 0,
                                                F.col("cancelled") / F.col("labelled")))

@@ -44,9 +44,7 @@ def profile_cells_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the snapshot's analysis view into the store; writes the
     updated store and returns it."""
-    current = profiles.current_cells(load(spark, data_dir, PROFILE_CELLS)).select(
-        "row_key", "family", "qualifier", "value")
-    store = profiles.upsert_cells(current, new_profile_cells(spark, data_dir))
+    store = profiles.upsert_cells(load(spark, data_dir, PROFILE_CELLS), new_profile_cells(spark, data_dir))
     return materialize(store, f"{run_folder(spark, 'profile_store')}/profile_store")
 
 

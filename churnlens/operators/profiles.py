@@ -99,20 +99,30 @@ def encode_cells(view: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def upsert_cells(current: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """Load new text cells into the current store.
-
-    A cell with a new value takes it (as UTF-8 bytes); every other cell,
-    including all cells of keys absent from the load, keeps its bytes.
-    When several new rows write one cell, the greatest value wins, so the
-    load is deterministic and loading the same cells again changes nothing.
+def upsert_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """Load new text cells into the store.
+
+    ``store`` is either the versioned store (with ``cell_ts``) or a current
+    one (one value per cell).  A cell with a new value takes it (as UTF-8
+    bytes); every other cell keeps its current bytes, including all cells
+    of keys absent from the load.  Version choice and load are one
+    aggregation: new cells rank above stored ones, stored versions order by
+    time.  When several new rows write one cell, the greatest value wins,
+    so the load is deterministic and loading the same cells again changes
+    nothing.
     """
-    old = current.select(*CELL_KEY, "value", F.lit(0).alias("__rank"))
+    ts = F.col("cell_ts") if "cell_ts" in store.columns else F.lit(None).cast("timestamp_ntz")
+    old = store.select(*CELL_KEY, "value", ts.alias("__ts"), F.lit(0).alias("__rank"))
     new = new_cells.select(*CELL_KEY, F.encode(F.col("value"), "UTF-8").alias("value"),
-                           F.lit(1).alias("__rank"))
-    both = old.unionByName(new)
+                           F.lit(None).cast("timestamp_ntz").alias("__ts"), F.lit(1).alias("__rank"))
+    # Range partitioning on the row key also satisfies the per-cell
+    # grouping, so it costs no extra shuffle; written out, each file then
+    # covers one key range, sorted, and key lookups skip files and row groups.
+    both = old.unionByName(new).repartitionByRange(F.col("row_key"))
+    order = F.struct("__rank", "__ts", "value")
     return (both.groupBy(*CELL_KEY)
-            .agg(F.max_by("value", F.struct("__rank", "value")).alias("value")))
+            .agg(F.max_by("value", order).alias("value"))
+            .sortWithinPartitions(*CELL_KEY))
 
 
 def tier_migration(subscribers: DataFrame, records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.analysis import ANALYSIS_COLUMNS, DEFAULT_AS_OF, subscriber_analysis
-from churnlens.operators.profiles import current_cells, encode_cells, upsert_cells
+from churnlens.operators.profiles import encode_cells, upsert_cells
 from churnlens.operators.summary import labelled_counts
 from churnlens.functions.tiers import TIERS
 from churnlens.sources.delimited import ingest_export
@@ -40,8 +40,7 @@ def rebuild_from_export(lines: DataFrame, cells: DataFrame, out_dir: str,
     typed = materialize(ingest_export(lines), f"{out_dir}/subscribers")
     view = materialize(subscriber_analysis(typed, as_of), f"{out_dir}/analysis_view")
     summary = materialize(view_summary(view), f"{out_dir}/risk_summary")
-    store = upsert_cells(current_cells(cells).select("row_key", "family", "qualifier", "value"),
-                         encode_cells(view.where(F.col("user_id").isNotNull())))
+    store = upsert_cells(cells, encode_cells(view.where(F.col("user_id").isNotNull())))
     materialize(store, f"{out_dir}/profile_store")
     return summary
 
@@ -75,7 +74,7 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
     store_dir = f"{out_dir}/store"
     files = export_files(lines)
     done = set(committed_versions(spark, store_dir))
-    prev = current_cells(cells).select("row_key", "family", "qualifier", "value")
+    prev = cells.select("row_key", "family", "qualifier", "value", "cell_ts")
     for i, name in enumerate(files):
         if i in done:
             prev = spark.read.parquet(version_path(spark, store_dir, i))

@@ -115,11 +115,10 @@ def upsert_cells(store: DataFrame, new_cells: DataFrame) -> DataFrame:
     old = store.select(*CELL_KEY, "value", ts.alias("__ts"), F.lit(0).alias("__rank"))
     new = new_cells.select(*CELL_KEY, F.encode(F.col("value"), "UTF-8").alias("value"),
                            F.lit(None).cast("timestamp_ntz").alias("__ts"), F.lit(1).alias("__rank"))
-    # Partitioning on the row key alone also satisfies the per-cell
-    # grouping (one shuffle), keeps a key's cells in one file, and the sort
-    # lets key lookups skip row groups.  Hash rather than range partitioning:
-    # range bounds would need a sampling pass over the whole input plan.
-    both = old.unionByName(new).repartition(F.col("row_key"))
+    # The aggregation combines map-side before its one shuffle, so a user id
+    # repeated on many snapshot rows never lands whole in one task.  Sorted
+    # output lets key lookups skip row groups of the written files.
+    both = old.unionByName(new)
     order = F.struct("__rank", "__ts", "value")
     return (both.groupBy(*CELL_KEY)
             .agg(F.max_by("value", order).alias("value"))

@@ -105,7 +105,7 @@ def batch_rebuild_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                load(spark, data_dir, PROFILE_CELLS), out, DEFAULT_AS_OF)
 
 
-# Reference SQL (DuckDB) stating the exact results of the jobs above, over
+# Expected-result SQL (DuckDB) stating the exact results of the jobs above, over
 # the stored tables registered as views under their names.
 
 # Tier of a subscriber row on the batch reference date.

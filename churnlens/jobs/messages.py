@@ -94,7 +94,7 @@ def risk_total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                        merged_risk_totals(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 # Every message decoded: first flat JSON object, allowed keys, field types.
 DECODED_MESSAGES_SQL = r"""

@@ -63,7 +63,7 @@ def tier_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 CURRENT_CELLS_SQL = """
 cur AS (SELECT row_key, family, qualifier, arg_max(value, cell_ts) AS value, MAX(cell_ts) AS cell_ts

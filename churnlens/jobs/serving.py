@@ -67,7 +67,7 @@ def approx_hot_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.select(F.col("value").alias("user_key"), F.col("approx_rows").alias("approx_requests"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 _USER_REQUESTS_SQL = """
 ureq AS (SELECT * FROM lookup_requests

@@ -101,5 +101,5 @@ def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_answers(spark, f"{run}/answers")
 
 
-# Reference SQL (DuckDB): the audit table holds the topic unchanged.
+# Expected-result SQL (DuckDB): the audit table holds the topic unchanged.
 RAW_TAP_SQL = "SELECT msg_partition, msg_offset, msg_time, msg_key, value FROM risk_messages"

@@ -50,7 +50,7 @@ def submission_to_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.select("risk_level", "count", "timestamp")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 
 _LEADING_DIGITS_SQL = r"regexp_extract({x}, '^[\s\x0B\p{{Z}}\x{{FEFF}}]*([+-]?[0-9]+)', 1)"
 LEADING_INT_SQL = f"TRY_CAST(NULLIF({_LEADING_DIGITS_SQL}, '') AS BIGINT)"

@@ -109,11 +109,17 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     decided = fields.withColumn("__count", F.when(ok, count)).withColumn(
         "__parsed", F.coalesce(ok & F.col("__count").isNotNull(), F.lit(False)))
     p, c = F.col("__parsed"), F.col("__canon")
+    # Canonical fields hold no quote, so each inner delimiter occurs once
+    # and plain substring searches cut the fields out.
+    head = F.substring_index(text, '","count":', 1)
+    rest = F.substring_index(text, '","count":', -1)
+    tail = F.substring_index(rest, ',"timestamp":"', -1)
     decoded = F.struct(
         (c | p).alias("parsed"),
-        F.when(c, F.regexp_extract(text, _CANONICAL, 1)).when(p, F.col("__f.risk_level")).alias("risk_level"),
-        F.when(c, F.regexp_extract(text, _CANONICAL, 2).cast("int")).when(p, F.col("__count")).alias("count"),
-        F.when(c, F.regexp_extract(text, _CANONICAL, 3)).when(p, F.col("__f.timestamp")).alias("timestamp"))
+        F.when(c, F.substring(head, 16, 1 << 30)).when(p, F.col("__f.risk_level")).alias("risk_level"),
+        F.when(c, F.substring_index(rest, ',"timestamp":"', 1).cast("int"))
+        .when(p, F.col("__count")).alias("count"),
+        F.when(c, F.substring_index(tail, '"}', 1)).when(p, F.col("__f.timestamp")).alias("timestamp"))
     helpers = ["__canon", "__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
     return decided.withColumn(out, decoded).drop(*helpers)
 

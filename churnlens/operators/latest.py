@@ -12,12 +12,14 @@ Semantics of the speed layer:
 
 The reduction is ``max_by`` over a struct ordering: an ordinary aggregate,
 partially aggregated per task, so a tier holding a third of the topic
-ships one candidate per task.  The same expression runs as streaming state.
+ships one candidate per task.  The speed layer applies the same reduction
+to each micro-batch and merges the winners into the stored view by topic
+position (:func:`merge_latest`), so batch and stream agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.messages import with_decoded_message
@@ -163,7 +165,7 @@ def resume_latest(stored: DataFrame, messages: DataFrame, order_by=WRITE_ORDER)
                                                                 order_by), order_by)
 
 
-def latest_count(count_text) -> F.Column:
+def latest_count(count_text) -> Column:
     """A stored count cell as the serving layer reads it: NULL cell is 0,
     otherwise the leading integer of the trimmed text (NULL if none)."""
     c = F.col(count_text) if isinstance(count_text, str) else count_text

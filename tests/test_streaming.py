@@ -46,6 +46,9 @@ def test_stream_equals_batch_for_any_split_and_restart(spark):
     q = speed_layer.run_speed_layer(read_topic_stream(spark, topic, max_files_per_trigger=2), view, ckpt,
                                     batch_log_dir=os.path.join(run, "log"), trigger={"availableNow": True})
     q.awaitTermination()
+    observed = [p.observedMetrics[speed_layer.INTAKE_METRICS]["received"]
+                for p in q.recentProgress if speed_layer.INTAKE_METRICS in (p.observedMetrics or {})]
+    assert observed and sum(observed) <= 400
     got = {r.risk_level: (r["count"], r.timestamp) for r in speed_layer.final_view(spark, view).collect()}
     assert got == want
     log = speed_layer.read_batch_log(spark, os.path.join(run, "log")).collect()

@@ -36,23 +36,25 @@ def test_stream_equals_batch_for_any_split_and_restart(spark):
     run = tempfile.mkdtemp(prefix="speed-")
     msgs = _messages(spark)
     want = {r.risk_level: (str(r["count"]), r.timestamp) for r in rebuild_latest(msgs).collect()}
-    topic = _split_topic(msgs, os.path.join(run, "topic"), 6)
-    view, ckpt = os.path.join(run, "view"), os.path.join(run, "ckpt")
-    # Half the files, stop, then restart from the checkpoint for the rest.
+    topic = os.path.join(run, "topic")
+    first, later = msgs.where("msg_offset < 70"), msgs.where("msg_offset >= 70")
+    first.repartition(3).write.parquet(topic)
+    view, ckpt, log = os.path.join(run, "view"), os.path.join(run, "ckpt"), os.path.join(run, "log")
     q = speed_layer.run_speed_layer(read_topic_stream(spark, topic, max_files_per_trigger=1), view, ckpt,
-                                    batch_log_dir=os.path.join(run, "log"), trigger={"processingTime": "0 seconds"})
-    q.processAllAvailable()
-    q.stop()
+                                    batch_log_dir=log, trigger={"availableNow": True})
+    q.awaitTermination()
+    # More of the topic arrives; the restarted query resumes from its checkpoint.
+    later.repartition(4).write.mode("append").parquet(topic)
     q = speed_layer.run_speed_layer(read_topic_stream(spark, topic, max_files_per_trigger=2), view, ckpt,
-                                    batch_log_dir=os.path.join(run, "log"), trigger={"availableNow": True})
+                                    batch_log_dir=log, trigger={"availableNow": True})
     q.awaitTermination()
-    observed = [p.observedMetrics[speed_layer.INTAKE_METRICS]["received"]
-                for p in q.recentProgress if speed_layer.INTAKE_METRICS in (p.observedMetrics or {})]
-    assert observed and sum(observed) <= 400
     got = {r.risk_level: (r["count"], r.timestamp) for r in speed_layer.final_view(spark, view).collect()}
     assert got == want
-    log = speed_layer.read_batch_log(spark, os.path.join(run, "log")).collect()
-    assert len(log) >= 2 and sum(r.received for r in log) == 400
+    batches = speed_layer.read_batch_log(spark, log).collect()
+    assert len(batches) >= 4 and sum(r.received for r in batches) == 400
+    observed = [p.observedMetrics[speed_layer.INTAKE_METRICS]["received"]
+                for p in q.recentProgress if speed_layer.INTAKE_METRICS in (p.observedMetrics or {})]
+    assert sum(observed) == later.count()
 
 
 def test_raw_tap_exactly_once_across_restart(spark):
@@ -92,14 +94,14 @@ def test_streamed_answers_resume_without_repeats(spark, small_dir):
     run = tempfile.mkdtemp(prefix="answers-")
     requests = load(spark, small_dir, "lookup_requests")
     src = os.path.join(run, "requests")
-    requests.repartition(5).write.parquet(src)
+    requests.where("request_id % 3 = 0").repartition(2).write.parquet(src)
     answers = profile_answers(load(spark, small_dir, "profile_cells")).checkpoint()
     totals = merged_risk_totals(spark, small_dir).checkpoint()
     out, ckpt = os.path.join(run, "answers"), os.path.join(run, "ckpt")
-    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 2).parquet(src)
-    q = run_request_answers(stream, answers, totals, out, ckpt, {"processingTime": "0 seconds"})
-    q.processAllAvailable()
-    q.stop()
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    run_request_answers(stream, answers, totals, out, ckpt, {"availableNow": True}).awaitTermination()
+    # The rest of the log arrives; the restarted query answers only new requests.
+    requests.where("request_id % 3 <> 0").repartition(3).write.mode("append").parquet(src)
     stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(src)
     run_request_answers(stream, answers, totals, out, ckpt, {"availableNow": True}).awaitTermination()
     got = read_answers(spark, out)

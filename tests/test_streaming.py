@@ -59,11 +59,16 @@ def test_stream_equals_batch_for_any_split_and_restart(spark):
 
 def test_raw_tap_exactly_once_across_restart(spark):
     run = tempfile.mkdtemp(prefix="tap-")
-    topic = _split_topic(_messages(spark, 120), os.path.join(run, "topic"), 4)
+    msgs = _messages(spark, 120)
+    topic = os.path.join(run, "topic")
+    msgs.where("msg_offset < 20").repartition(2).write.parquet(topic)
     target, ckpt = os.path.join(run, "audit"), os.path.join(run, "ckpt")
-    for trigger in ({"availableNow": True}, {"availableNow": True}):
-        q = taps.tap_raw_messages(read_topic_stream(spark, topic, max_files_per_trigger=1), target, ckpt, trigger)
+    for more in (msgs.where("msg_offset >= 20"), None):
+        q = taps.tap_raw_messages(read_topic_stream(spark, topic, max_files_per_trigger=1), target, ckpt,
+                                  {"availableNow": True})
         q.awaitTermination()
+        if more is not None:
+            more.repartition(3).write.mode("append").parquet(topic)
     out = spark.read.parquet(target)
     assert out.count() == 120 and out.select("msg_partition", "msg_offset").distinct().count() == 120
 

@@ -113,3 +113,18 @@ def test_streamed_answers_resume_without_repeats(spark, small_dir):
     assert got.count() == requests.count() == got.select("request_id").distinct().count()
     want = answer_requests(requests, answers, totals)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_submission_copy_after_restart_is_not_republished(spark):
+    run = tempfile.mkdtemp(prefix="subs-restart-")
+    t = dt.datetime(2024, 11, 2, 1, 2, 3)
+    schema = "seq bigint, risk_level string, count_text string, submitted_at timestamp_ntz"
+    src, topic, ckpt = (os.path.join(run, n) for n in ("src", "topic", "ckpt"))
+    spark.createDataFrame([(1, "High Risk", "5", t), (2, "Low Risk", "7", t)], schema).write.parquet(src)
+    for more in ([(1, "High Risk", "5", t), (3, "Low Risk", "9", t)], None):
+        stream = spark.readStream.schema(schema).parquet(src)
+        taps.publish_submission_stream(stream, topic, ckpt, {"availableNow": True}).awaitTermination()
+        if more is not None:
+            spark.createDataFrame(more, schema).write.mode("append").parquet(src)
+    seqs = sorted(r.seq for r in spark.read.parquet(topic).collect())
+    assert seqs == [1, 2, 3]

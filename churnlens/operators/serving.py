@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.text import is_blank
 from churnlens.operators.latest import latest_count
 from churnlens.operators.profiles import NO_RECOMMENDATION, PROFILE_FIELDS, profile_records
-from churnlens.plans.joins import join_small, salted_join
+from churnlens.plans.joins import bounded, join_small, salted_join
 
 PROFILE_ROUTE = "/api/user_behavior"
 RECOMMENDATION_ROUTE = "/api/recommendations"
@@ -147,21 +147,43 @@ def profile_answers(cells: DataFrame) -> DataFrame:
     return profile_records(cells, ("personalized_recommendation",))
 
 
+def answers_for_keys(requests: DataFrame, answers: DataFrame,
+                     max_keys: int = 1_000_000) -> DataFrame | None:
+    """The profile answers of the user keys a (micro-)batch asks for.
+
+    The batch's distinct keys are checked against ``max_keys`` and then
+    broadcast, so the profile table is scanned map-side (no shuffle of the
+    large table); the result has at most one row per key.  Returns None
+    when the batch has more keys than the bound.
+    """
+    keys = (requests.where(_user_route() & ~is_blank("user_key"))
+            .select(F.col("user_key").alias("__k")).distinct())
+    table, fits = bounded(keys, max_keys)
+    if not fits:
+        return None
+    return answers.join(F.broadcast(table), answers["user_id"] == table["__k"], "left_semi")
+
+
 def answer_requests(requests: DataFrame, answers: DataFrame, totals: DataFrame,
-                    totals_rows: int | None = None) -> DataFrame:
+                    totals_rows: int | None = None, answers_are_small: bool = False) -> DataFrame:
     """Status, risk total and recommendation for every request, one scan.
 
     ``answers`` is :func:`profile_answers` of the store; ``totals`` the
     merged totals per level.  User-route keys meet the store through a
-    salted join, risk levels meet the broadcast totals.  Profile requests
-    carry only their status.
+    salted join (or a broadcast when ``answers_are_small``, as from
+    :func:`answers_for_keys`), risk levels meet the broadcast totals.
+    Profile requests carry only their status.
     """
     user_key = F.when(_user_route() & ~is_blank("user_key"), F.col("user_key"))
     level = F.when((F.col("route") == RISK_ROUTE) & ~is_blank("risk_level"), F.col("risk_level"))
     reqs = requests.select("request_id", "route", user_key.alias("__key"), level.alias("__level"))
     recs = answers.select(F.col("user_id").alias("__pk"), "personalized_recommendation",
                           F.lit(True).alias("__found"))
-    with_profile = salted_join(reqs, recs, "__key", "__pk", "left", salt_columns=["request_id"])
+    if answers_are_small:
+        # At most one row per key of this batch: broadcast, no salting needed.
+        with_profile = reqs.join(F.broadcast(recs), reqs["__key"] == recs["__pk"], "left")
+    else:
+        with_profile = salted_join(reqs, recs, "__key", "__pk", "left", salt_columns=["request_id"])
     t = totals.select(F.col("risk_level").alias("__level"), "total_count", F.lit(True).alias("__hit"))
     j = join_small(with_profile, t, "__level", "left", max_rows=1_000_000, known_rows=totals_rows)
     user = _user_route()

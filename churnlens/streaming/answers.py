@@ -1,9 +1,12 @@
 """Lookup requests answered as they arrive.
 
 Each micro-batch of requests is answered against fixed, already written
-inputs (the profile answers and the merged totals) with the same plan as
-the batch job, and written once per batch id; a restart from the
-checkpoint replays unfinished batches without answering a request twice.
+inputs (the profile answers and the merged totals) and written once per
+batch id; a restart from the checkpoint replays unfinished batches without
+answering a request twice.  A micro-batch asks for a bounded set of keys,
+so those keys are broadcast to pick their profiles with a map-side scan
+instead of shuffling the whole profile table every batch; an unusually
+large batch falls back to the salted join of the batch job.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.operators.serving import answer_requests
+from churnlens.operators.serving import answer_requests, answers_for_keys
 from churnlens.streaming.versions import read_batches, write_once
 
 ANSWER_SCHEMA = "request_id bigint, route string, status int, risk_total bigint, recommendation string"
@@ -24,7 +27,16 @@ def run_request_answers(requests: DataFrame, answers: DataFrame, totals: DataFra
     rows = totals.count() if totals_rows is None else totals_rows
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_once(answer_requests(batch, answers, totals, rows), out, batch_id)
+        batch = batch.persist()
+        try:
+            matched = answers_for_keys(batch, answers)
+            if matched is None:
+                result = answer_requests(batch, answers, totals, rows)
+            else:
+                result = answer_requests(batch, matched, totals, rows, answers_are_small=True)
+            write_once(result, out, batch_id)
+        finally:
+            batch.unpersist()
 
     return (requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())

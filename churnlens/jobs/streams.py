@@ -12,14 +12,12 @@ from churnlens.operators import latest, serving
 from churnlens.session import run_folder
 from churnlens.sources.tables import (LATEST_VIEW, LOOKUP_REQUESTS, PROFILE_CELLS, RISK_MESSAGES,
                                       SUBMISSIONS, load, materialize, stream_path, table_path)
-from churnlens.sources.topic import read_topic_stream, stage_topic
+from churnlens.sources.topic import read_topic_stream
 from churnlens.streaming import speed_layer, taps
 from churnlens.streaming.answers import read_answers, run_request_answers
 from churnlens.streaming.versions import read_latest, write_version
 
 DRAIN = {"availableNow": True}
-# Files the retained topic is split into when micro-batches are replayed.
-REPLAY_FILES = 4
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
@@ -46,11 +44,15 @@ def raw_message_tap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records received, parsed and storable per micro-batch when the
-    retained topic is replayed in several micro-batches."""
+    """Records received, parsed and storable per micro-batch of the speed
+    layer over the retained topic.
+
+    Micro-batches follow the topic's files, one per trigger (Kafka offsets
+    with ``maxOffsetsPerTrigger`` on a live topic); the topic is read in
+    place, never copied.
+    """
     run = run_folder(spark, "micro_batches")
-    staged = stage_topic(load(spark, data_dir, RISK_MESSAGES), f"{run}/topic", REPLAY_FILES)
-    stream = read_topic_stream(spark, staged, max_files_per_trigger=1)
+    stream = _topic_stream(spark, data_dir, max_files_per_trigger=1)
     q = speed_layer.run_speed_layer(stream, f"{run}/view", f"{run}/checkpoint",
                                     batch_log_dir=f"{run}/batches", trigger=DRAIN)
     q.awaitTermination()

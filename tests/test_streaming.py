@@ -27,11 +27,6 @@ def _messages(spark, n=400):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
-def _split_topic(df, folder, files):
-    df.repartition(files).write.parquet(folder)
-    return folder
-
-
 def test_stream_equals_batch_for_any_split_and_restart(spark):
     run = tempfile.mkdtemp(prefix="speed-")
     msgs = _messages(spark)

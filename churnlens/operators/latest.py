@@ -121,7 +121,10 @@ def rebuild_latest(messages: DataFrame, order_by=WRITE_ORDER) -> DataFrame:
 def latest_at(messages: DataFrame, cutoff, order_by=WRITE_ORDER) -> DataFrame:
     """The view as it stood at ``cutoff`` (messages with ``msg_time <
     cutoff``); the filter reaches the Parquet scan."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    # Written as text so the wall-clock cutoff never shifts with the
+    # session time zone.
+    text = cutoff.isoformat(sep=" ") if hasattr(cutoff, "isoformat") else str(cutoff)
+    cut = F.lit(text).cast("timestamp_ntz")
     return rebuild_latest(messages.where(F.col("msg_time") < cut), order_by)
 
 

@@ -16,24 +16,32 @@ from pyspark.sql import functions as F
 from churnlens.operators.sketches import frequent_items
 from churnlens.session import work_root
 
-# Broadcast bound for sides whose size is only known at run time.
+# Broadcast bounds for sides whose size is only known at run time.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS):
+def bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+            max_bytes: int = DEFAULT_BROADCAST_BYTES):
     """Checkpoint ``small`` and return ``(table, fits)``.
 
-    The checkpoint goes to the session's checkpoint folder (shared storage
-    on a cluster), so the count is cheap and the side is not recomputed.
+    ``fits`` is true when the table has at most ``max_rows`` rows and its
+    rows, measured as JSON text, total at most ``max_bytes``.  The
+    checkpoint goes to the session's checkpoint folder (shared storage on a
+    cluster), so both checks read the written table and the side is not
+    recomputed.
     """
     work_root(small.sparkSession)
     table = small.checkpoint(eager=True)
-    fits = table.limit(max_rows + 1).count() <= max_rows
-    return table, fits
+    if table.limit(max_rows + 1).count() > max_rows:
+        return table, False
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in table.columns]))))
+                        .alias("b")).first().b
+    return table, (size or 0) <= max_bytes
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
@@ -41,9 +49,9 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                known_rows: int | None = None) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The side is broadcast when its checked row count is at most
-    ``max_rows``; otherwise Spark plans a shuffle join (and AQE splits skewed
-    partitions).  ``known_rows`` passes a count already proven for an
+    The side is broadcast when its checked size is at most ``max_rows``
+    rows and the default byte bound; otherwise Spark plans a shuffle join
+    (and AQE splits skewed partitions).  ``known_rows`` passes a count already proven for an
     already written ``small`` (skipping the check).  With ``null_safe`` the
     keys match NULL to NULL.
     """

@@ -3,7 +3,7 @@ import datetime as dt
 
 from churnlens.operators.serving import (answer_requests, profile_answers, profile_requests,
                                          recommendation_requests, request_status_counts, unknown_key_requests)
-from churnlens.plans.joins import join_small, salted_join
+from churnlens.plans.joins import bounded, join_small, salted_join
 
 T = dt.datetime(2024, 10, 1)
 CELLS = [("7", "info", "name", b"Ann", T), ("7", "preferences", "personalized_recommendation", b" ", T),
@@ -68,3 +68,10 @@ def test_join_small_null_safe(spark):
     assert got == [(1, 10), (2, 20), (3, None)]
     plan = join_small(big, small, "k", "left", null_safe=True)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_broadcast_only_within_bounds(spark):
+    small = spark.createDataFrame([(i, "x" * 50) for i in range(100)], "k int, v string")
+    assert bounded(small, max_rows=100)[1] is True
+    assert bounded(small, max_rows=99)[1] is False
+    assert bounded(small, max_rows=100, max_bytes=1000)[1] is False

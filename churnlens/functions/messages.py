@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The only keys a risk message may carry.
 MESSAGE_KEYS = ("risk_level", "count", "timestamp")
 
 # The first flat JSON object of the text: no nested braces or brackets

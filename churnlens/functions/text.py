@@ -15,6 +15,7 @@ JS_SPACE = r"[\s\p{Z}\x{FEFF}]"
 # Space separators only (no line or paragraph separators), plus U+FEFF.
 SPACE_ONLY = r"[\s\p{Zs}\x{FEFF}]"
 
+# The recommendation sentence: prefix, genres, middle, devices.
 RECOMMENDATION_PREFIX = "We recommend more "
 RECOMMENDATION_MIDDLE = " content on your "
 

@@ -30,6 +30,7 @@ WRITE_ORDER = ("msg_time", "msg_partition", "msg_offset")
 # Types of the topic position columns used for ordering.
 ORDER_TYPES = {"msg_time": "timestamp_ntz", "msg_partition": "int", "msg_offset": "bigint"}
 
+# Reject reasons, in the order they are tested.
 PARSE_FAILURE = "parse_failure"
 MISSING_RISK_LEVEL = "missing_risk_level"
 MISSING_TIMESTAMP = "missing_timestamp"

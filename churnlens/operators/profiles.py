@@ -30,6 +30,8 @@ FAMILY_NAMES = tuple(f for f, _ in PROFILE_FAMILIES)
 PROFILE_FIELDS = tuple(q for _, qs in PROFILE_FAMILIES for q in qs)
 FIELD_FAMILY = {q: f for f, qs in PROFILE_FAMILIES for q in qs}
 
+# Served sentence when a known user has no recommendation, and the
+# printable report's mark for a missing field.
 NO_RECOMMENDATION = "No recommendations available."
 PLACEHOLDER = "-"
 
@@ -68,6 +70,7 @@ def profile_report(records: DataFrame, fields=PROFILE_FIELDS,
         for f in fields])
 
 
+# Cell anomaly labels, in the order they are tested.
 INVALID_UTF8 = "invalid_utf8"
 PADDED = "padded"
 UNKNOWN_FAMILY = "unknown_family"

@@ -21,11 +21,13 @@ from churnlens.operators.latest import latest_count
 from churnlens.operators.profiles import NO_RECOMMENDATION, PROFILE_FIELDS, profile_records
 from churnlens.plans.joins import bounded, join_small, salted_join
 
+# Routes of the web app whose requests are logged.
 PROFILE_ROUTE = "/api/user_behavior"
 RECOMMENDATION_ROUTE = "/api/recommendations"
 RISK_ROUTE = "/api/risk-level-results"
 USER_ROUTES = (PROFILE_ROUTE, RECOMMENDATION_ROUTE)
 
+# HTTP statuses the app answers with.
 OK, BAD_REQUEST, NOT_FOUND = 200, 400, 404
 
 

@@ -123,6 +123,7 @@ def write_delimited(lines: DataFrame, target: str) -> None:
      .select("line", "file_name").write.partitionBy("file_name").mode("errorifexists").text(target))
 
 
+# Quarantine reasons, in the order they are tested.
 BLANK = "blank"
 FIELD_COUNT_REASON = "field_count"
 BAD_USER_ID = "bad_user_id"

@@ -49,6 +49,11 @@ def latest_view_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         "risk_level", "count", "timestamp")
 
 
+def latest_view_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risk level's latest row at the end of every day it changed."""
+    return latest.latest_by_day(load(spark, data_dir, RISK_MESSAGES))
+
+
 def latest_view_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest view as it stood at the cutoff."""
     return latest.latest_at(load(spark, data_dir, RISK_MESSAGES), VIEW_CUTOFF).select(
@@ -220,3 +225,11 @@ WHERE q.route = '/api/risk-level-results' AND q.risk_level IS NOT NULL AND q.ris
 REJECTS_BY_DAY_SQL = f"""WITH {DECODED_MESSAGES_SQL}
 SELECT CAST(msg_time AS DATE) AS day, reject_reason, COUNT(*) AS messages
 FROM classified WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+
+LATEST_BY_DAY_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+d AS (SELECT CAST(msg_time AS DATE) AS day, risk_level, COALESCE(count, 0) AS count, timestamp,
+             COUNT(*) OVER (PARTITION BY CAST(msg_time AS DATE), risk_level) AS messages,
+             ROW_NUMBER() OVER (PARTITION BY CAST(msg_time AS DATE), risk_level
+                                ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) AS rn
+      FROM classified WHERE reject_reason IS NULL)
+SELECT day, risk_level, count, timestamp, messages FROM d WHERE rn = 1"""

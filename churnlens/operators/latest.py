@@ -199,3 +199,22 @@ def rejects_by_day(messages: DataFrame) -> DataFrame:
     rej = decode_messages(messages.select("msg_time", "value")).where(F.col("reject_reason").isNotNull())
     return (rej.groupBy(F.to_date("msg_time").alias("day"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def latest_by_day(messages: DataFrame, order_by=WRITE_ORDER) -> DataFrame:
+    """Per day of write time and risk level with storable messages that
+    day: the level's latest row at the end of the day (count, timestamp)
+    and how many storable messages it received that day.
+
+    The view at the end of any day is each level's row from its latest day
+    on or before it; only days with changes are listed, so the output grows
+    with the data, not with days times levels.
+    """
+    cols = list(dict.fromkeys(["value", "msg_time", *order_by]))
+    s = storable(messages.select(*cols))
+    order = F.struct(*[F.col(c) for c in order_by])
+    payload = F.struct(F.coalesce(F.col("count"), F.lit(0)).alias("count"), F.col("timestamp").alias("timestamp"))
+    out = (s.groupBy(F.to_date("msg_time").alias("day"), "risk_level")
+           .agg(F.max_by(payload, order).alias("__w"), F.count(F.lit(1)).alias("messages")))
+    return out.select("day", "risk_level", F.col("__w.count").cast("int").alias("count"),
+                      F.col("__w.timestamp").alias("timestamp"), "messages")

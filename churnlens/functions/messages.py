@@ -54,8 +54,10 @@ def _field_type(schema: Column, name: str) -> Column:
 
 
 # The exact shape the submit form writes: string level and timestamp with no
-# escapes and a count of at most nine digits (always a 32-bit integer).
-_CANONICAL = r'^\{"risk_level":"([^"\\]*+)","count":(-?[0-9]{1,9}),"timestamp":"([^"\\]*+)"\}$'
+# escapes or control characters, and a count of at most nine digits without
+# leading zeros (always a valid JSON number and a 32-bit integer).
+_CANONICAL = (r'^\{"risk_level":"([^"\\\x00-\x1f]*+)","count":(-?(?:0|[1-9][0-9]{0,8})),'
+              r'"timestamp":"([^"\\\x00-\x1f]*+)"\}$')
 
 # One ``name: TYPE`` entry of an object's type signature for an allowed key.
 _ALLOWED_ENTRY = r"(?:risk_level|count|timestamp): [A-Z]+(?:\([0-9]+,[0-9]+\))?(?:, )?"

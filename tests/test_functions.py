@@ -103,3 +103,13 @@ def test_published_count_keeps_every_digit(spark):
              "1" * 45: "1" * 45, "-000" + "9" * 40: "-" + "9" * 40, "+00" + "5" * 39: "5" * 39}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r.t: r.c for r in df.select("t", published_count("t").alias("c")).collect()} == cases
+
+
+def test_invalid_json_numbers_and_raw_controls_fail(spark):
+    # Made-up payloads that are not valid JSON.
+    bad = ['{"risk_level":"A","count":007,"timestamp":"t"}',
+           '{"risk_level":"A\tB","count":7,"timestamp":"t"}']
+    good = ['{"risk_level":"A","count":-0,"timestamp":"t"}', '{"risk_level":"A","count":0,"timestamp":"t"}']
+    df = spark.createDataFrame([(v,) for v in bad + good], "value string")
+    got = [r.m.parsed for r in with_decoded_message(df, "value", "m").collect()]
+    assert got == [False, False, True, True]

@@ -48,3 +48,19 @@ def test_kafka_records_map_to_topic_columns(spark):
     assert [f.name for f in out.schema.fields] == [f.name for f in TOPIC_SCHEMA.fields]
     got = sorted(tuple(r) for r in out.select("msg_partition", "msg_offset", "msg_key", "value").collect())
     assert got == [(0, 7, None, "junk"), (2, 41, "High Risk", '{"risk_level":"High Risk","count":1,"timestamp":"t"}')]
+
+
+def test_header_skipped_once_per_file_when_files_split(spark, mid_dir):
+    lines = load(spark, mid_dir, "export_lines")
+    target = os.path.join(tempfile.mkdtemp(prefix="drop-split-"), "drop")
+    write_delimited(lines, target)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        raw = read_lines(spark, target)
+        assert raw.rdd.getNumPartitions() > 4
+        got = raw.where(F.col("line") != "").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = ingest_export(lines).count()
+    assert got == want

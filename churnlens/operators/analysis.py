@@ -60,29 +60,35 @@ def plan_status_counts(subscribers: DataFrame, renewed: str = RENEWED,
 
 
 def with_plan_counts(rows: DataFrame, subscribers: DataFrame | None = None,
-                     renewed: str = RENEWED, canceled: str = CANCELED) -> DataFrame:
+                     renewed: str = RENEWED, canceled: str = CANCELED,
+                     counts: DataFrame | None = None) -> DataFrame:
     """Attach ``renew_count`` / ``cancel_count`` of each row's plan.
 
-    ``subscribers`` is the population counted (defaults to ``rows``).
+    The counts come from ``counts`` (``subscription_plan, renew_count,
+    cancel_count``) when given, else from ``subscribers`` (defaults to
+    ``rows``).
     """
-    counts = plan_status_counts(rows if subscribers is None else subscribers, renewed, canceled)
-    return join_small(rows, counts.drop("rows"), on="subscription_plan", how="left",
+    if counts is None:
+        counts = plan_status_counts(rows if subscribers is None else subscribers, renewed, canceled)
+    counts = counts.select("subscription_plan", "renew_count", "cancel_count")
+    return join_small(rows, counts, on="subscription_plan", how="left",
                       max_rows=1_000_000, null_safe=True)
 
 
 def subscriber_analysis(subscribers: DataFrame, as_of=DEFAULT_AS_OF,
                         renewed: str = RENEWED, canceled: str = CANCELED,
-                        keep=()) -> DataFrame:
+                        keep=(), counts: DataFrame | None = None) -> DataFrame:
     """The 13-column analysis view, one row per input row.
 
     ``keep`` names extra input columns to carry after the 13 (for example
-    the source file and line of each row).
+    the source file and line of each row).  ``counts`` supplies per-plan
+    counts of a larger population than the rows themselves.
     """
     base = subscribers.select(
         "user_id", "name", "email_address", "location", "subscription_plan",
         "usage_frequency", "favorite_genres", "devices_used", "renewal_status",
         "membership_end_date", *keep)
-    counted = with_plan_counts(base, None, renewed, canceled)
+    counted = with_plan_counts(base, None, renewed, canceled, counts=counts)
     view = with_tier(counted, as_of).withColumn(
         "personalized_recommendation", recommendation_text("favorite_genres", "devices_used"))
     return view.select(

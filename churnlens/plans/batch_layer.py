@@ -4,7 +4,8 @@
 subscriber table, analysis view, tier summary and the profile-store load.
 ``reload_profiles_by_file`` replays an export drop one file at a time into
 the profile store, writing the store after every file, and resumes after
-a stop at the first file whose store version is missing.
+a stop at the first file whose store version is missing; each step parses
+only its own file.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.analysis import ANALYSIS_COLUMNS, DEFAULT_AS_OF, subscriber_analysis
+from churnlens.operators.analysis import DEFAULT_AS_OF, plan_status_counts, subscriber_analysis
 from churnlens.operators.profiles import encode_cells, upsert_cells
 from churnlens.operators.summary import labelled_counts
 from churnlens.functions.tiers import TIERS
@@ -45,11 +46,19 @@ def rebuild_from_export(lines: DataFrame, cells: DataFrame, out_dir: str,
     return summary
 
 
-def latest_rows_per_user(view: DataFrame, order=("file_name", "line_no")) -> DataFrame:
-    """Per non-NULL user id, the view row from the greatest position."""
-    row = F.struct(*[F.col(c) for c in ANALYSIS_COLUMNS])
-    pos = F.struct(*[F.col(c) for c in order])
-    return (view.where(F.col("user_id").isNotNull())
+# Subscriber fields the analysis view reads, plus the row's position.
+VIEW_INPUTS = ("user_id", "name", "email_address", "location", "subscription_plan",
+               "usage_frequency", "favorite_genres", "devices_used", "renewal_status",
+               "membership_end_date")
+POSITION = ("file_name", "line_no")
+
+
+def latest_rows_per_user(rows: DataFrame) -> DataFrame:
+    """Per non-NULL user id, the input row from the greatest position
+    (file name, then line number)."""
+    row = F.struct(*[F.col(c) for c in (*VIEW_INPUTS, *POSITION)])
+    pos = F.struct(*[F.col(c) for c in POSITION])
+    return (rows.where(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.max_by(row, pos).alias("__r"))
             .select("__r.*"))
 
@@ -60,28 +69,49 @@ def export_files(lines: DataFrame) -> list[str]:
     return [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
 
 
+def _write_read(df: DataFrame, folder: str, step: int) -> DataFrame:
+    path = write_version(df, folder, step)
+    return df.sparkSession.read.parquet(path)
+
+
 def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFrame,
                             out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Replay the drop file by file into the profile store.
 
-    After adding file *i*, all files up to *i* are parsed, the analysis
-    view is rebuilt over them (plan counts change with every file), and the
-    row of each user from the latest position overwrites that user's cells
-    field by field; NULL fields and users absent from the view keep their
-    cells.  Store version *i* is written under ``out_dir/store/batch=<i>``;
-    a rerun starts after the last complete version.
+    After adding file *i* the analysis view covers all files up to *i*: each
+    user's row from the latest position, with plan counts over every parsed
+    row so far.  Each of that row's non-NULL fields overwrites the user's
+    cell; NULL fields and users absent from the view keep their cells.
+
+    The work per file is incremental: only the new file is parsed, and two
+    small running tables carry the rest — per-plan counts (additive) and
+    each user's winning row (the newer position wins).  Store, counts and
+    winners of step *i* are written under ``out_dir`` (``store``,
+    ``plan_counts``, ``winners``, as ``batch=<i>``); a rerun resumes after
+    the last step whose store is complete.
     """
-    store_dir = f"{out_dir}/store"
+    store_dir, counts_dir, winners_dir = (f"{out_dir}/{n}" for n in ("store", "plan_counts", "winners"))
     files = export_files(lines)
     done = set(committed_versions(spark, store_dir))
-    prev = cells.select("row_key", "family", "qualifier", "value", "cell_ts")
+    store = cells.select("row_key", "family", "qualifier", "value", "cell_ts")
+    counts = winners = None
     for i, name in enumerate(files):
         if i in done:
-            prev = spark.read.parquet(version_path(spark, store_dir, i))
+            store = spark.read.parquet(version_path(spark, store_dir, i))
+            counts = spark.read.parquet(version_path(spark, counts_dir, i))
+            winners = spark.read.parquet(version_path(spark, winners_dir, i))
             continue
-        rows = ingest_export(lines.where(F.col("file_name") <= F.lit(name)))
-        view = subscriber_analysis(rows, as_of, keep=("file_name", "line_no"))
-        store = upsert_cells(prev, encode_cells(latest_rows_per_user(view)))
-        write_version(store, store_dir, i)
-        prev = spark.read.parquet(version_path(spark, store_dir, i))
-    return prev
+        rows = ingest_export(lines.where(F.col("file_name") == F.lit(name)))
+        step_counts = plan_status_counts(rows).drop("rows")
+        if counts is not None:
+            step_counts = (counts.unionByName(step_counts).groupBy("subscription_plan")
+                           .agg(F.sum("renew_count").cast("bigint").alias("renew_count"),
+                                F.sum("cancel_count").cast("bigint").alias("cancel_count")))
+        step_winners = latest_rows_per_user(rows)
+        if winners is not None:
+            step_winners = latest_rows_per_user(winners.unionByName(step_winners))
+        counts = _write_read(step_counts, counts_dir, i)
+        winners = _write_read(step_winners, winners_dir, i)
+        view = subscriber_analysis(winners, as_of, counts=counts)
+        store = _write_read(upsert_cells(store, encode_cells(view)), store_dir, i)
+    return store

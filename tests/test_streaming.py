@@ -123,3 +123,24 @@ def test_submission_copy_after_restart_is_not_republished(spark):
             spark.createDataFrame(more, schema).write.mode("append").parquet(src)
     seqs = sorted(r.seq for r in spark.read.parquet(topic).collect())
     assert seqs == [1, 2, 3]
+
+
+def test_view_retention_removes_only_own_older_versions(spark):
+    from churnlens.streaming.versions import committed_versions
+    run = tempfile.mkdtemp(prefix="retain-")
+    msgs = _messages(spark, 300)
+    want = {r.risk_level: (str(r["count"]), r.timestamp) for r in rebuild_latest(msgs).collect()}
+    topic = os.path.join(run, "topic")
+    msgs.where("msg_offset < 30").repartition(2).write.parquet(topic)
+    view, ckpt = os.path.join(run, "view"), os.path.join(run, "ckpt")
+    speed_layer.run_speed_layer(read_topic_stream(spark, topic, max_files_per_trigger=1), view, ckpt,
+                                trigger={"availableNow": True}).awaitTermination()
+    first_run = committed_versions(spark, view)
+    msgs.where("msg_offset >= 30").repartition(5).write.mode("append").parquet(topic)
+    speed_layer.run_speed_layer(read_topic_stream(spark, topic, max_files_per_trigger=1), view, ckpt,
+                                trigger={"availableNow": True}, keep_versions=2).awaitTermination()
+    kept = committed_versions(spark, view)
+    assert set(first_run) <= set(kept)                 # earlier run's versions stay
+    assert len(set(kept) - set(first_run)) == 2        # only the newest own versions remain
+    got = {r.risk_level: (r["count"], r.timestamp) for r in speed_layer.final_view(spark, view).collect()}
+    assert got == want

@@ -74,11 +74,13 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     """Add a struct column ``out`` = (parsed, risk_level, count, timestamp).
 
     The three fields are NULL when the message does not parse.  Messages in
-    the exact shape the form writes are read with one anchored pattern;
-    any other text is parsed once into a VARIANT; its type signature gives the keys and each
-    field's JSON type, and one cast gives each field's text.  Staged
-    projections keep the generated code small.
+    the exact shape the form writes are recognised by one anchored pattern
+    and cut apart with substring searches.  Any other text is parsed once
+    into a VARIANT: its type signature gives the keys and each field's JSON
+    type, and one cast gives each field's text.  Staged projections keep
+    the generated code small.
     """
+
     text = _col(value)
     canonical = F.coalesce(text.rlike(_CANONICAL), F.lit(False))
     obj = F.nullif(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(""))

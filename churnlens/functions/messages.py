@@ -80,7 +80,6 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     type, and one cast gives each field's text.  Staged projections keep
     the generated code small.
     """
-
     text = _col(value)
     canonical = F.coalesce(text.rlike(_CANONICAL), F.lit(False))
     obj = F.nullif(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(""))

@@ -64,3 +64,17 @@ def test_header_skipped_once_per_file_when_files_split(spark, mid_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = ingest_export(lines).count()
     assert got == want
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir):
+    from churnlens.__main__ import find_job, main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "summary")
+    assert main(["risk_summary_build", small_dir, "--output", out]) == 0
+    got = sorted(r.risk_level for r in spark.read.parquet(out).collect())
+    assert got == ["High Risk", "Low Risk", "Medium Risk"]
+    try:
+        find_job("no_such_job")
+        raised = False
+    except SystemExit:
+        raised = True
+    assert raised

@@ -75,3 +75,12 @@ def test_broadcast_only_within_bounds(spark):
     assert bounded(small, max_rows=100)[1] is True
     assert bounded(small, max_rows=99)[1] is False
     assert bounded(small, max_rows=100, max_bytes=1000)[1] is False
+
+
+def test_salted_join_handles_empty_and_keyless_inputs(spark):
+    small = spark.createDataFrame([("a", 1)], "k string, v int")
+    empty = spark.createDataFrame([], "id bigint, k string")
+    assert salted_join(empty, small, "k", "k", "left", salt_columns=["id"]).count() == 0
+    keyless = spark.createDataFrame([(i, None) for i in range(50)], "id bigint, k string")
+    got = salted_join(keyless, small, "k", "k", "left", salt_columns=["id"], partitions=8)
+    assert got.count() == 50 and got.where("v IS NOT NULL").count() == 0

@@ -60,3 +60,16 @@ def test_materialize_refuses_existing_target(spark, tmp_path):
     except Exception:
         raised = True
     assert raised
+
+
+def test_distinct_estimate_is_zero_for_empty_tiers(spark):
+    from churnlens.operators.summary import approx_distinct_users_per_tier
+    empty = spark.createDataFrame([], SCHEMA)
+    assert sorted(tuple(r) for r in approx_distinct_users_per_tier(empty).collect()) == \
+        [("High Risk", 0), ("Low Risk", 0), ("Medium Risk", 0)]
+    # Only NULL ids in one tier, repeated ids in another.
+    rows = [(None, None, None, None, None, None, None, None, None, dt.date(2024, 12, 1)),
+            (5, None, None, None, None, None, None, None, None, None),
+            (5, None, None, None, None, None, None, None, None, None)]
+    got = dict(tuple(r) for r in approx_distinct_users_per_tier(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == {"High Risk": 0, "Medium Risk": 0, "Low Risk": 1}

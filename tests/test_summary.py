@@ -73,3 +73,14 @@ def test_distinct_estimate_is_zero_for_empty_tiers(spark):
             (5, None, None, None, None, None, None, None, None, None)]
     got = dict(tuple(r) for r in approx_distinct_users_per_tier(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == {"High Risk": 0, "Medium Risk": 0, "Low Risk": 1}
+
+
+def test_quantiles_null_when_plan_has_no_end_dates(spark):
+    from churnlens.operators.summary import approx_expiry_quantiles_per_plan
+    rows = [(1, None, None, None, "Basic", None, None, None, None, None),
+            (2, None, None, None, None, None, None, None, None, dt.date(2025, 1, 11)),
+            (3, None, None, None, None, None, None, None, None, dt.date(2025, 1, 21))]
+    got = {r.subscription_plan: (r.n, r.p50, r.p90)
+           for r in approx_expiry_quantiles_per_plan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got["Basic"] == (0, None, None)
+    assert got[None][0] == 2 and got[None][1] in (10, 20) and got[None][2] == 20

@@ -21,12 +21,14 @@ def test_summary_scans_once(spark, small_dir):
 
 def test_tier_listing_pushes_date_bounds(spark, small_dir):
     plan = plan_of(batch.tier_member_listing(spark, small_dir))
-    assert "LessThanOrEqual(membership_end_date,2025-01-31)]" in plan and "PushedFilters" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("LessThanOrEqual(membership_end_date,2025-01-31)" in line for line in pushed), pushed
 
 
 def test_view_cutoff_reaches_scan(spark, small_dir):
     plan = plan_of(messages.latest_view_at_time(spark, small_dir))
-    assert "LessThan(msg_time," in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("LessThan(msg_time,2024-12-01T00:00)" in line for line in pushed), pushed
 
 
 def test_plan_counts_broadcast_not_window(spark, small_dir):

@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.contamination import find_contamination
 from churnlens.llm.exact_duplicates import exact_duplicate_groups
+from churnlens.llm.licenses import find_licenses
 from churnlens.llm.near_duplicates import near_duplicate_groups
 from churnlens.llm.packing import pack_documents
+from churnlens.llm.quality import THRESHOLD as QUALITY_THRESHOLD
+from churnlens.llm.quality import score_quality
 from churnlens.llm.sharding import assign_shards
+from churnlens.llm.toxicity import THRESHOLD as TOXICITY_THRESHOLD
+from churnlens.llm.toxicity import score_toxicity
+from churnlens.llm.urls import judge_urls
 
 SHARDS = 40
+# A label is learnt from only if the CRC-32 of its document's id leaves another remainder.
+TOXICITY_HELD_OUT = "crc32(CAST({id} AS STRING)) % 4 = 2"
+QUALITY_HELD_OUT = "crc32(CAST({id} AS STRING)) % 5 = 0"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +38,37 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return find_licenses(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.col("phrase_labels").alias("base_labels"), "labels", "score")
+
+
+def _predictions(scores: DataFrame, held_out: str, threshold: float) -> DataFrame:
+    return scores.select(F.col("id").alias("doc_id"), F.coalesce(F.expr(held_out.format(id="id")), F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels that are not held out."""
+    scores = score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
+                            train=f"NOT {TOXICITY_HELD_OUT}")
+    return _predictions(scores, TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels that are not held out."""
+    scores = score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
+                           train=f"NOT {QUALITY_HELD_OUT}")
+    return _predictions(scores, QUALITY_HELD_OUT, QUALITY_THRESHOLD)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's address."""
+    return judge_urls(_table(spark, data_dir, "pages")).withColumnRenamed("id", "page_id")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint as hex digits."""
     return near_duplicate_groups(_table(spark, data_dir, "documents")).select(

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.llm.boosting import fit_trees, probability
 from churnlens.llm.words import Words, slices, split_words
@@ -110,6 +111,14 @@ def scored(documents: DataFrame, id_column: str, features: Callable, model: Call
             .mapInArrow(partial(_score, features, model), "score double, id long").select("id", "score"))
 
 
+def kept_by_score(documents: DataFrame, features: Callable, model: Callable, below: float) -> DataFrame:
+    """The rows of ``documents`` that score below a threshold; whole rows pass by the model, so nothing is joined."""
+    whole = documents.select(F.col("text").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    schema = T.StructType([T.StructField("score", T.DoubleType()), whole.schema["row"]])
+    kept = whole.mapInArrow(partial(_score, features, model), schema).where(F.col("score") < below)
+    return kept.select(*[F.col(f"row.`{c}`") for c in documents.columns])
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "quality",
                   train: str = "true") -> DataFrame:
     """Return ``id, score`` (0 to 1, higher: label 1 likelier) for every row of ``documents``.

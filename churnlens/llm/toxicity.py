@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.boosting import fit_isotonic, fit_trees
-from churnlens.llm.quality import featured, labelled_sample, row_sums, scored, word_sums
+from churnlens.llm.quality import featured, kept_by_score, labelled_sample, row_sums, scored, word_sums
 from churnlens.llm.words import Words, slices, split_words, word_codes
 
 # Labelled rows learnt from, at most about this many, and the most entries the lexicon may have.
@@ -101,23 +101,37 @@ def toxicity_features(lexicon: tuple[np.ndarray, np.ndarray], texts: pa.Array) -
         row_sums(words, disguised) * per_word, np.log1p(words.counts)])
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "toxic",
-                   train: str = "true") -> DataFrame:
-    """Return ``id, score`` (calibrated probability of label 1) for every row of ``documents``.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "toxic",
+                 train: str = "true") -> tuple[Callable, Callable]:
+    """Learn what to measure in texts, and the calibrated probability of label 1 given that.
 
     ``train`` is a SQL condition on ``{id}`` for the labelled rows that may be
     learnt from; at most about ``FIT_ROWS`` of them are.  They are dealt into
     three parts: one gives the lexicon, one the trees, one the calibration, so
     no step is fitted to what an earlier one has seen.  Null labels are
-    skipped; null and empty texts are scored by their zero features; without
-    usable labels every score is 0.5.  Only the text feeds the score.
+    skipped; without usable labels every probability is 0.5.
     """
     sample = labelled_sample(documents, labels, label, id_column, train, FIT_ROWS)
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(10))
     features = partial(toxicity_features, _lexicon(sample.where(part < 4)))
-    rest = sample.where(part >= 4)
-    values, marks, ids = featured(rest, features)
+    values, marks, ids = featured(sample.where(part >= 4), features)
     calibrates = ids % 4 == 0
     trees = fit_trees(values[~calibrates], marks[~calibrates])
     points = fit_isotonic(trees.log_odds(values[calibrates]), marks[calibrates])
-    return scored(documents, id_column, features, lambda x: np.interp(trees.log_odds(x), *points))
+    return features, lambda x: np.interp(trees.log_odds(x), *points)
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "toxic",
+                   train: str = "true") -> DataFrame:
+    """Return ``id, score`` for every row of ``documents``; see ``fit_toxicity``.
+
+    Only the text feeds the score; null and empty texts are scored by their
+    zero features, and repeated rows alike.
+    """
+    return scored(documents, id_column, *fit_toxicity(documents, labels, id_column, label, train))
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "toxic",
+               train: str = "true", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` that score below ``threshold``, with the same columns; see ``fit_toxicity``."""
+    return kept_by_score(documents, *fit_toxicity(documents, labels, id_column, label, train), threshold)

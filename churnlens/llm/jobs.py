@@ -18,6 +18,7 @@ from churnlens.llm.near_duplicates import near_duplicate_groups
 from churnlens.llm.packing import pack_documents
 from churnlens.llm.quality import THRESHOLD as QUALITY_THRESHOLD
 from churnlens.llm.quality import score_quality
+from churnlens.llm.repeated_lines import find_repeated_lines
 from churnlens.llm.sharding import assign_shards
 from churnlens.llm.toxicity import THRESHOLD as TOXICITY_THRESHOLD
 from churnlens.llm.toxicity import score_toxicity
@@ -45,6 +46,12 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("phrase_labels").alias("base_labels"), "labels", "score")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier one of the corpus, by number."""
+    return find_repeated_lines(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_lines", (F.col("n_lines") - F.size("repeated")).alias("n_kept"), "repeated")
+
+
 def _predictions(scores: DataFrame, held_out: str, threshold: float) -> DataFrame:
     return scores.select(F.col("id").alias("doc_id"), F.coalesce(F.expr(held_out.format(id="id")), F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

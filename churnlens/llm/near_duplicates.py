@@ -89,12 +89,16 @@ def simhash(texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> np.n
         ends = ends[shingle_words - 1:].tolist() or [len(line)] * bool(words)
         hashes += [digest(line[a:b], HASH_SEED) for a, b in zip(starts, ends)]
         counts.append(len(ends))
-    counts = np.array(counts, dtype=np.int64)
+    return majority_bits(np.array(hashes, dtype=np.uint64), np.array(counts, dtype=np.int64))
+
+
+def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For runs of hashes of the given lengths, the bits that are set in over half of the run; 0 for none."""
     result = np.zeros(len(counts), dtype=np.int64)
-    if not hashes:
+    if not len(hashes):
         return result
     # Eight one-byte counters fit a 64-bit lane, and 255 rows can't overflow them.
-    lanes = np.unpackbits(np.array(hashes, dtype=np.uint64).view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    lanes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
     full = np.flatnonzero(counts)
     parts = -(-counts[full] // 255)
     first_part = np.cumsum(parts) - parts
@@ -174,6 +178,16 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], max_distance: int) -> It
         yield _compare(*kept, max_distance)
 
 
+def link_close(at_anchors: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``a, b`` between different fingerprints at the same anchor that differ in few bits.
+
+    ``at_anchors`` has ``anchor, fingerprint``.  Where many meet, the links
+    span each group of close fingerprints instead of listing all its pairs.
+    """
+    return (at_anchors.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(partial(_compare_batches, max_distance=max_distance), "a long, b long"))
+
+
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                           max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Return ``id, fingerprint, component`` for every row of ``documents(id_column, text)``.
@@ -196,9 +210,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", shing
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
     at_anchors = distinct.select("fingerprint").mapInArrow(partial(_copy_to_anchors, max_distance=max_distance),
                                                                 "anchor long, fingerprint long")
-    links = (at_anchors.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(partial(_compare_batches, max_distance=max_distance), "a long, b long"))
-    roots = connected_components(links)
+    roots = connected_components(link_close(at_anchors, max_distance))
     named = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
              .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
     smallest = named.groupBy("root").agg(F.min("least").alias("component"))

@@ -3,13 +3,15 @@
 Lines are compared by their lower-cased words.  Equal ones are folded first.
 The SimHash fingerprints of the rest are cut into five blocks; two that differ
 in at most three bits agree in two blocks at least, so they meet under one of
-the ten pairs of blocks.  Each link is then verified by edit similarity.
+the ten pairs of blocks.  Each link is then verified by the edit
+similarity of the words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.near_duplicates import link_close, majority_bits
-from churnlens.llm.words import Words, scramble, slices, split_words
+from churnlens.llm.words import WORD_BYTES, Words, scramble, slices, split_words
 from churnlens.session import work_root
 
 MAX_DISTANCE = 3
 LEAST_SIMILARITY = 0.8
+# Bytes from which a word counts as long.
+_LONG_WORD = 5
 # First bit and width of every block.
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 # Up to this many line keys are broadcast to find their texts; more are joined by a shuffle.
@@ -42,11 +46,19 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _keys(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit code of every line's words in order, and its fingerprint."""
+    """A 64-bit code of every line's words in order, and its fingerprint.
+
+    The fingerprint leaves short words out unless a line has no others, as
+    those are frequent and would make unrelated lines alike.
+    """
     codes, counts = words.codes(), np.diff(first)
     place = np.arange(len(codes)) - np.repeat(first[:-1], counts)
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(scramble(codes + place.astype(np.uint64)), dtype=np.uint64)))
-    return scramble(total[first[1:]] - total[first[:-1]]).view(np.int64), majority_bits(codes, counts)
+    long = words.end - words.start >= _LONG_WORD
+    line = np.repeat(np.arange(len(counts)), counts)
+    kept = long | (np.bincount(line, long, len(counts)) == 0)[line]
+    return (scramble(total[first[1:]] - total[first[:-1]]).view(np.int64),
+            majority_bits(codes[kept], np.bincount(line[kept], minlength=len(counts))))
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +85,47 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worded = np.flatnonzero(np.diff(first) > 0)
         # From the first word's start to the last one's end.
         begin, stop = words.start[first[worded]], words.end[first[worded + 1] - 1]
-        data = words.data.tobytes()
+        data = np.where(WORD_BYTES[words.data], words.data, 32).astype(np.uint8).tobytes()
         texts = [data[a:b].decode("utf-8") for a, b in zip(begin.tolist(), stop.tolist())]
         yield pa.RecordBatch.from_arrays([pa.array(key[worded]), pa.array(texts, pa.string())], ["key", "line_text"])
 
 
+def edit_distance(a: Sequence, b: Sequence) -> int:
+    """Insertions, deletions and replacements that turn ``a`` into ``b``.
+
+    A column of the usual table is held as the bits of two integers, the steps
+    up and the steps down, so one element of ``b`` costs a few operations.
+    """
+    same = len(commonprefix((a, b)))
+    a, b = a[same:], b[same:]
+    same = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    if not a or not b:
+        return len(a) + len(b)
+    where: dict = {}
+    for i, item in enumerate(a):
+        where[item] = where.get(item, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = full, 0, len(a)
+    for item in b:
+        match = where.get(item, 0)
+        diagonal = ((match & up) + up ^ up) | match | down
+        right_up = (down | ~(diagonal | up)) & full
+        right_down = up & diagonal
+        distance += bool(right_up & last) - bool(right_down & last)
+        right_up = right_up << 1 | 1
+        up = (right_down << 1 | ~(diagonal | right_up)) & full
+        down = right_up & diagonal & full
+    return distance
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(*([text.split() for text in batch.column(k).to_pylist()] for k in ("text_x", "text_y")))
+        similar = pa.array([edit_distance(a, b) <= (1 - LEAST_SIMILARITY) * max(len(a), len(b)) for a, b in pairs], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column("x").filter(similar), batch.column("y").filter(similar)], ["a", "b"])
+
+
 def _block_pairs(fingerprint: Column) -> Column:
     """All pairs of blocks, each with its own number, as one array of keys."""
     bits = [F.shiftrightunsigned(fingerprint, at).bitwiseAND((1 << width) - 1) for at, width in _BLOCKS]
@@ -89,7 +137,7 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> Data
     """Return ``id, row_id, n_lines, repeated`` for every row: the numbers (from 0) of lines to drop.
 
     Of every group of lines joined by links of at most ``MAX_DISTANCE`` bits
-    and at least ``LEAST_SIMILARITY`` edit similarity, the first in the table
+    and at least ``LEAST_SIMILARITY`` edit similarity of their words, the first in the table
     stays.  Lines end at line feeds; those without words are never dropped.
     Null and empty texts have one empty line; repeated rows lose all their
     lines but the first row's; other columns are ignored.  ``documents`` must
@@ -115,9 +163,8 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> Data
     found = (texts.select("text").mapInArrow(_line_texts, "key long, line_text string").join(needed, "key", "left_semi")
              .groupBy("key").agg(F.min("line_text").alias("line_text")))
     x, y = (found.select(F.col("key").alias(k), F.col("line_text").alias(f"text_{k}")) for k in "xy")
-    similar = 1 - F.levenshtein("text_x", "text_y") / F.greatest(F.length("text_x"), F.length("text_y"))
-    verified = links.join(x, "x").join(y, "y").where(similar >= LEAST_SIMILARITY)
-    roots = connected_components(verified.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    verified = links.join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long")
+    roots = connected_components(verified)
 
     grouped = distinct.join(roots, distinct.key == roots.node, "left").select("key", "place", F.coalesce("root", "key").alias("root"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))

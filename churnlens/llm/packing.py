@@ -26,8 +26,8 @@ from churnlens.llm.words import slices
 MAX_LENGTH = 2048
 END_TOKEN = 1
 # Texts tokenised at once, and different chunks whose tokens a worker remembers.
-_SLICE_BYTES = 8 << 20
-_REMEMBERED = 1_000_000
+_SLICE_BYTES = 4 << 20
+_REMEMBERED = 400_000
 
 # Apostrophes and the brackets of special tokens are left alone.
 _LETTER_END = "([a-zÀ-ÖØ-öø-ÿ])([,.!?;:$%&#*])"

@@ -34,7 +34,7 @@ NOTICES = {
 # Diagonals at most this far apart belong to one span.
 SHIFT_WORDS = 3
 # The share of a notice's word pairs that a span must hold.
-LEAST_COVER = 0.8
+LEAST_COVER = 0.85
 
 _PAIRS = "id long, row_id long, n_words long, position long, pair long, check long"
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.near_duplicates import link_close, majority_bits
+from churnlens.llm.rows import numbered
 from churnlens.llm.words import WORD_BYTES, Words, scramble, slices, split_words
 from churnlens.session import work_root
 
@@ -176,8 +177,10 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> Data
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``documents`` with the lines that ``find_repeated_lines`` names taken out of ``text``."""
-    found = find_repeated_lines(documents, id_column).where(F.size("repeated") > 0).select(F.col("row_id").alias("_row"), F.col("repeated").alias("_repeated"))
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated", i.cast("long")))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return (documents.withColumn("_row", F.monotonically_increasing_id()).join(found, "_row", "left")
-            .select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]))
+    found = find_repeated_lines(documents, id_column).where(F.size("repeated") > 0)
+    rows, number = numbered(documents)
+    whole = rows.select(F.col(f"`{number}`").alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    lines = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("repeated", i.cast("long")))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    return (whole.join(found.select("row_id", "repeated"), "row_id", "left")
+            .select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns]))

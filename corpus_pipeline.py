@@ -5,26 +5,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.llm import jobs, toxicity
 from churnlens.llm.contamination import find_contamination
 from churnlens.llm.exact_duplicates import drop_exact_duplicates
 from churnlens.llm.near_duplicates import near_duplicate_groups
 from churnlens.llm.packing import pack_documents
+from churnlens.llm.rows import numbered, without_rows
 from churnlens.session import work_root
 
 
-def _without(docs: DataFrame, numbered: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``numbered`` whose ``_row`` is not among ``rejected(_row)``, with the columns of ``docs``."""
-    return numbered.join(rejected, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for every row; the same each time a stored table is read."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -38,15 +28,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the first, of every group of near duplicates."""
-    numbered = _numbered(docs)
-    groups = near_duplicate_groups(numbered, "_row")
-    return _without(docs, numbered, groups.where("id != component").select(F.col("id").alias("_row")))
+    groups = near_duplicate_groups(*numbered(docs))
+    return without_rows(docs, groups.where("id != component").select("id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, _numbered(docs), found.where("size(hit_words) > 0").select(F.col("row_id").alias("_row")))
+    return without_rows(docs, found.where("size(hit_words) > 0").select("row_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ The library turns subscriber snapshots, delimited export drops, a wide-column
 profile store, web-form risk submissions, the risk-message topic and the
 serving request log into DataFrames.  Every job is declared with the
 DataFrame API so Catalyst prunes columns, pushes filters into the Parquet
-scan and picks join strategies; the few places that need per-partition
-logic use Arrow-batched pandas code.
+scan and picks join strategies.
 
 Layout:
 

@@ -33,9 +33,6 @@ _FIRST_OBJECT = r'^[ \t\n\r]*+(\{(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\})'
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-# Timestamp text written into messages: UTC, milliseconds, trailing Z.
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,6 +67,12 @@ def _only_message_keys(schema: Column) -> Column:
     return F.regexp_replace(schema, _ALLOWED_ENTRY, "") == F.lit("OBJECT<>")
 
 
+def _written_number(obj: Column, key: str) -> Column:
+    """The last number written for ``key`` in a flat object's text, digit for digit."""
+    found = F.regexp_extract(obj, rf'(?s).*(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.nullif(found, F.lit(""))
+
+
 def with_decoded_message(df: DataFrame, value: str = "value", out: str = "message") -> DataFrame:
     """Add a struct column ``out`` = (parsed, risk_level, count, timestamp).
 
@@ -80,11 +83,13 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     type, and one cast gives each field's text.  Staged projections keep
     the generated code small.
     """
+    # Of a repeated key the last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _col(value)
     canonical = F.coalesce(text.rlike(_CANONICAL), F.lit(False))
     obj = F.nullif(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(""))
     staged = (df.withColumn("__canon", canonical)
-              .withColumn("__v", F.when(~F.col("__canon"), F.try_parse_json(obj))))
+              .withColumn("__obj", obj).withColumn("__v", F.when(~F.col("__canon"), F.try_parse_json("__obj"))))
     v = F.col("__v")
     texts = staged.withColumns({
         "__sig": F.schema_of_variant(v),
@@ -100,12 +105,16 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     def text_ok(t: Column) -> Column:
         return t.isNull() | t.isin("VOID", "STRING") | _is_number(t)
 
+    def written(key: str, t: str) -> Column:
+        number = F.when(_is_number(F.col(t)), _written_number(F.col("__obj"), key))
+        return F.coalesce(number, F.col(f"__f.{key}"))
+
     ct, cs = F.col("__ct"), F.col("__f.count")
     cd = cs.try_cast("double")
     in_range = (cd >= F.lit(float(_INT_MIN))) & (cd <= F.lit(float(_INT_MAX)))
     count = (F.when(ct.isNull() | (ct == "VOID"), F.lit(0))
              .when((ct == "STRING") & (cs == ""), F.lit(0))
-             .when(ct == "STRING", F.when(cs.rlike(r"^[+-]?[0-9]+$"), cs.try_cast("int")))
+             .when(ct == "STRING", F.when(cs.rlike(r"^[+-]?[0-9]+\z"), cs.try_cast("int")))
              .when(ct.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), cs.try_cast("int"))
              .when(_is_number(ct) & in_range, cd.cast("int")))
     ok = (v.isNotNull() & F.col("__keys_ok")
@@ -120,11 +129,11 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     tail = F.substring_index(rest, ',"timestamp":"', -1)
     decoded = F.struct(
         (c | p).alias("parsed"),
-        F.when(c, F.substring(head, 16, 1 << 30)).when(p, F.col("__f.risk_level")).alias("risk_level"),
+        F.when(c, F.substring(head, 16, 1 << 30)).when(p, written("risk_level", "__rt")).alias("risk_level"),
         F.when(c, F.substring_index(rest, ',"timestamp":"', 1).cast("int"))
         .when(p, F.col("__count")).alias("count"),
-        F.when(c, F.substring_index(tail, '"}', 1)).when(p, F.col("__f.timestamp")).alias("timestamp"))
-    helpers = ["__canon", "__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
+        F.when(c, F.substring_index(tail, '"}', 1)).when(p, written("timestamp", "__tt")).alias("timestamp"))
+    helpers = ["__canon", "__obj", "__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
     return decided.withColumn(out, decoded).drop(*helpers)
 
 
@@ -147,6 +156,13 @@ def json_string(text) -> Column:
     return F.concat(F.lit('"'), body, F.lit('"'))
 
 
+def _utc_millis(at: Column) -> Column:
+    """The timestamp's own wall-clock text in ISO form with milliseconds."""
+    text = at.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("Z"))
+
+
 def encode_message(risk_level, count, at) -> Column:
     """The JSON message the submit form publishes.
 
@@ -157,5 +173,5 @@ def encode_message(risk_level, count, at) -> Column:
     count_text = F.coalesce(_col(count).cast("string"), F.lit("null"))
     return F.concat(F.lit('{"risk_level":'), json_string(risk_level),
                     F.lit(',"count":'), count_text,
-                    F.lit(',"timestamp":"'), F.date_format(_col(at), MESSAGE_TIME_FORMAT),
+                    F.lit(',"timestamp":"'), _utc_millis(_col(at)),
                     F.lit('"}'))

@@ -212,7 +212,7 @@ f AS (SELECT e.file_name, e.line_no, e.line,
       FROM export_lines e JOIN h ON h.file_name = e.file_name
       WHERE e.line_no <> h.header_no)"""
 
-EXPORT_INT_SQL = r"TRY_CAST(regexp_extract({x}, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS {t})"
+EXPORT_INT_SQL = r"TRY_CAST(regexp_extract({x}, '^([+-]?[0-9]+)(\.[0-9]+)?\z', 1) AS {t})"
 EXPORT_DATE_SQL = r"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END"
 EXPORT_FLOAT_SQL = r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST({x} AS FLOAT) END"
 

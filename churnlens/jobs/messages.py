@@ -68,7 +68,7 @@ def resumed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_view_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resumed view, written keyed by risk level."""
     view = resumed_view(spark, data_dir).select("risk_level", "count", "timestamp")
-    return materialize(view.repartition(1, "risk_level").sortWithinPartitions("risk_level"),
+    return materialize(view.repartition("risk_level").sortWithinPartitions("risk_level"),
                        f"{run_folder(spark, 'latest_view')}/latest_view")
 
 

@@ -87,8 +87,7 @@ status AS (
          WHEN q.route = '/api/risk-level-results' AND (q.risk_level IS NULL OR q.risk_level = '') THEN 400
          WHEN q.route IN ('/api/user_behavior', '/api/recommendations')
               AND q.user_key NOT IN (SELECT row_key FROM keys) THEN 404
-         WHEN q.route IN ('/api/user_behavior', '/api/recommendations', '/api/risk-level-results') THEN 200
-         ELSE 404 END AS status
+         ELSE 200 END AS status
   FROM lookup_requests q)"""
 
 REQUEST_STATUS_COUNTS_SQL = f"""WITH {_USER_REQUESTS_SQL}, {_STATUS_SQL}

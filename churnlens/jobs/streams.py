@@ -67,7 +67,7 @@ def stream_merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals_dir = f"{run}/totals"
 
     def refresh(view: DataFrame, batch_id: int) -> None:
-        write_version(latest.merged_totals(summary, view).coalesce(1), totals_dir, batch_id)
+        write_version(latest.merged_totals(summary, view), totals_dir, batch_id)
 
     q = speed_layer.run_speed_layer(_topic_stream(spark, data_dir), f"{run}/view", f"{run}/checkpoint",
                                     initial=load(spark, data_dir, LATEST_VIEW), trigger=DRAIN,
@@ -86,7 +86,7 @@ def submission_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, SUBMISSIONS)))
     q = taps.publish_submission_stream(subs, f"{run}/topic", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/topic").select("seq", "value")
+    return spark.read.parquet(f"{run}/topic").select(F.col("msg_offset").alias("seq"), "value")
 
 
 def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:

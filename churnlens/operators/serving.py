@@ -67,8 +67,7 @@ def request_status_counts(requests: DataFrame, cells: DataFrame) -> DataFrame:
     j = per_key.join(keys, "__key", "left")
     status = (F.when(F.col("__missing"), F.lit(BAD_REQUEST))
               .when(_user_route() & F.col("__found").isNull(), F.lit(NOT_FOUND))
-              .when(_user_route() | (F.col("route") == RISK_ROUTE), F.lit(OK))
-              .otherwise(F.lit(NOT_FOUND)))
+              .otherwise(F.lit(OK)))
     return (j.groupBy("route", status.alias("status"))
             .agg(F.sum("__n").cast("bigint").alias("requests")))
 
@@ -192,8 +191,7 @@ def answer_requests(requests: DataFrame, answers: DataFrame, totals: DataFrame,
     status = (F.when(user & F.col("__key").isNull(), F.lit(BAD_REQUEST))
               .when((F.col("route") == RISK_ROUTE) & F.col("__level").isNull(), F.lit(BAD_REQUEST))
               .when(user & F.col("__found").isNull(), F.lit(NOT_FOUND))
-              .when(user | (F.col("route") == RISK_ROUTE), F.lit(OK))
-              .otherwise(F.lit(NOT_FOUND)))
+              .otherwise(F.lit(OK)))
     risk_total = F.when((status == OK) & (F.col("route") == RISK_ROUTE),
                         F.when(F.col("__hit").isNull(), F.lit(0).cast("bigint"))
                         .otherwise(F.col("total_count")))

@@ -20,9 +20,9 @@ NULL_MARKER = "\\N"
 FIELD_COUNT = len(SUBSCRIBER_COLUMNS)
 
 # Typed reads of a field's text.
-_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def read_field(text: Column, kind: str) -> Column:

@@ -80,7 +80,7 @@ def test_submission_stream_publishes_each_seq_once(spark):
     q = taps.publish_submission_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src),
                                        os.path.join(run, "topic"), os.path.join(run, "ckpt"), {"availableNow": True})
     q.awaitTermination()
-    got = {r.seq: r.value for r in spark.read.parquet(os.path.join(run, "topic")).collect()}
+    got = {r.msg_offset: r.value for r in spark.read.parquet(os.path.join(run, "topic")).collect()}
     assert got == {1: '{"risk_level":"High Risk","count":5,"timestamp":"2024-11-02T01:02:03.456Z"}',
                    4: '{"risk_level":"Low Risk","count":null,"timestamp":"2024-11-02T01:02:03.456Z"}',
                    5: '{"risk_level":"x","count":42,"timestamp":"2024-11-02T01:02:03.456Z"}'}
@@ -121,7 +121,7 @@ def test_submission_copy_after_restart_is_not_republished(spark):
         taps.publish_submission_stream(stream, topic, ckpt, {"availableNow": True}).awaitTermination()
         if more is not None:
             spark.createDataFrame(more, schema).write.mode("append").parquet(src)
-    seqs = sorted(r.seq for r in spark.read.parquet(topic).collect())
+    seqs = sorted(r.msg_offset for r in spark.read.parquet(topic).collect())
     assert seqs == [1, 2, 3]
 
 

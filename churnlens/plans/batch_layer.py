@@ -10,6 +10,8 @@ only its own file.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from churnlens.operators.summary import labelled_counts
 from churnlens.functions.tiers import TIERS
 from churnlens.sources.delimited import ingest_export
 from churnlens.sources.tables import materialize
-from churnlens.streaming.versions import committed_versions, version_path, write_version
+from churnlens.streaming.versions import complete_attempt, write_version
 
 
 def view_summary(view: DataFrame) -> DataFrame:
@@ -69,8 +71,8 @@ def export_files(lines: DataFrame) -> list[str]:
     return [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
 
 
-def _write_read(df: DataFrame, folder: str, step: int) -> DataFrame:
-    path = write_version(df, folder, step)
+def _write_read(df: DataFrame, folder: str) -> DataFrame:
+    path = write_version(df, folder, 0)
     return df.sparkSession.read.parquet(path)
 
 
@@ -86,20 +88,22 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
     The work per file is incremental: only the new file is parsed, and two
     small running tables carry the rest — per-plan counts (additive) and
     each user's winning row (the newer position wins).  Store, counts and
-    winners of step *i* are written under ``out_dir`` (``store``,
-    ``plan_counts``, ``winners``, as ``batch=<i>``); a rerun resumes after
-    the last step whose store is complete.
+    winners of every step are written under ``out_dir`` (``store``,
+    ``plan_counts``, ``winners``) in a folder named for the files loaded so
+    far.  A rerun resumes after the last complete step; a file that sorts
+    before loaded ones replays the drop from there.
     """
-    store_dir, counts_dir, winners_dir = (f"{out_dir}/{n}" for n in ("store", "plan_counts", "winners"))
     files = export_files(lines)
-    done = set(committed_versions(spark, store_dir))
+    loaded = hashlib.sha256()
     store = cells.select("row_key", "family", "qualifier", "value", "cell_ts")
     counts = winners = None
     for i, name in enumerate(files):
-        if i in done:
-            store = spark.read.parquet(version_path(spark, store_dir, i))
-            counts = spark.read.parquet(version_path(spark, counts_dir, i))
-            winners = spark.read.parquet(version_path(spark, winners_dir, i))
+        loaded.update(f"{len(name)}:{name}".encode())
+        step = f"{i:05d}-{loaded.hexdigest()[:16]}"
+        store_dir, counts_dir, winners_dir = (f"{out_dir}/{n}/{step}" for n in ("store", "plan_counts", "winners"))
+        if complete_attempt(spark, store_dir, 0):
+            store, counts, winners = (spark.read.parquet(complete_attempt(spark, d, 0))
+                                      for d in (store_dir, counts_dir, winners_dir))
             continue
         rows = ingest_export(lines.where(F.col("file_name") == F.lit(name)))
         step_counts = plan_status_counts(rows).drop("rows")
@@ -110,8 +114,8 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
         step_winners = latest_rows_per_user(rows)
         if winners is not None:
             step_winners = latest_rows_per_user(winners.unionByName(step_winners))
-        counts = _write_read(step_counts, counts_dir, i)
-        winners = _write_read(step_winners, winners_dir, i)
+        counts = _write_read(step_counts, counts_dir)
+        winners = _write_read(step_winners, winners_dir)
         view = subscriber_analysis(winners, as_of, counts=counts)
-        store = _write_read(upsert_cells(store, encode_cells(view)), store_dir, i)
+        store = _write_read(upsert_cells(store, encode_cells(view)), store_dir)
     return store

@@ -112,4 +112,19 @@ def test_reload_chain_against_replay_and_resume(spark, mid_dir):
     got = {(r.row_key, r.family, r.qualifier): bytes(r.value)
            for r in reload_profiles_by_file(spark, lines, cells, out).collect()}
     assert got == want
-    assert sorted(os.listdir(os.path.join(out, "store"))) == ["batch=00000000000000000000", "batch=00000000000000000001"]
+    assert [f[:5] for f in sorted(os.listdir(os.path.join(out, "store")))] == ["00000", "00001"]
+
+
+def test_a_file_between_loaded_ones_is_loaded(spark, tmp_path):
+    """Made-up drop: file b arrives after a and c were loaded."""
+    header = ",".join(f"c{i}" for i in range(19))
+    def row(user, name):
+        return ",".join([user, name, "e", "u", "1990-01-01", "g", "city", "2024-01-01", "2025-06-01", "Basic", "pi",
+                         "Renewed", "often", "ph", "jazz", "tv", "high", "4.5", "1"])
+    files = {"a": row("1", "Ann"), "b": row("2", "Bob"), "c": row("3", "Cleo")}
+    rows = [(f, n, text) for f, line in files.items() for n, text in ((1, header), (2, line))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    cells = spark.createDataFrame([], "row_key string, family string, qualifier string, value binary, cell_ts timestamp_ntz")
+    for chosen in (["a", "c"], ["a", "b", "c"]):
+        store = reload_profiles_by_file(spark, lines.where(lines.file_name.isin(chosen)), cells, str(tmp_path / "run"))
+    assert {r.row_key for r in store.collect()} == {"1", "2", "3"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.functions.tiers import HIGH_RISK
-from churnlens.operators import analysis, summary
+from churnlens.operators import analysis, genres, retention, summary
 from churnlens.operators.analysis import DEFAULT_AS_OF
 from churnlens.plans.batch_layer import rebuild_from_export
 from churnlens.session import run_folder
@@ -18,16 +18,16 @@ def subscriber_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.subscriber_risk_tiers(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
 
 
-def analysis_view_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_view_build(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Build the 13-column analysis view and write it as a new table."""
     view = analysis.subscriber_analysis(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
-    return materialize(view, f"{run_folder(spark, 'analysis_view')}/analysis_view")
+    return materialize(view, f"{run_folder(spark, 'analysis_view', run_dir)}/analysis_view")
 
 
-def risk_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_summary_build(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows per risk tier (three rows), written as a new table."""
     out = summary.risk_summary(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
-    return materialize(out, f"{run_folder(spark, 'risk_summary')}/risk_summary")
+    return materialize(out, f"{run_folder(spark, 'risk_summary', run_dir)}/risk_summary")
 
 
 def plan_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,16 @@ def expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.expiry_calendar(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
 
 
+def plan_retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each plan's memberships that survive each length of tenure."""
+    return retention.plan_retention_curves(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
+
+
+def genre_recommendations(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Up to three genres per subscriber that go with the ones they list."""
+    return genres.genre_recommendations(load(spark, data_dir, SUBSCRIBERS), run_folder(spark, "genres", run_dir))
+
+
 def approx_distinct_users_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct subscribers per tier (HyperLogLog++)."""
     return summary.approx_distinct_users_per_tier(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
@@ -86,21 +96,27 @@ def approx_expiry_quantiles_per_plan(spark: SparkSession, data_dir: str) -> Data
     return summary.approx_expiry_quantiles_per_plan(load(spark, data_dir, SUBSCRIBERS), DEFAULT_AS_OF)
 
 
-def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The export drop as the typed subscriber table, written as a table."""
     typed = delimited.ingest_export(load(spark, data_dir, EXPORT_LINES))
-    return materialize(typed, f"{run_folder(spark, 'export_ingest')}/subscribers")
+    return materialize(typed, f"{run_folder(spark, 'export_ingest', run_dir)}/subscribers")
 
 
-def export_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_ingest_quoted(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The export drop with quoted fields kept whole, written as a table."""
+    typed = delimited.ingest_export(load(spark, data_dir, EXPORT_LINES), quoted=True)
+    return materialize(typed, f"{run_folder(spark, 'export_ingest_quoted', run_dir)}/subscribers")
+
+
+def export_line_quality(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Export lines the positional read cannot take cleanly, quarantined."""
     bad = delimited.line_quality(load(spark, data_dir, EXPORT_LINES))
-    return materialize(bad, f"{run_folder(spark, 'export_quarantine')}/quarantine")
+    return materialize(bad, f"{run_folder(spark, 'export_quarantine', run_dir)}/quarantine")
 
 
-def batch_rebuild_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_rebuild_from_export(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The whole batch layer from the raw export drop; returns the summary."""
-    out = run_folder(spark, "batch_rebuild")
+    out = run_folder(spark, "batch_rebuild", run_dir)
     return rebuild_from_export(load(spark, data_dir, EXPORT_LINES),
                                load(spark, data_dir, PROFILE_CELLS), out, DEFAULT_AS_OF)
 
@@ -193,6 +209,29 @@ SELECT d.as_of, t.risk_level, COUNT(x.tier) AS count
 FROM d CROSS JOIN t LEFT JOIN x ON x.as_of = d.as_of AND x.tier = t.risk_level
 GROUP BY d.as_of, t.risk_level"""
 
+PLAN_RETENTION_SQL = """
+WITH m AS (SELECT subscription_plan,
+             date_diff('day', membership_start_date, least(membership_end_date, DATE '2025-01-01')) AS tenure,
+             COALESCE(renewal_status = 'Canceled' AND membership_end_date <= DATE '2025-01-01', false) AS lost
+           FROM subscribers),
+d AS (SELECT subscription_plan, tenure, COUNT(*) AS n, COUNT(*) FILTER (WHERE lost) AS lost
+      FROM m WHERE tenure >= 0 GROUP BY ALL),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY subscription_plan ORDER BY tenure DESC) AS at_risk FROM d)
+SELECT subscription_plan, CAST(tenure AS INTEGER) AS tenure_days, CAST(at_risk AS BIGINT) AS at_risk, lost,
+       product(1 - lost / at_risk) OVER (PARTITION BY subscription_plan ORDER BY tenure) AS retained
+FROM r WHERE lost > 0"""
+
+GENRE_RECOMMENDATIONS_SQL = r"""
+WITH parts AS (SELECT user_id, unnest(regexp_split_to_array(favorite_genres, '[;,]')) AS part
+               FROM subscribers WHERE user_id IS NOT NULL),
+g AS (SELECT DISTINCT user_id, regexp_replace(part, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS genre FROM parts),
+likes AS (SELECT * FROM g WHERE genre <> ''),
+together AS (SELECT a.genre AS has, b.genre, COUNT(*) AS n FROM likes a JOIN likes b USING (user_id) GROUP BY ALL),
+scores AS (SELECT l.user_id, t.genre, CAST(SUM(t.n) AS BIGINT) AS score FROM likes l JOIN together t ON t.has = l.genre
+           WHERE NOT EXISTS (FROM likes x WHERE x.user_id = l.user_id AND x.genre = t.genre) GROUP BY ALL)
+SELECT user_id, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY score DESC, genre) AS INTEGER) AS rank, genre, score
+FROM scores QUALIFY rank <= 3"""
+
 EXPIRY_CALENDAR_SQL = """
 SELECT DATE '2025-01-01' + CAST(7 * floor(date_diff('day', DATE '2025-01-01', membership_end_date) / 7) AS INTEGER)
          AS week_start,
@@ -230,6 +269,12 @@ FROM f WHERE line <> '')"""
 
 EXPORT_INGEST_SQL = f"WITH {EXPORT_FIELDS_SQL},{EXPORT_TYPED_SQL} SELECT * FROM p"
 
+# Fields between double quotes are kept whole.
+_QUOTED_SPLIT_SQL = r"""list_transform(
+  regexp_extract_all(e.line || ',', '("[^"]*(?:""[^"]*)*"|[^,]*),', 1),
+  lambda t: CASE WHEN regexp_full_match(t, '(?s)"[^"]*(""[^"]*)*"') THEN replace(t[2:-2], '""', '"') ELSE t END)"""
+EXPORT_INGEST_QUOTED_SQL = EXPORT_INGEST_SQL.replace("string_split(e.line, ',')", _QUOTED_SPLIT_SQL)
+
 _BAD_VALUE_SQL = " OR ".join(
     f"(f[{i}] IS NOT NULL AND f[{i}] <> '' AND {expr.format(x=f'f[{i}]', t=t)} IS NULL)"
     for i, expr, t in [(5, EXPORT_DATE_SQL, None), (8, EXPORT_DATE_SQL, None),

@@ -22,10 +22,10 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.message_decode(load(spark, data_dir, RISK_MESSAGES))
 
 
-def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Messages that cannot update the view, appended to a reject table."""
     rejects = latest.message_rejects(load(spark, data_dir, RISK_MESSAGES))
-    return materialize(rejects, f"{run_folder(spark, 'message_rejects')}/rejects", mode="append")
+    return materialize(rejects, f"{run_folder(spark, 'message_rejects', run_dir)}/rejects", mode="append")
 
 
 def message_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +65,11 @@ def resumed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.resume_latest(load(spark, data_dir, LATEST_VIEW), load(spark, data_dir, RISK_MESSAGES))
 
 
-def latest_view_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_view_resume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The resumed view, written keyed by risk level."""
     view = resumed_view(spark, data_dir).select("risk_level", "count", "timestamp")
     return materialize(view.repartition("risk_level").sortWithinPartitions("risk_level"),
-                       f"{run_folder(spark, 'latest_view')}/latest_view")
+                       f"{run_folder(spark, 'latest_view', run_dir)}/latest_view")
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,12 @@ def risk_total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                        merged_risk_totals(spark, data_dir))
 
 
+def risk_requests_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every risk-level request was told at its time."""
+    return serving.risk_requests_as_served(load(spark, data_dir, LOOKUP_REQUESTS), load(spark, data_dir, RISK_MESSAGES),
+                                           load(spark, data_dir, LATEST_VIEW), batch_summary(spark, data_dir))
+
+
 # Expected-result SQL (DuckDB) for the jobs above.
 
 # Every message decoded: first flat JSON object, allowed keys, field types.
@@ -222,6 +228,20 @@ SELECT q.request_id, q.risk_level,
 FROM lookup_requests q LEFT JOIN totals t ON t.risk_level = q.risk_level
 WHERE q.route = '/api/risk-level-results' AND q.risk_level IS NOT NULL AND q.risk_level <> ''"""
 
+RISK_REQUESTS_AS_SERVED_SQL = f"""WITH {MERGED_TOTALS_SQL},
+written AS (SELECT risk_level, msg_time, CAST(COALESCE(count, 0) AS VARCHAR) AS count, timestamp
+            FROM classified WHERE reject_reason IS NULL
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY risk_level, msg_time ORDER BY msg_partition DESC, msg_offset DESC) = 1),
+asked AS (SELECT * FROM lookup_requests WHERE route = '/api/risk-level-results' AND risk_level <> ''),
+seen AS (SELECT q.request_id, q.risk_level, w.risk_level IS NOT NULL AS found, w.count, w.timestamp
+         FROM asked q ASOF LEFT JOIN written w ON q.risk_level = w.risk_level AND q.requested_at > w.msg_time),
+told AS (SELECT q.request_id, q.risk_level, CASE WHEN found THEN q.count ELSE v.count END AS count,
+                CASE WHEN found THEN q.timestamp ELSE v.timestamp END AS latest_timestamp
+         FROM seen q LEFT JOIN latest_view v ON v.risk_level = q.risk_level),
+counted AS (SELECT *, CASE WHEN count IS NULL THEN 0 ELSE {_LEADING_INT_SQL.format(x='count')} END AS latest_count FROM told)
+SELECT c.request_id, c.risk_level, c.latest_count, c.latest_timestamp, c.latest_count + COALESCE(s.count, 0) AS total_count
+FROM counted c LEFT JOIN summary s ON s.risk_level = c.risk_level"""
+
 REJECTS_BY_DAY_SQL = f"""WITH {DECODED_MESSAGES_SQL}
 SELECT CAST(msg_time AS DATE) AS day, reject_reason, COUNT(*) AS messages
 FROM classified WHERE reject_reason IS NOT NULL GROUP BY ALL"""

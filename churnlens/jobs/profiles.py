@@ -41,18 +41,23 @@ def profile_cells_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_profile_cells(spark, data_dir)
 
 
-def profile_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_store_load(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Upsert the snapshot's analysis view into the store; writes the
     updated store and returns it."""
     store = profiles.upsert_cells(load(spark, data_dir, PROFILE_CELLS), new_profile_cells(spark, data_dir))
-    return materialize(store, f"{run_folder(spark, 'profile_store')}/profile_store")
+    return materialize(store, f"{run_folder(spark, 'profile_store', run_dir)}/profile_store")
 
 
-def profile_reload_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_reload_chain(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Replay the export drop file by file into the store."""
     return reload_profiles_by_file(spark, load(spark, data_dir, EXPORT_LINES),
                                    load(spark, data_dir, PROFILE_CELLS),
-                                   run_folder(spark, "profile_reload"), DEFAULT_AS_OF)
+                                   run_folder(spark, "profile_reload", run_dir), DEFAULT_AS_OF)
+
+
+def profile_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how the stored cells compare with the snapshot's analysis view."""
+    return profiles.audit_store(load(spark, data_dir, PROFILE_CELLS), new_profile_cells(spark, data_dir))
 
 
 def tier_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ CELL_TEXT_SQL = r"""regexp_replace(
   COALESCE(try(decode({v})), regexp_replace(CAST({v} AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g')),
   '^[\s\x0B\p{{Z}}\x{{FEFF}}]+|[\s\x0B\p{{Z}}\x{{FEFF}}]+$', '', 'g')"""
 
-_FIELDS = ("name", "email_address", "location", "subscription_plan", "usage_frequency",
+FIELDS = ("name", "email_address", "location", "subscription_plan", "usage_frequency",
            "days_to_expiry", "risk_level", "favorite_genres", "devices_used",
            "personalized_recommendation", "renew_count", "cancel_count")
 
@@ -87,14 +92,14 @@ win AS (SELECT row_key, qualifier, value FROM (
 txt AS (SELECT row_key, qualifier, {CELL_TEXT_SQL.format(v='value')} AS v FROM win),
 records AS (
   SELECT k.row_key AS user_id,
-         {", ".join(f"MAX(v) FILTER (WHERE qualifier = '{q}') AS {q}" for q in _FIELDS)}
+         {", ".join(f"MAX(v) FILTER (WHERE qualifier = '{q}') AS {q}" for q in FIELDS)}
   FROM (SELECT DISTINCT row_key FROM profile_cells) k LEFT JOIN txt ON txt.row_key = k.row_key
   GROUP BY k.row_key)"""
 
 PROFILE_RECORDS_DECODE_SQL = f"WITH {PROFILE_RECORDS_SQL} SELECT * FROM records"
 
 PROFILE_REPORT_SQL = f"""WITH {PROFILE_RECORDS_SQL}
-SELECT user_id, {", ".join(f"CASE WHEN {q} IS NULL OR {q} = '' THEN '-' ELSE {q} END AS {q}" for q in _FIELDS)}
+SELECT user_id, {", ".join(f"CASE WHEN {q} IS NULL OR {q} = '' THEN '-' ELSE {q} END AS {q}" for q in FIELDS)}
 FROM records"""
 
 CELL_ANOMALIES_SQL = rf"""WITH {CURRENT_CELLS_SQL},
@@ -106,7 +111,7 @@ a AS (SELECT row_key, family, qualifier,
       FROM cur)
 SELECT * FROM a WHERE anomaly IS NOT NULL"""
 
-_FAMILY = {"name": "info", "email_address": "info", "location": "info",
+FIELD_FAMILY = {"name": "info", "email_address": "info", "location": "info",
            "subscription_plan": "subscription", "usage_frequency": "subscription",
            "days_to_expiry": "subscription", "risk_level": "subscription",
            "favorite_genres": "preferences", "devices_used": "preferences",
@@ -116,14 +121,23 @@ _FAMILY = {"name": "info", "email_address": "info", "location": "info",
 
 def _encode_cells_sql() -> str:
     from churnlens.jobs.batch import ANALYSIS_VIEW_SQL
-    parts = [f"SELECT CAST(user_id AS VARCHAR) AS row_key, '{_FAMILY[q]}' AS family, '{q}' AS qualifier, "
+    parts = [f"SELECT CAST(user_id AS VARCHAR) AS row_key, '{FIELD_FAMILY[q]}' AS family, '{q}' AS qualifier, "
              f"CAST({q} AS VARCHAR) AS value FROM v WHERE user_id IS NOT NULL AND {q} IS NOT NULL"
-             for q in _FIELDS]
+             for q in FIELDS]
     return f"WITH v AS ({ANALYSIS_VIEW_SQL})\n" + "\nUNION ALL\n".join(parts)
 
 
 PROFILE_CELLS_ENCODE_SQL = _encode_cells_sql()
 
+PROFILE_STORE_AUDIT_SQL = f"""WITH {CURRENT_CELLS_SQL},
+expected AS (SELECT row_key, family, qualifier, list(encode(value)) AS texts FROM ({PROFILE_CELLS_ENCODE_SQL}) GROUP BY ALL),
+pairs AS (SELECT COALESCE(e.family, c.family) AS family, COALESCE(e.qualifier, c.qualifier) AS qualifier, e.texts, c.value
+          FROM expected e FULL JOIN cur c ON e.row_key = c.row_key AND e.family = c.family AND e.qualifier = c.qualifier)
+SELECT family, qualifier, COUNT(*) FILTER (WHERE list_contains(texts, value)) AS matching,
+       COUNT(*) FILTER (WHERE NOT list_contains(texts, value)) AS differing,
+       COUNT(*) FILTER (WHERE value IS NULL) AS missing, COUNT(*) FILTER (WHERE texts IS NULL) AS left_over
+FROM pairs GROUP BY ALL"""
+
 TIER_MIGRATION_SQL = f"""WITH {PROFILE_RECORDS_SQL},
 s AS (SELECT CAST(user_id AS VARCHAR) AS k,
              CASE WHEN date_diff('day', DATE '2025-01-01', membership_end_date) <= 30 THEN 'High Risk'

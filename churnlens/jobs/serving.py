@@ -101,9 +101,9 @@ FROM c ORDER BY requests DESC, user_key ASC LIMIT 20"""
 
 def _serving_sql():
     from churnlens.jobs.messages import MERGED_TOTALS_SQL
-    from churnlens.jobs.profiles import PROFILE_RECORDS_SQL, _FIELDS
+    from churnlens.jobs.profiles import FIELDS, PROFILE_RECORDS_SQL
     profile = f"""WITH {PROFILE_RECORDS_SQL}
-SELECT q.request_id, q.user_key AS user_id, {", ".join("r." + f for f in _FIELDS)}
+SELECT q.request_id, q.user_key AS user_id, {", ".join("r." + f for f in FIELDS)}
 FROM lookup_requests q JOIN records r ON r.user_id = q.user_key
 WHERE q.route = '/api/user_behavior' AND q.user_key IS NOT NULL AND q.user_key <> ''"""
     rec = f"""WITH {PROFILE_RECORDS_SQL}

@@ -1,6 +1,7 @@
 """Streaming jobs.  Each drains the retained input with an ``availableNow``
 trigger (the same code runs continuously with a processing-time trigger)
-and returns the table its sink holds afterwards."""
+and returns the table its sink holds afterwards.  A second run with the same
+``run_dir`` resumes from its checkpoint."""
 
 from __future__ import annotations
 
@@ -11,11 +12,11 @@ from churnlens.jobs.messages import batch_summary, merged_risk_totals
 from churnlens.operators import latest, serving
 from churnlens.session import run_folder
 from churnlens.sources.tables import (LATEST_VIEW, LOOKUP_REQUESTS, PROFILE_CELLS, RISK_MESSAGES,
-                                      SUBMISSIONS, load, materialize, stream_path, table_path)
+                                      SUBMISSIONS, load, stream_path, table_path)
 from churnlens.sources.topic import read_topic_stream
 from churnlens.streaming import speed_layer, taps
 from churnlens.streaming.answers import read_answers, run_request_answers
-from churnlens.streaming.versions import read_latest, write_version
+from churnlens.streaming.versions import read_latest, write_once, write_version
 
 DRAIN = {"availableNow": True}
 
@@ -24,10 +25,10 @@ def _topic_stream(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return read_topic_stream(spark, table_path(data_dir, RISK_MESSAGES), **kw)
 
 
-def speed_layer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_layer_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The speed layer over the topic from its earliest offset into an
     empty view; returns the final view."""
-    run = run_folder(spark, "speed_layer")
+    run = run_folder(spark, "speed_layer", run_dir)
     q = speed_layer.run_speed_layer(_topic_stream(spark, data_dir), f"{run}/view", f"{run}/checkpoint",
                                     rejects_dir=f"{run}/rejects", trigger=DRAIN)
     q.awaitTermination()
@@ -35,15 +36,15 @@ def speed_layer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "risk_level", F.col("count").cast("int").alias("count"), "timestamp")
 
 
-def raw_message_tap(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_message_tap(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every raw message copied to an append-only audit table."""
-    run = run_folder(spark, "raw_tap")
+    run = run_folder(spark, "raw_tap", run_dir)
     q = taps.tap_raw_messages(_topic_stream(spark, data_dir), f"{run}/audit", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
     return spark.read.parquet(f"{run}/audit")
 
 
-def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def micro_batch_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Records received, parsed and storable per micro-batch of the speed
     layer over the retained topic.
 
@@ -51,7 +52,7 @@ def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     with ``maxOffsetsPerTrigger`` on a live topic); the topic is read in
     place, never copied.
     """
-    run = run_folder(spark, "micro_batches")
+    run = run_folder(spark, "micro_batches", run_dir)
     stream = _topic_stream(spark, data_dir, max_files_per_trigger=1)
     q = speed_layer.run_speed_layer(stream, f"{run}/view", f"{run}/checkpoint",
                                     batch_log_dir=f"{run}/batches", trigger=DRAIN)
@@ -59,11 +60,11 @@ def micro_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_layer.read_batch_log(spark, f"{run}/batches")
 
 
-def stream_merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merged_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Batch-plus-latest totals refreshed after every micro-batch of the
     topic, streamed on top of the stored latest view."""
-    run = run_folder(spark, "live_totals")
-    summary = materialize(batch_summary(spark, data_dir), f"{run}/summary")
+    run = run_folder(spark, "live_totals", run_dir)
+    summary = spark.read.parquet(write_once(batch_summary(spark, data_dir), f"{run}/summary", 0))
     totals_dir = f"{run}/totals"
 
     def refresh(view: DataFrame, batch_id: int) -> None:
@@ -79,9 +80,9 @@ def stream_merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
-def submission_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_stream_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Accepted submissions published as they are captured."""
-    run = run_folder(spark, "submission_stream")
+    run = run_folder(spark, "submission_stream", run_dir)
     schema = load(spark, data_dir, SUBMISSIONS).schema
     subs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, SUBMISSIONS)))
     q = taps.publish_submission_stream(subs, f"{run}/topic", f"{run}/checkpoint", DRAIN)
@@ -89,13 +90,13 @@ def submission_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/topic").select(F.col("msg_offset").alias("seq"), "value")
 
 
-def request_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_stream_answers(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lookup requests answered as they arrive, against the profile store
     and the merged totals (fixed inputs, written once before the stream
     starts)."""
-    run = run_folder(spark, "request_answers")
-    answers = materialize(serving.profile_answers(load(spark, data_dir, PROFILE_CELLS)), f"{run}/profiles")
-    totals = materialize(merged_risk_totals(spark, data_dir), f"{run}/totals")
+    run = run_folder(spark, "request_answers", run_dir)
+    answers = spark.read.parquet(write_once(serving.profile_answers(load(spark, data_dir, PROFILE_CELLS)), f"{run}/profiles", 0))
+    totals = spark.read.parquet(write_once(merged_risk_totals(spark, data_dir), f"{run}/totals", 0))
     schema = load(spark, data_dir, LOOKUP_REQUESTS).schema
     reqs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, LOOKUP_REQUESTS)))
     q = run_request_answers(reqs, answers, totals, f"{run}/answers", f"{run}/checkpoint", DRAIN)

@@ -29,23 +29,23 @@ def count_reset_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.count_reset_submissions(load(spark, data_dir, SUBMISSIONS))
 
 
-def _publish_all(spark: SparkSession, data_dir: str, job: str) -> str:
-    topic = f"{run_folder(spark, job)}/topic"
+def _publish_all(spark: SparkSession, data_dir: str, job: str, run_dir: str | None = None) -> str:
+    topic = f"{run_folder(spark, job, run_dir)}/topic"
     records = submissions.as_topic_records(submissions.submission_messages(load(spark, data_dir, SUBMISSIONS)))
     publish(records, topic)
     return topic
 
 
-def submission_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Publish accepted submissions to the topic; returns what was written."""
-    topic = _publish_all(spark, data_dir, "submission_publish")
+    topic = _publish_all(spark, data_dir, "submission_publish", run_dir)
     return read_topic(spark, topic).select(F.col("msg_offset").alias("seq"), "value")
 
 
-def submission_to_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_to_latest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Publish accepted submissions, consume the topic, and return the
     latest count per risk level."""
-    topic = _publish_all(spark, data_dir, "submission_to_latest")
+    topic = _publish_all(spark, data_dir, "submission_to_latest", run_dir)
     view = latest.rebuild_latest(read_topic(spark, topic), PUBLISH_ORDER)
     return view.select("risk_level", "count", "timestamp")
 

@@ -176,8 +176,9 @@ def latest_count(count_text) -> Column:
     return F.when(c.isNull(), F.lit(0).cast("bigint")).otherwise(leading_integer(c))
 
 
-def merged_totals(summary: DataFrame, latest_cells: DataFrame) -> DataFrame:
-    """Batch plus latest count per risk level known to either side.
+def merged_totals(summary: DataFrame, latest_cells: DataFrame, keep=()) -> DataFrame:
+    """Batch plus latest count per risk level known to either side; ``keep``
+    names further columns of the latest cells to return.
 
     ``summary``: ``risk_level, count``.  ``latest_cells``: ``risk_level,
     count`` (text).  Output: ``risk_level, batch_count, latest_count,
@@ -185,13 +186,13 @@ def merged_totals(summary: DataFrame, latest_cells: DataFrame) -> DataFrame:
     """
     s = summary.select(F.col("risk_level").alias("__s_level"), F.col("count").alias("__b"))
     lv = latest_cells.select(F.col("risk_level").alias("__l_level"),
-                             latest_count("count").alias("__l"))
+                             latest_count("count").alias("__l"), *keep)
     j = s.join(lv, s["__s_level"] == lv["__l_level"], "full")
     batch = F.coalesce(F.col("__b"), F.lit(0)).cast("bigint")
     latest = F.when(F.col("__l_level").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("__l"))
     return j.select(F.coalesce(F.col("__s_level"), F.col("__l_level")).alias("risk_level"),
                     batch.alias("batch_count"), latest.alias("latest_count"),
-                    (batch + latest).alias("total_count"))
+                    (batch + latest).alias("total_count"), *keep)
 
 
 def rejects_by_day(messages: DataFrame) -> DataFrame:

@@ -146,3 +146,25 @@ def tier_migration(subscribers: DataFrame, records: DataFrame, as_of=DEFAULT_AS_
     old = F.when(F.col("__found").isNull(), F.lit("none")).otherwise(F.col("__old"))
     return (j.groupBy(old.alias("old_risk_level"), "new_risk_level")
             .agg(F.sum("__n").cast("bigint").alias("subscribers")))
+
+
+def audit_store(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """Per family and qualifier, how the store's current cells compare with
+    the cells a view would write: ``matching``, ``differing``, ``missing``
+    from the store and ``left_over`` in it.
+
+    Values compare byte for byte; where repeated ids give a cell several
+    expected values, one of them is enough.  Three aggregations that combine
+    map-side, and no join, so a user on very many rows costs one task little.
+    """
+    expected = new_cells.select(*CELL_KEY, F.encode("value", "UTF-8").alias("value"),
+                                F.lit(True).alias("expected"), F.lit(False).alias("stored"))
+    stored = current_cells(cells).select(*CELL_KEY, "value", F.lit(False).alias("expected"), F.lit(True).alias("stored"))
+    either = [F.bool_or("expected").alias("expected"), F.bool_or("stored").alias("stored")]
+    per_cell = (expected.unionByName(stored).groupBy(*CELL_KEY, "value").agg(*either)
+                .groupBy(*CELL_KEY).agg(F.bool_or(F.col("expected") & F.col("stored")).alias("same"), *either))
+    return per_cell.groupBy("family", "qualifier").agg(
+        F.count_if("same").alias("matching"),
+        F.count_if(F.expr("expected AND stored AND NOT same")).alias("differing"),
+        F.count_if(F.expr("expected AND NOT stored")).alias("missing"),
+        F.count_if(F.expr("stored AND NOT expected")).alias("left_over"))

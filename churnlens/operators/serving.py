@@ -13,11 +13,11 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.text import is_blank
-from churnlens.operators.latest import latest_count
+from churnlens.operators.latest import latest_count, storable
 from churnlens.operators.profiles import NO_RECOMMENDATION, PROFILE_FIELDS, profile_records
 from churnlens.plans.joins import bounded, join_small, salted_join
 
@@ -199,3 +199,40 @@ def answer_requests(requests: DataFrame, answers: DataFrame, totals: DataFrame,
                  recommendation_of(F.col("personalized_recommendation")))
     return j.select("request_id", "route", status.cast("int").alias("status"),
                     risk_total.alias("risk_total"), rec.alias("recommendation"))
+
+
+def risk_requests_as_served(requests: DataFrame, messages: DataFrame, stored_view: DataFrame,
+                            summary: DataFrame) -> DataFrame:
+    """What each risk request was told at its time: ``request_id, risk_level,
+    latest_count, latest_timestamp, total_count``.
+
+    The latest row is the level's last storable message written before the
+    request, else its row in ``stored_view``.  A message written at the very
+    moment of the request is not seen yet.
+
+    Looked up in two steps, so no task holds a whole level: within the
+    request's own minute by a window per level and minute, and before it by a
+    window over the last message of each minute.
+    """
+    cell = F.struct(F.coalesce("count", F.lit(0)).cast("string").alias("count"), "timestamp")
+    written = (storable(messages.select("msg_time", "msg_partition", "msg_offset", "value"))
+               .groupBy("risk_level", F.col("msg_time").alias("at"))
+               .agg(F.max_by(cell, F.struct("msg_partition", "msg_offset")).alias("cell")))
+    asked = risk_requests(requests).select("risk_level", F.col("requested_at").alias("at"), "request_id")
+    # At one moment, requests (without a cell) sort before messages.
+    events = (asked.unionByName(written, allowMissingColumns=True)
+              .withColumn("minute", F.col("at").cast("timestamp_ntz").cast("string").substr(1, 16)))
+    before_this_row = Window.partitionBy("risk_level", "minute").orderBy("at", F.col("cell").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    earlier_minutes = Window.partitionBy("risk_level").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy("risk_level", "minute").agg(F.max_by("cell", F.when(F.col("cell").isNotNull(), F.col("at"))).alias("cell"))
+               .select("risk_level", "minute", F.last("cell", ignorenulls=True).over(earlier_minutes).alias("carried")))
+    seen = (events.withColumn("seen", F.last("cell", ignorenulls=True).over(before_this_row))
+            .where("request_id IS NOT NULL").join(carried, ["risk_level", "minute"], "left"))
+    stored = stored_view.select("risk_level", F.struct(F.col("count").cast("string").alias("count"), "timestamp").alias("stored"))
+    known = join_small(seen, stored, "risk_level", "left")
+    told = join_small(known, summary.select("risk_level", F.col("count").alias("batch_count")), "risk_level", "left")
+    row = told.select("request_id", "risk_level", "batch_count", F.coalesce("seen", "carried", "stored").alias("latest"))
+    count = latest_count("latest.count")
+    return row.select("request_id", "risk_level", count.alias("latest_count"), F.col("latest.timestamp").alias("latest_timestamp"),
+                      (count + F.coalesce("batch_count", F.lit(0))).alias("total_count"))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.analysis import DEFAULT_AS_OF, plan_status_counts, subscriber_analysis
+from churnlens.operators.latest import merged_totals, resume_latest
 from churnlens.operators.profiles import encode_cells, upsert_cells
+from churnlens.operators.serving import answer_requests, profile_answers
 from churnlens.operators.summary import labelled_counts
 from churnlens.functions.tiers import TIERS
 from churnlens.sources.delimited import ingest_export
@@ -37,13 +39,14 @@ def rebuild_from_export(lines: DataFrame, cells: DataFrame, out_dir: str,
 
     Writes ``subscribers``, ``analysis_view``, ``risk_summary`` and
     ``profile_store`` under ``out_dir``; each later step reads the table the
-    previous step wrote.  Rows without a user id are not loaded into the
-    store.
+    previous step wrote.  Per user and field the last non-NULL value in the
+    drop is loaded; rows without a user id are not.
     """
     typed = materialize(ingest_export(lines), f"{out_dir}/subscribers")
-    view = materialize(subscriber_analysis(typed, as_of), f"{out_dir}/analysis_view")
+    placed = subscriber_analysis(typed, as_of, keep=POSITION)
+    view = materialize(placed.drop(*POSITION), f"{out_dir}/analysis_view")
     summary = materialize(view_summary(view), f"{out_dir}/risk_summary")
-    store = upsert_cells(cells, encode_cells(view.where(F.col("user_id").isNotNull())))
+    store = upsert_cells(cells, encode_cells(last_values_per_user(placed)))
     materialize(store, f"{out_dir}/profile_store")
     return summary
 
@@ -65,6 +68,28 @@ def latest_rows_per_user(rows: DataFrame) -> DataFrame:
             .select("__r.*"))
 
 
+def last_values_per_user(rows: DataFrame) -> DataFrame:
+    """Per non-NULL user id, each column's last non-NULL value by position."""
+    pos = F.struct(*[F.col(c) for c in POSITION])
+    fields = [c for c in rows.columns if c not in ("user_id", *POSITION)]
+    return (rows.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), pos)).alias(c) for c in fields]))
+
+
+def refresh_and_answer(lines: DataFrame, cells: DataFrame, messages: DataFrame, stored_view: DataFrame,
+                       requests: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild all tables from raw input, then answer the request log from them.
+
+    Besides the tables of :func:`rebuild_from_export` writes ``latest_view``
+    under ``out_dir``; fails if a table is already there.
+    """
+    summary = rebuild_from_export(lines, cells, out_dir, as_of)
+    latest = materialize(resume_latest(stored_view, messages).select("risk_level", "count", "timestamp"),
+                         f"{out_dir}/latest_view")
+    store = lines.sparkSession.read.parquet(f"{out_dir}/profile_store").withColumn("cell_ts", F.lit(None).cast("timestamp_ntz"))
+    return answer_requests(requests, profile_answers(store), merged_totals(summary, latest))
+
+
 def export_files(lines: DataFrame) -> list[str]:
     """File names of an export drop in load order (ascending name).  One
     name per file, so the list is as long as the drop has files."""

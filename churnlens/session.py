@@ -73,6 +73,10 @@ def work_root(spark: SparkSession) -> str:
     return chosen
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the work root."""
+def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
+    """The folder a job writes its tables to: ``run_dir`` if the caller names one,
+    else a new, unique one under the work root."""
+    if run_dir:
+        work_root(spark)
+        return run_dir.rstrip("/")
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"

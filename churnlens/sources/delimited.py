@@ -1,8 +1,9 @@
 """Positional reading of comma-delimited subscriber exports.
 
-The export has no quoting or escaping: every comma splits, so a quoted
-genre list or a name holding a comma shifts later fields, exactly as the
-batch layer's external table reads it.  One header line per file is skipped
+By default the export has no quoting or escaping: every comma splits, so a
+quoted genre list or a name holding a comma shifts later fields, exactly as the
+batch layer's external table reads it.  With ``quoted=True`` double quotes
+around a whole field enclose its text, commas included.  One header line per file is skipped
 (the smallest line number of each file), empty lines give no row, ``\\N``
 is NULL, missing fields are NULL and extra fields are ignored.  Values that
 do not read as their column type become NULL instead of failing the job.
@@ -10,6 +11,9 @@ do not read as their column type become NULL instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,21 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+# A quoted field up to its closing quote; possessive, so long texts need no backtracking.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
+def split_quoted_fields(line: Column) -> Column:
+    """Commas split, except inside a field that double quotes enclose.
+
+    A doubled quote inside such a field is one quote.  A field whose closing
+    quote is not at its end is plain text, quotes included.
+    """
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}(?=,)|[^,]*+),"), F.lit(1))
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.when(f.rlike(rf"^{_QUOTED}\z"), inner(f)).otherwise(f))
+
+
 def _field(fields: Column, i: int) -> Column:
     raw = F.get(fields, i)
     return F.when(raw != F.lit(NULL_MARKER), raw)
@@ -60,60 +79,53 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return joined.where(F.col("line_no") != F.col("__header_no")).drop("__header_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, quoted: bool = False, keep=("file_name", "line_no")) -> DataFrame:
     """Typed subscriber rows from data lines (headers already removed).
 
-    Output: ``file_name, line_no`` then the 19 subscriber columns.
+    Output: the columns in ``keep``, then the 19 subscriber columns.
     """
-    fields = split_fields(F.col("line"))
+    fields = (split_quoted_fields if quoted else split_fields)(F.col("line"))
     typed = [read_field(_field(F.col("__f"), i), kind).alias(name)
              for i, (name, kind) in enumerate(SUBSCRIBER_COLUMNS)]
     return (lines.where(F.col("line") != F.lit(""))
-            .select("file_name", "line_no", fields.alias("__f"))
-            .select("file_name", "line_no", *typed))
+            .select(*keep, fields.alias("__f"))
+            .select(*keep, *typed))
 
 
-def ingest_export(lines: DataFrame) -> DataFrame:
+def ingest_export(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """The whole export drop as the typed subscriber table."""
-    return parse_lines(data_lines(lines))
+    return parse_lines(data_lines(lines), quoted)
 
 
-# Field separator for reading whole lines: a control character that never
-# occurs in the export, so each line stays one field.
-_WHOLE_LINE_SEP = "\u0001"
+def _drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the line that opens each file; later parts of a split file have none."""
+    last = None
+    for batch in batches:
+        path, begins = batch.column("file_name").to_pylist(), batch.column("begins").to_pylist()
+        starts = list(zip(path, begins))
+        keep = [at[1] != 0 or at == before for before, at in zip([last, *starts], starts)]
+        last = starts[-1] if starts else last
+        yield batch.select(["file_name", "line"]).filter(pa.array(keep, pa.bool_()))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of a folder of delimited text files, one header skipped
     per file: ``file_name, line``.
 
-    Spark's CSV reader drops the first line of every file with
-    ``header=true`` (also when a file is split over several tasks) and skips
-    empty lines.  Quoting is switched off and the separator never occurs,
-    so each line arrives as one untouched string.
-    """
-    return (spark.read.schema("line string")
-            .option("header", "true").option("sep", _WHOLE_LINE_SEP)
-            .option("quote", "").option("escape", "").option("comment", "")
-            .option("nullValue", "").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-            .select(F.input_file_name().alias("file_name"), F.coalesce(F.col("line"), F.lit("")).alias("line")))
-
-
-def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """The typed 19-column subscriber table straight from delimited files.
-
-    Lines are read in parallel with no line numbers (none are needed once
-    the header is dropped by the reader); fields are split by position as
-    in :func:`parse_lines`.
+    The text reader keeps every line as it is, blank ones and control
+    characters included.  A large file is split over several tasks; only the
+    task that reads its beginning drops a line.
     """
-    lines = read_lines(spark, path).where(F.col("line") != F.lit(""))
-    fields = split_fields(F.col("line"))
-    typed = [read_field(_field(F.col("__f"), i), kind).alias(name)
-             for i, (name, kind) in enumerate(SUBSCRIBER_COLUMNS)]
-    return lines.select(fields.alias("__f")).select(*typed)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                         F.col("_metadata.file_block_start").alias("begins"),
+                                         F.col("value").alias("line"))
+    return lines.mapInArrow(_drop_headers, "file_name string, line string")
+
+
+def scan_delimited(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """The typed 19-column subscriber table straight from delimited files;
+    fields as in :func:`parse_lines`."""
+    return parse_lines(read_lines(spark, path), quoted, keep=())
 
 
 def write_delimited(lines: DataFrame, target: str) -> None:

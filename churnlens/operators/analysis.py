@@ -135,17 +135,17 @@ SUBSCRIBER_COLUMN_NAMES = (
 def duplicate_users(subscribers: DataFrame) -> DataFrame:
     """User ids on two or more rows: rows, distinct full rows, exact repeats.
 
-    Two partially aggregated steps: collapse identical rows first (repeats
-    combine map-side), then count per id.  A hot id or a hot repeated row
+    Ids are counted first, so whole rows are compared only where an id
+    repeats.  Identical rows combine map-side; a hot id or a hot repeated row
     never lands whole in one task.
     """
+    repeated = subscribers.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows")).where("rows >= 2").select("user_id")
     cols = [c for c in SUBSCRIBER_COLUMN_NAMES if c in subscribers.columns]
-    distinct_rows = (subscribers.where(F.col("user_id").isNotNull())
+    distinct_rows = (join_small(subscribers, repeated, "user_id", "left_semi")
                      .groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")))
     return (distinct_rows.groupBy("user_id")
             .agg(F.sum("__n").cast("bigint").alias("row_count"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-            .where(F.col("row_count") >= 2)
             .withColumn("exact_repeats", F.col("row_count") - F.col("distinct_rows")))
 
 

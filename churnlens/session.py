@@ -1,25 +1,19 @@
 """Session helpers: building a session and locating the shared work folder.
 
 Jobs that materialise tables or run streams write under the folder the
-cluster names in ``spark.checkpoint.dir``.  On a cluster that folder must be
-shared storage (HDFS, object store); it is read from the session and never
-replaced.  Only a local-mode session without the setting (tests, laptops)
-gets a fresh temporary folder.
+cluster names in ``spark.checkpoint.dir``, which must be shared storage (HDFS,
+object store).  It is read from the session and never replaced.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT_KEY = "churnlens.local.workDir"
-
 
 def build_session(app_name: str = "churnlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session with the settings these jobs expect.
 
     AQE stays on so shuffles coalesce and skewed join partitions split at
@@ -36,41 +30,23 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
-    local-mode session without one gets a new temporary folder, which also
-    becomes its checkpoint folder.  A cluster session without one is an
-    error: a machine-local folder would not survive the loss of a node.
+    That is ``spark.checkpoint.dir``, else the folder the context already
+    checkpoints to, else one in the warehouse, which all executors share.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    chosen = spark.conf.get(_LOCAL_ROOT_KEY, None)
-    if chosen:
-        return chosen
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so checkpoints and written tables survive executor loss")
-    chosen = tempfile.mkdtemp(prefix="churnlens-")
-    spark.conf.set(_LOCAL_ROOT_KEY, chosen)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or sc.getCheckpointDir() or f"{spark.conf.get('spark.sql.warehouse.dir')}/churnlens"
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(chosen, "checkpoints"))
-    return chosen
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:

@@ -6,8 +6,9 @@ from churnlens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("churnlens-tests", master="local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    s = build_session("churnlens-tests", master="local[4]", shuffle_partitions=8,
+                      checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

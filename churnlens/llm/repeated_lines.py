@@ -1,36 +1,43 @@
 """Lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their lower-cased words.  Equal ones are folded first.
-The SimHash fingerprints of the rest are cut into five blocks; two that differ
-in at most three bits agree in two blocks at least, so they meet under one of
-the ten pairs of blocks.  Each link is then verified by the edit
-similarity of the words.
+One edit changes at most two pairs of neighbouring words.  So if all pairs are
+put in one order, the first few of two similar lines, one more than the edits
+can change, have a pair in common.  Each line is copied to those, rare pairs
+first, and every two lines that meet are tested: by length and a sketch of
+their words, which rule out most, then by the edit similarity of the words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from functools import partial
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.near_duplicates import link_close, majority_bits
 from churnlens.llm.rows import numbered
 from churnlens.llm.words import WORD_BYTES, Words, scramble, slices, split_words
 from churnlens.session import work_root
 
-MAX_DISTANCE = 3
 LEAST_SIMILARITY = 0.8
-# Bytes from which a word counts as long.
-_LONG_WORD = 5
-# First bit and width of every block.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-# Up to this many line keys are broadcast to find their texts; more are joined by a shuffle.
+# Shorter lines are similar to equal ones only; one of four words is to one with a fifth.
+_LEAST_WORDS = 4
+# Words of 64 bits in a line's sketch.
+_SKETCH = 4
+_SKETCH_COLUMNS = [f"sketch_{k}" for k in range(_SKETCH)]
+# One text in so many is read to learn which word pairs are common, and how many of those are kept.
+_SAMPLE, _COMMON_PAIRS = 4, 1 << 18
+# In larger groups, lines are first compared with one of them only.
+_FEW = 16
+# Line keys remembered by a task so that it copies equal lines once.
+_SEEN_KEYS = 1 << 20
+# Up to this many line keys are handed to all tasks to find their texts; more are joined by a shuffle.
 _BROADCAST_KEYS = 500_000
 
 
@@ -46,20 +53,23 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return start, end, row, np.append(np.searchsorted(words.start, start), len(words.start))
 
 
-def _keys(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit code of every line's words in order, and its fingerprint.
-
-    The fingerprint leaves short words out unless a line has no others, as
-    those are frequent and would make unrelated lines alike.
-    """
-    codes, counts = words.codes(), np.diff(first)
-    place = np.arange(len(codes)) - np.repeat(first[:-1], counts)
+def _keys(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit code of every line's words in order."""
+    place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(scramble(codes + place.astype(np.uint64)), dtype=np.uint64)))
-    long = words.end - words.start >= _LONG_WORD
-    line = np.repeat(np.arange(len(counts)), counts)
-    kept = long | (np.bincount(line, long, len(counts)) == 0)[line]
-    return (scramble(total[first[1:]] - total[first[:-1]]).view(np.int64),
-            majority_bits(codes[kept], np.bincount(line[kept], minlength=len(counts))))
+    return scramble(total[first[1:]] - total[first[:-1]]).view(np.int64)
+
+
+def _sketches(codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For every line, bits that tell whether an odd number of its words fall on them; an edit flips two at most."""
+    bits = np.zeros((len(codes), _SKETCH), np.uint64)
+    bits[np.arange(len(codes)), codes >> np.uint64(32) & np.uint64(_SKETCH - 1)] = np.uint64(1) << (codes >> np.uint64(40) & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, begins, axis=0) if len(begins) else bits
+
+
+def _allowed(words: np.ndarray | int) -> np.ndarray | float:
+    """Edits that may lie between two similar lines, the longer one of so many words."""
+    return (1 - LEAST_SIMILARITY) * words + 1e-9
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,27 +77,126 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         words = split_words(part.column("text"))
         _, _, row, first = _lines(words)
-        key, prints = _keys(words, first)
+        codes = words.codes()
+        key = _keys(codes, first)
         line = np.arange(len(row)) - np.searchsorted(row, row)
         worded = np.diff(first) > 0
         lines = np.bincount(row, minlength=part.num_rows)
         keep = worded | ((line == 0) & (np.bincount(row, worded, part.num_rows)[row] == 0))
         rows = pa.array(row[keep])
+        sketch = np.zeros((len(row), _SKETCH), np.uint64)
+        sketch[worded] = _sketches(codes, first[:-1][worded])
         yield pa.RecordBatch.from_arrays(
             [part.column("id").take(rows), part.column("row_id").take(rows), pa.array(lines[row[keep]]), pa.array(line[keep]),
-             pa.array(key[keep], mask=~worded[keep]), pa.array(prints[keep])], ["id", "row_id", "n_lines", "line", "key", "fingerprint"])
+             pa.array(key[keep], mask=~worded[keep]), pa.array(np.diff(first)[keep]),
+             *(pa.array(sketch[keep, k].view(np.int64)) for k in range(_SKETCH))],
+            ["id", "row_id", "n_lines", "line", "key", "n_words", *_SKETCH_COLUMNS])
+
+
+def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """``pair, key`` for the first word pairs of every line, rare ones first; for all pairs if ``common`` is None.
+
+    ``common`` has the codes and counts of common pairs.
+    """
+    # How common a pair is, by the upper 24 bits of its 32-bit code.
+    level = np.zeros(1 << 24, np.uint64)
+    if common is not None:
+        np.maximum.at(level, common[0] >> 8, np.minimum(np.log2(common[1]), 15).astype(np.uint64))
+    seen: set[int] = set()
+    for part in slices(batches):
+        words = split_words(part.column("text"))
+        *_, first = _lines(words)
+        codes, counts = words.codes(), np.diff(first)
+        key = _keys(codes, first)
+        if len(seen) > _SEEN_KEYS:
+            seen.clear()
+        chosen = counts >= _LEAST_WORDS
+        chosen[chosen] = [k not in seen and not seen.add(k) for k in key[chosen].tolist()]
+        line = np.repeat(np.arange(len(counts)), counts)
+        at = np.flatnonzero((line[1:] == line[:-1]) & chosen[line[1:]])
+        pair = scramble(codes[at] * np.uint64(3) + codes[at + 1]) >> np.uint64(32)
+        # Line, level and code in one number, as numbers are sorted fastest.
+        pair |= level[pair >> np.uint64(8)] << np.uint64(32) | line[at].astype(np.uint64) << np.uint64(36)
+        pair.sort()
+        line = (pair >> np.uint64(36)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(line, prepend=-1))
+        place = np.arange(len(line)) - np.repeat(begins, np.diff(np.append(begins, len(line))))
+        keep = np.diff(pair, prepend=np.uint64(2**64 - 1)) != 0
+        if common is not None:
+            keep &= place <= 2 * _allowed(counts[line])
+        yield pa.RecordBatch.from_arrays([pa.array((pair[keep] & np.uint64((1 << 36) - 1)).view(np.int64)), pa.array(key[line[keep]])],
+                                         ["pair", "key"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows sorted by their first column, cut between groups only: the rows, and every row's group start and end."""
+    kept = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            kept = rows if kept is None else np.concatenate((kept, rows))
+        if kept is None or not len(kept):
+            continue
+        done = len(kept) if batch is None else int(np.searchsorted(kept[:, 0], kept[-1, 0]))
+        rows, kept = kept[:done], kept[done:]
+        if done:
+            begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+            sizes = np.diff(np.append(begins, done))
+            yield rows, np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
+
+
+def _shared_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``pair, key, lines`` without repeats and without pairs that only one line has."""
+    for rows, _, _ in _whole_groups(batches):
+        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1)))]
+        _, lines = np.unique(rows[:, 0], return_counts=True)
+        lines = np.repeat(lines, lines)
+        yield pa.RecordBatch.from_arrays([pa.array(x[lines > 1]) for x in (rows[:, 0], rows[:, 1], lines)], ["pair", "key", "lines"])
+
 
+def _candidates(batches: Iterator[pa.RecordBatch], few: int, again: bool) -> Iterator[pa.RecordBatch]:
+    """Links ``x, y`` between lines of one pair that may be similar; rows are ``pair, key, root, n_words`` and the sketch.
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    At first, lines of groups of over ``few`` are compared with one of them only;
+    ``again`` compares all lines of those groups that have different roots.
+    """
+    for rows, begin, end in _whole_groups(batches):
+        small, x, y = end - begin <= few, [], []
+
+        def compare(a: np.ndarray, b: np.ndarray) -> None:
+            apart = rows[a, 2] != rows[b, 2]
+            a, b = a[apart], b[apart]
+            most = _allowed(np.maximum(rows[a, 3], rows[b, 3]))
+            near = np.abs(rows[a, 3] - rows[b, 3]) <= most
+            a, b, most = a[near], b[near], most[near]
+            near = np.bitwise_count((rows[a, 4:] ^ rows[b, 4:]).view(np.uint64)).sum(axis=1) <= 2 * most
+            x.append(rows[a[near], 1])
+            y.append(rows[b[near], 1])
+
+        if not again:
+            compare(begin[~small], np.flatnonzero(~small))
+        at, lag = np.flatnonzero(small != again), 1
+        while len(at := at[at + lag < end[at]]):
+            compare(at, at + lag)
+            lag += 1
+        links = np.unique(np.stack((np.concatenate(x or [rows[:0, 1]]), np.concatenate(y or [rows[:0, 1]])), axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["x", "y"])
+
+
+def _line_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """``key, line_text`` for the lines with words whose keys are in the sorted ``wanted``, or for all."""
     for part in slices(batches):
         words = split_words(part.column("text"))
         start, end, _, first = _lines(words)
-        key, _ = _keys(words, first)
-        worded = np.flatnonzero(np.diff(first) > 0)
+        key = _keys(words.codes(), first)
+        chosen = np.diff(first) > 0
+        if wanted is not None:
+            chosen &= np.searchsorted(wanted, key, "left") < np.searchsorted(wanted, key, "right")
+        worded = np.flatnonzero(chosen)
         # From the first word's start to the last one's end.
         begin, stop = words.start[first[worded]], words.end[first[worded + 1] - 1]
-        data = np.where(WORD_BYTES[words.data], words.data, 32).astype(np.uint8).tobytes()
-        texts = [data[a:b].decode("utf-8") for a, b in zip(begin.tolist(), stop.tolist())]
+        data = np.where(WORD_BYTES[words.data], words.data, 32).astype(np.uint8)
+        texts = [data[a:b].tobytes().decode("utf-8") for a, b in zip(begin.tolist(), stop.tolist())]
         yield pa.RecordBatch.from_arrays([pa.array(key[worded]), pa.array(texts, pa.string())], ["key", "line_text"])
 
 
@@ -123,23 +232,51 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
 def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(*([text.split() for text in batch.column(k).to_pylist()] for k in ("text_x", "text_y")))
-        similar = pa.array([edit_distance(a, b) <= (1 - LEAST_SIMILARITY) * max(len(a), len(b)) for a, b in pairs], pa.bool_())
+        similar = pa.array([edit_distance(a, b) <= _allowed(max(len(a), len(b))) for a, b in pairs], pa.bool_())
         yield pa.RecordBatch.from_arrays([batch.column("x").filter(similar), batch.column("y").filter(similar)], ["a", "b"])
 
 
-def _block_pairs(fingerprint: Column) -> Column:
-    """All pairs of blocks, each with its own number, as one array of keys."""
-    bits = [F.shiftrightunsigned(fingerprint, at).bitwiseAND((1 << width) - 1) for at, width in _BLOCKS]
-    return F.array(*[F.shiftleft(bits[a], 13).bitwiseOR(bits[b]) + (n << 32)
-                     for n, (a, b) in enumerate(combinations(range(len(bits)), 2))])
+def _similar(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The links ``x, y`` whose lines are similar, as ``a, b``."""
+    needed = links.select(F.col("x").alias("key")).union(links.select("y")).distinct()
+    small = needed.count() <= _BROADCAST_KEYS
+    wanted = np.sort(needed.toArrow().column("key").to_numpy()) if small else None
+    found = texts.select("text").mapInArrow(partial(_line_texts, wanted=wanted), "key long, line_text string")
+    found = (found if small else found.join(needed, "key", "left_semi")).groupBy("key").agg(F.min("line_text").alias("line_text"))
+    x, y = (found.select(F.col("key").alias(k), F.col("line_text").alias(f"text_{k}")) for k in "xy")
+    return links.join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long").checkpoint()
+
+
+def _by_pair(rows: DataFrame) -> DataFrame:
+    return rows.repartition("pair").sortWithinPartitions("pair", "key")
+
+
+def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all lines between which a chain of similar ones runs."""
+    pairs = "pair long, key long"
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE)) == 0).select("text")
+    common = (sample.mapInArrow(partial(_first_pairs, common=None), pairs).groupBy("pair").count().where("count > 1")
+              .orderBy(F.desc("count")).limit(_COMMON_PAIRS).toArrow())
+    common = np.stack([common.column(c).to_numpy() for c in ("pair", "count")])
+    first = texts.select("text").mapInArrow(partial(_first_pairs, common=common), pairs)
+    members = _by_pair(first).mapInArrow(_shared_pairs, f"{pairs}, lines long").checkpoint()
+
+    def links(rows: DataFrame, again: bool) -> DataFrame:
+        rows = rows.join(distinct, "key").select("pair", "key", "root", "n_words", *_SKETCH_COLUMNS)
+        return _by_pair(rows).mapInArrow(partial(_candidates, few=_FEW, again=again), "x long, y long").distinct().checkpoint()
+
+    similar = _similar(texts, links(members.withColumn("root", F.col("key")), again=False))
+    roots = connected_components(similar).withColumnRenamed("node", "key")
+    large = members.where(F.col("lines") > _FEW).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rest = links(large, again=True)
+    return similar if rest.isEmpty() else similar.union(_similar(texts, rest))
 
 
 def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Return ``id, row_id, n_lines, repeated`` for every row: the numbers (from 0) of lines to drop.
 
-    Of every group of lines joined by links of at most ``MAX_DISTANCE`` bits
-    and at least ``LEAST_SIMILARITY`` edit similarity of their words, the first in the table
-    stays.  Lines end at line feeds; those without words are never dropped.
+    Of every group of lines joined by links of at least ``LEAST_SIMILARITY``
+    edit similarity of their words, the first in the table stays.  Lines end at line feeds; those without words are never dropped.
     Null and empty texts have one empty line; repeated rows lose all their
     lines but the first row's; other columns are ignored.  ``documents`` must
     give the same rows in the same order when read again, as stored tables do.
@@ -147,25 +284,12 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> Data
     work_root(documents.sparkSession)
     texts = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"),
                              F.monotonically_increasing_id().alias("row_id"))
-    lines = texts.mapInArrow(_line_rows, "id long, row_id long, n_lines long, line long, key long, fingerprint long").checkpoint()
+    sketch = "".join(f", {c} long" for c in _SKETCH_COLUMNS)
+    lines = texts.mapInArrow(_line_rows, f"id long, row_id long, n_lines long, line long, key long, n_words long{sketch}").checkpoint()
     distinct = (lines.where("key IS NOT NULL").groupBy("key")
-                .agg(F.min(F.struct("row_id", "line")).alias("place"), F.first("fingerprint").alias("fingerprint")).checkpoint())
-
-    # One line stands for all of the same fingerprint; links run between those and to them.
-    heads = distinct.groupBy("fingerprint").agg(F.min("key").alias("head"))
-    close = link_close(heads.select(F.explode(_block_pairs(F.col("fingerprint"))).alias("anchor"), "fingerprint"), MAX_DISTANCE).distinct()
-    links = (close.join(heads.select(F.col("fingerprint").alias("a"), F.col("head").alias("x")), "a")
-             .join(heads.select(F.col("fingerprint").alias("b"), F.col("head").alias("y")), "b").select("x", "y")
-             .union(distinct.join(heads, "fingerprint").where("key != head").select(F.col("head"), F.col("key")))).checkpoint()
-
-    needed = links.select(F.col("x").alias("key")).union(links.select("y")).distinct()
-    if needed.count() <= _BROADCAST_KEYS:
-        needed = F.broadcast(needed)
-    found = (texts.select("text").mapInArrow(_line_texts, "key long, line_text string").join(needed, "key", "left_semi")
-             .groupBy("key").agg(F.min("line_text").alias("line_text")))
-    x, y = (found.select(F.col("key").alias(k), F.col("line_text").alias(f"text_{k}")) for k in "xy")
-    verified = links.join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long")
-    roots = connected_components(verified)
+                .agg(F.min(F.struct("row_id", "line")).alias("place"), *[F.first(c).alias(c) for c in ("n_words", *_SKETCH_COLUMNS)])
+                .checkpoint())
+    roots = connected_components(_similar_lines(texts, distinct))
 
     grouped = distinct.join(roots, distinct.key == roots.node, "left").select("key", "place", F.coalesce("root", "key").alias("root"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))

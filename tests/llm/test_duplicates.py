@@ -77,3 +77,27 @@ def test_repeated_lines_keep_the_first_and_blank_ones(odd, nothing):
 def test_edit_distance():
     for a, b, distance in (("kitten", "sitting", 3), ("", "abc", 3), ("abc", "abc", 0), ("ab", "ba", 2), ("flaw", "lawn", 2)):
         assert repeated_lines.edit_distance(a, b) == distance
+
+
+def test_similar_lines_equal_brute_force(spark, tmp_path, monkeypatch):
+    # Lines made up for this test: each is a copy of an earlier one with some words changed, left out or added.
+    random = np.random.default_rng(3)
+    word = lambda: "".join(random.choice(list("abcdefgh"), random.integers(2, 11)))
+    lines = [[word() for _ in range(n)] for n in (5, 6, 9, 10, 10, 15, 20, 20, 50, 120)]
+    while len(lines) < 150:
+        line = list(lines[random.integers(len(lines))])
+        for _ in range(random.integers(1, len(line) // 4 + 2)):
+            at = random.integers(len(line))
+            line[at:at + random.integers(2)] = [word()] * random.integers(2)
+        lines.append(line)
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if 5 * repeated_lines.edit_distance(a, b) <= max(len(a), len(b)):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame([(1, "\n".join(map(" ".join, lines)))], "doc_id long, text string").write.parquet(path)
+    for few in (16, 2):  # most groups small, and most large
+        monkeypatch.setattr(repeated_lines, "_FEW", few)
+        found = repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated
+        assert found == [i for i, r in enumerate(root) if r != i]

@@ -101,3 +101,12 @@ def test_similar_lines_equal_brute_force(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(repeated_lines, "_FEW", few)
         found = repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated
         assert found == [i for i, r in enumerate(root) if r != i]
+
+
+def test_similar_lines_are_found_among_many_with_one_long_word(spark, tmp_path):
+    # Lines made up for this test: all share their only long word, and just the last two are alike.
+    lines = [[f"{chr(97 + k % 26)}{i}" for k in range(4)] + ["sharedword"] + [f"{chr(110 + k)}{i}" for k in range(5)] for i in range(60)]
+    lines.append([*lines[-1][:-1], "new"])
+    path = str(tmp_path / "documents")
+    spark.createDataFrame([(1, "\n".join(map(" ".join, lines)))], "doc_id long, text string").write.parquet(path)
+    assert repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated == [60]

@@ -25,6 +25,17 @@ def test_licenses(odd, nothing):
     assert licenses.find_licenses(odd).count() == len(ROWS) and licenses.find_licenses(nothing).count() == 0
 
 
+def license_labels(spark, texts):
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.labels for r in sorted(rows)]
+
+
+def test_repeated_words_are_no_license(spark):
+    # Texts made up for this test: words of notices, but no notice.
+    texts = ["4.0, 4.0, 4.0, 4.0, 4.0, 4.0", "of the terms of the terms of the terms of the terms of the terms", "by 4 0 cc by under cc licensed under"]
+    assert license_labels(spark, texts) == ["", "", ""]
+
+
 def test_contamination_equals_brute_force(spark, odd, nothing, monkeypatch):
     items = [(1, "quick brown fox jumps over the lazy dog near the old river"), (2, "lazy dog"), (3, None), (4, "..."), (5, dict(ROWS)[6][:400])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

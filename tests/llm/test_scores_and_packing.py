@@ -36,6 +36,17 @@ def test_repeated_words_are_no_license(spark):
     assert license_labels(spark, texts) == ["", "", ""]
 
 
+def test_notices_with_one_changed_word_keep_their_label(spark):
+    # Notices changed for this test.
+    texts = {"Licensed under a CC BY 4.0 license": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY-ND 4.0": "cc-by-nd",
+             "This Source Code File is subject to the terms of the Mozilla Public License": "mpl"}
+    assert license_labels(spark, texts) == list(texts.values())
+    for name, text in licenses.NOTICES.items():
+        own = text.split()
+        changed = [" ".join(["x", *own[:k], "other", *own[k + 1:], "y"]) for k in range(len(own)) if own[k] not in ("nc", "sa", "nd")]
+        assert all(name in found.split(",") for found in license_labels(spark, changed))
+
+
 def test_contamination_equals_brute_force(spark, odd, nothing, monkeypatch):
     items = [(1, "quick brown fox jumps over the lazy dog near the old river"), (2, "lazy dog"), (3, None), (4, "..."), (5, dict(ROWS)[6][:400])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -5,10 +5,11 @@ each the sorted word positions.  Rows stay where their text was read, so the
 index is spread over all tasks and no word is shuffled.  It is written to the
 shared checkpoint folder and holds the terms that the benchmark uses.
 
-Search: every window of ten benchmark words starts from its rarest term in the
-whole corpus.  Each place of that term proposes one alignment, and the lists of
-the next rarest terms, shifted by their offsets, cut the proposals down until
-the whole phrase stands or too many terms are missing.
+Search: every window of ten benchmark words starts from its rarest terms in the
+whole corpus, one more than may be missing.  Each place of those proposes one
+alignment, and the lists of the other terms, shifted by their offsets and a word
+or two, cut the proposals down until too many terms are missing.  What is left
+counts if enough terms stand in order.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from churnlens.llm.words import slices, split_words
 from churnlens.session import work_root
 
 WINDOW_WORDS = 10
-# A window counts as near if its rarest term and at least this share of all its terms are in place.
+# A window counts as near if at least this share of its terms stand in order.
 NEAR_SHARE = 0.8
+# Words that may be put in or left out between the terms of a near window.
+SHIFT_WORDS = 2
+# Places between two rows, so that no window reaches from one into the other.
+_GAP = WINDOW_WORDS + SHIFT_WORDS
 # Benchmark words searched at once; a larger benchmark is searched in blocks.
 BLOCK_WORDS = 2_000_000
 # Proposed alignments checked at once.
@@ -44,7 +49,8 @@ class Phrases:
     codes: np.ndarray    # sorted codes of all terms; a term's number is its place here
     terms: np.ndarray    # windows x WINDOW_WORDS term numbers, -1 where a short item ends
     items: np.ndarray    # the item each window belongs to, as text
-    order: np.ndarray | None = None  # offsets within the window, rarest term first
+    order: np.ndarray | None = None    # offsets within the window, rarest term first
+    anchors: np.ndarray | None = None  # term, window and offset of the rarest terms of all windows, by term
 
 
 def read_phrases(ids: list, texts: list[str | None]) -> Phrases:
@@ -65,11 +71,18 @@ def read_phrases(ids: list, texts: list[str | None]) -> Phrases:
 
 
 def rarest_first(phrases: Phrases, frequency: np.ndarray) -> Phrases:
-    """Order the offsets of every window by corpus frequency and the windows by their rarest term."""
+    """Order the offsets of every window by corpus frequency and list the rarest terms to start from."""
     weight = np.where(phrases.terms >= 0, frequency[phrases.terms], np.iinfo(np.int64).max)
     order = np.argsort(weight, axis=1, kind="stable")
-    by = np.argsort(phrases.terms[np.arange(len(order)), order[:, 0]], kind="stable")
-    return Phrases(phrases.codes, phrases.terms[by], phrases.items[by], order[by])
+    window, k = np.nonzero(np.arange(WINDOW_WORDS) <= _may_miss((phrases.terms >= 0).sum(axis=1))[:, None])
+    offset = order[window, k]
+    anchors = np.stack((phrases.terms[window, offset], window, offset))
+    return Phrases(phrases.codes, phrases.terms, phrases.items, order, anchors[:, np.argsort(anchors[0], kind="stable")])
+
+
+def _may_miss(size: np.ndarray) -> np.ndarray:
+    """Terms that a near window of so many may lack."""
+    return (size * (1 - NEAR_SHARE) + 1e-9).astype(np.int64)
 
 
 def _index(codes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,23 +113,34 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
 
 
-def find_phrases(phrases: Phrases, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places where windows stand, exactly or nearly: window, place of its first word, terms found.
+def _in_order(terms: np.ndarray, at: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """How many terms of each window stand in order near ``start``, each at most SHIFT_WORDS from its offset."""
+    # The longest common subsequence, kept for the shifts around the diagonal only.
+    best = np.zeros((2 * SHIFT_WORDS + 2, len(start)), dtype=np.int64)
+    for offset in range(WINDOW_WORDS):
+        for k in range(2 * SHIFT_WORDS + 1):
+            same = (terms[:, offset] >= 0) & (at[start + offset + k - SHIFT_WORDS] == terms[:, offset])
+            best[k] = np.maximum(best[k] + same, best[k + 1])
+            if k:
+                best[k] = np.maximum(best[k], best[k - 1])
+    return best[2 * SHIFT_WORDS]
 
-    Places count through all rows of the batch, each followed by a gap of one window.
-    """
+
+def find_phrases(phrases: Phrases, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places where windows stand: window, row, place of its first word in the row, whether it stands exactly."""
     lengths = postings.column("n_words").to_numpy()
-    base = np.cumsum(lengths + WINDOW_WORDS) - lengths
+    base = np.cumsum(lengths + _GAP) - lengths
     terms, _ = _flat(postings.column("terms"))
     counts, _ = _flat(postings.column("counts"))
     positions, rows = _flat(postings.column("positions"))
     places, place_terms = positions + base[rows], np.repeat(terms, counts)
-    at = np.full(int(base[-1] + lengths[-1]) + 2 * WINDOW_WORDS, -1, dtype=np.int64)
+    at = np.full(int(base[-1] + lengths[-1]) + 2 * _GAP, -1, dtype=np.int32)
     at[places] = place_terms
 
     size = (phrases.terms >= 0).sum(axis=1)
-    rarest = phrases.terms[np.arange(len(size)), phrases.order[:, 0]]
-    begin, end = (np.searchsorted(rarest, place_terms, side) for side in ("left", "right"))
+    may_miss = _may_miss(size)
+    anchor_terms, anchor_windows, anchor_offsets = phrases.anchors
+    begin, end = (np.searchsorted(anchor_terms, place_terms, side) for side in ("left", "right"))
     total = np.cumsum(end - begin)
     out, done = [], 0
     while done < len(total):
@@ -124,20 +148,27 @@ def find_phrases(phrases: Phrases, postings: pa.RecordBatch) -> tuple[np.ndarray
         stop = max(done + 1, int(np.searchsorted(total, before + _PROPOSALS, side="right")))
         many = (end - begin)[done:stop]
         if many.sum():
-            window = np.repeat(begin[done:stop] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            start = np.repeat(places[done:stop], many) - phrases.order[window, 0]
-            found = np.ones(len(window), dtype=np.int64)
-            for k in range(1, WINDOW_WORDS):
+            anchor = np.repeat(begin[done:stop] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            window, row = anchor_windows[anchor], np.repeat(rows[done:stop], many)
+            start = np.repeat(places[done:stop], many) - anchor_offsets[anchor]
+            missing = np.zeros(len(window), dtype=np.int64)
+            for k in range(WINDOW_WORDS):
                 offset = phrases.order[window, k]
                 term = phrases.terms[window, offset]
-                found += (term >= 0) & (at[start + offset] == term)
-                missing = np.minimum(k + 1, size[window]) - found
-                keep = missing <= size[window] * (1 - NEAR_SHARE) + 1e-9
-                window, start, found = window[keep], start[keep], found[keep]
-            out.append((window, start, found))
+                absent = np.flatnonzero((term >= 0) & (at[start + offset] != term))
+                for shift in (*range(-SHIFT_WORDS, 0), *range(1, SHIFT_WORDS + 1)):
+                    absent = absent[at[start[absent] + offset[absent] + shift] != term[absent]]
+                missing[absent] += 1
+                keep = missing <= may_miss[window]
+                if not keep.all():
+                    window, row, start, missing = window[keep], row[keep], start[keep], missing[keep]
+            own = phrases.terms[window]
+            exact = ((own < 0) | (at[start[:, None] + np.arange(WINDOW_WORDS)] == own)).all(axis=1)
+            keep = exact | (_in_order(own, at, start) >= size[window] - may_miss[window])
+            out.append((window[keep], row[keep], (start - base[row])[keep], exact[keep]))
         done = stop
     empty = np.empty(0, np.int64)
-    return tuple(np.concatenate([empty, *(x[k] for x in out)]) for k in range(3))
+    return tuple(np.concatenate([x[k] for x in out] or [empty]) for k in range(4))
 
 
 def _search(phrases: Phrases, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,18 +176,16 @@ def _search(phrases: Phrases, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for whole in batches:
         for first in range(0, whole.num_rows, 1000):
             batch = whole.slice(first, 1000)
-            window, start, found = find_phrases(phrases, batch)
+            window, row, start, exact = find_phrases(phrases, batch)
             lengths = batch.column("n_words").to_numpy()
-            base = np.cumsum(lengths + WINDOW_WORDS) - lengths
-            row = np.searchsorted(base, start, side="right") - 1
             words, items, near = ([[] for _ in lengths] for _ in range(3))
             by_row = np.argsort(row, kind="stable")
             for own in np.split(by_row, np.flatnonzero(np.diff(row[by_row])) + 1) if len(row) else []:
-                full, r = own[found[own] == size[window[own]]], row[own[0]]
+                full, r = own[exact[own].astype(bool)], row[own[0]]
                 if len(full):
                     inside = np.zeros(lengths[r] + 1, dtype=np.int64)
-                    np.add.at(inside, start[full] - base[r], 1)
-                    np.add.at(inside, start[full] - base[r] + size[window[full]], -1)
+                    np.add.at(inside, start[full], 1)
+                    np.add.at(inside, start[full] + size[window[full]], -1)
                     words[r] = np.flatnonzero(np.cumsum(inside))
                 items[r] = sorted(set(phrases.items[window[full]]))
                 near[r] = sorted(set(phrases.items[window[own]]) - set(items[r]))

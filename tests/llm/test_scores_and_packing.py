@@ -71,6 +71,19 @@ def test_contamination_equals_brute_force(spark, odd, nothing, monkeypatch):
     assert contamination.find_contamination(nothing, benchmark).count() == 0
 
 
+def test_changed_passages_are_near(spark, tmp_path):
+    # Passages made up for this test; "zebra" is the rarest word.
+    item = "one two three four zebra six seven eight nine ten"
+    texts = [item, item.replace("zebra", "horse"), item.replace("zebra", "zebra and"), item.replace("four", "four or so"), item.replace("six ", ""),
+             "three four zebra six seven eight nine ten", " ".join(reversed(item.split())), "one two three four", item.replace("zebra six seven", "a b c")]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = contamination.find_contamination(spark.read.parquet(path), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    rows = sorted(found.collect())
+    assert [r["items"] for r in rows] == [["7"]] + [[]] * 8
+    assert [r.near_items for r in rows] == [[]] + [["7"]] * 5 + [[]] * 3
+
+
 def test_packing_round_trip(odd, nothing):
     path = jobs.tokenizer_file()
     tokenizer, pieces = Tokenizer.from_file(path), {}

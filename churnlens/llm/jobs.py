@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.llm.byte_pairs import decode_documents, encode_documents
+from churnlens.llm.collocations import find_collocations
 from churnlens.llm.contamination import find_contamination
 from churnlens.llm.exact_duplicates import exact_duplicate_groups
 from churnlens.llm.licenses import find_licenses
+from churnlens.llm.manifest import build_manifest, fold_proof, proof_digest, row_digest
 from churnlens.llm.near_duplicates import near_duplicate_groups
 from churnlens.llm.packing import pack_documents
 from churnlens.llm.quality import THRESHOLD as QUALITY_THRESHOLD
@@ -110,3 +113,34 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for every document's text, and the size of its group of copies."""
     return exact_duplicate_groups(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the text they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    decoded = decode_documents(encode_documents(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest and proof in a Merkle manifest, and whether a copy of the table passes it.
+
+    In the copy a seventh of the documents, chosen by their ids, claim one character more.
+    """
+    documents = _table(spark, data_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    rows = documents.select("doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                            row_digest("doc_id", "source", "lang", changed, "text").alias("copied"))
+    found = build_manifest(rows, "leaf", "doc_id", "lang").withColumn("folded_root", fold_proof(F.col("copied"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    found = find_collocations(_table(spark, data_dir, "documents"))
+    return found.select("lang", "rank", "phrase", F.col("n").alias("a"), F.col("n_left").alias("l"), F.col("n_right").alias("r"),
+                        F.col("n_words").alias("n"), "score")

@@ -1,11 +1,9 @@
 """Byte-level BPE of a whole corpus: every distinct word is encoded once.
 
-Texts are cut into words, which go to the task that owns them with their places in the text.
-There each word's tokens are found once, however often it occurs, and go back to the places.
-Decoding works the same way: every distinct token is joined with its bytes.
-
-Texts travel in blocks of some megabytes, so a word costs one row per block and not per
-occurrence, with its places packed as variable-length gaps.
+Texts travel in blocks of some megabytes.  A block's distinct words go to the tasks that own
+them, many in one row, with their numbers in the block.  There each word's tokens are found once, for all
+blocks.  The tokens go back to the block, where a list of word numbers tells which stands where.
+Decoding works the same way: a block's distinct tokens are joined with their bytes.
 """
 
 from __future__ import annotations
@@ -14,11 +12,13 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,6 @@ from churnlens.llm.words import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text bytes of one block.
 BLOCK_BYTES = 16 << 20
-# A word with more than this share of a block's words is spread over all tasks.
-COMMON_SHARE = 1 / 1000
-
-_PIECES = "block long, spread long, {item}, places binary, ids array<long>"
 
 
 def read_ranks(text: bytes) -> dict[bytes, int]:
@@ -40,62 +36,73 @@ def read_ranks(text: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(number) for token, number in map(bytes.split, text.splitlines())}
 
 
-def pack_gaps(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers as bytes of seven bits each, the top bit set on all but a number's last; also where each begins."""
-    sizes = np.ones(len(gaps), dtype=np.int64)
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 as bytes of seven bits each, the top bit set on all but a number's last."""
+    sizes = np.ones(len(numbers), dtype=np.int64)
     for bits in (7, 14, 21, 28):
-        sizes += gaps >= 1 << bits
-    begin = np.concatenate(([0], np.cumsum(sizes)))
-    out = np.empty(begin[-1], dtype=np.uint8)
+        sizes += numbers >= 1 << bits
+    begin = np.cumsum(sizes) - sizes
+    out = np.empty(sizes.sum(), dtype=np.uint8)
     for k in range(sizes.max(initial=0)):
         longer = sizes > k
-        out[begin[:-1][longer] + k] = (gaps[longer] >> 7 * k & 127) | np.where(sizes[longer] > k + 1, 128, 0)
-    return out, begin
+        out[begin[longer] + k] = (numbers[longer] >> 7 * k & 127) | np.where(sizes[longer] > k + 1, 128, 0)
+    return out.tobytes()
 
 
-def unpack_gaps(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of :func:`pack_gaps` and where each begins."""
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers of :func:`pack_numbers`."""
+    data = np.frombuffer(packed, np.uint8)
     end = np.flatnonzero(data < 128)
-    begin = np.concatenate(([0], end[:-1] + 1)) if len(end) else end
-    gaps = np.zeros(len(end), dtype=np.int64)
+    begin = np.concatenate(([0], end + 1))[:-1]
+    numbers = np.zeros(len(end), dtype=np.int64)
     for k in range((end - begin).max(initial=-1) + 1):
         longer = end - begin >= k
-        gaps[longer] |= (data[begin[longer] + k].astype(np.int64) & 127) << 7 * k
-    return gaps, begin
+        numbers[longer] |= (data[begin[longer] + k].astype(np.int64) & 127) << 7 * k
+    return numbers
 
 
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+def _pack_values(values: list[bytes]) -> bytes:
+    """Byte strings in one compressed string."""
+    sizes = pack_numbers(np.fromiter(map(len, values), np.int64, len(values)))
+    return zstandard.compress(len(sizes).to_bytes(4, "little") + sizes + b"".join(values))
 
 
-def _block(block: int, items: pa.Array, codes: np.ndarray, ids: list, sizes: list[int]) -> pa.RecordBatch:
-    """One row per item with the places where its code stands, and a row with the ids and sizes of the block's texts."""
-    order = np.argsort(codes, kind="stable")
-    counts = np.bincount(codes, minlength=len(items))
-    first = np.concatenate(([0], np.cumsum(counts)))
-    gaps = np.diff(order, prepend=0)
-    gaps[first[:-1]] = order[first[:-1]]
-    places, begin = pack_gaps(gaps)
-    places = _binary(places, begin[first])
-    lengths, begin = pack_gaps(np.array(sizes, dtype=np.int64))
-    spread = np.append(np.where(counts > COMMON_SHARE * len(codes), block, -1), block)
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(items) + 1, block)), pa.array(spread), pa.concat_arrays([items, pa.nulls(1, items.type)]),
-        pa.concat_arrays([places, _binary(lengths, begin[[0, -1]])]),
-        pa.concat_arrays([pa.nulls(len(items), pa.list_(pa.int64())), pa.array([ids], pa.list_(pa.int64()))])],
-        ["block", "spread", "item", "places", "ids"])
+def _binary(data: bytes | np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
-def _in_pieces(batch: pa.RecordBatch, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
+def _unpack_values(packed: bytes) -> pa.BinaryArray:
+    data = zstandard.decompress(packed)
+    begin = 4 + int.from_bytes(data[:4], "little")
+    return _binary(data[begin:], unpack_numbers(data[4:begin]))
 
 
-def _spread_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of every block of texts with their places."""
+def _split_texts(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every block by bucket, and a row that tells where in its texts each stands."""
     split, block = regex.compile(SPLIT).findall, TaskContext.get().partitionId() << 32
 
-    def rows() -> Iterator[pa.RecordBatch]:
-        return _in_pieces(_block(block, pa.array(list(number), pa.string()), np.concatenate(codes), ids, [len(c) for c in codes]))
+    def rows() -> pa.RecordBatch:
+        order = np.concatenate(codes)
+        # Frequent words get the small numbers.
+        counts = np.bincount(order, minlength=len(number))
+        by_count = np.argsort(-counts, kind="stable")
+        rank = np.empty_like(by_count)
+        rank[by_count] = np.arange(len(rank))
+        found = [word.encode() for word in number]
+        bucket = np.fromiter((crc32(word) % buckets for word in found), np.int64, len(found))[by_count]
+        by_bucket = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1, append=buckets))
+        packs = [by_bucket[begin:end] for begin, end in zip(cuts, cuts[1:])]
+        texts = pack_numbers(np.array([len(c) for c in codes], dtype=np.int64))
+        return pa.RecordBatch.from_pydict({
+            "bucket": pa.array([*(int(bucket[p[0]]) for p in packs), -1 - block]),
+            "block": pa.array([block] * (len(packs) + 1)),
+            "words": pa.array([*(_pack_values([found[k] for k in by_count[p]]) for p in packs), None], pa.binary()),
+            "numbers": pa.array([*(pack_numbers(np.diff(p, prepend=0)) for p in packs),
+                                 zstandard.compress(pack_numbers(rank[order]))], pa.binary()),
+            "texts": pa.array([None] * len(packs) + [texts], pa.binary()),
+            "ids": pa.array([None] * len(packs) + [ids], pa.list_(pa.int64()))})
 
     number, codes, ids, size = defaultdict(), [], [], 0
     number.default_factory = number.__len__
@@ -106,22 +113,11 @@ def _spread_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ids.append(id_)
         size += batch.column("text").nbytes
         if size >= BLOCK_BYTES:
-            yield from rows()
+            yield rows()
             number.clear()
             codes, ids, size, block = [], [], 0, block + 1
     if ids:
-        yield from rows()
-
-
-def _spread_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct tokens of every batch of encoded texts with their places."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        tokens = batch.column("tokens").to_pylist()
-        items, codes = np.unique(np.frombuffer(b"".join(t or b"" for t in tokens), "<u4"), return_inverse=True)
-        yield from _in_pieces(_block(block, pa.array(items.astype(np.int32)), codes, batch.column("id").to_pylist(),
-                                     [len(t or b"") // 4 for t in tokens]))
-        block += 1
+        yield rows()
 
 
 @cache
@@ -131,71 +127,64 @@ def _encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def _encode_words(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put every word's tokens in its place; equal words follow one another."""
-    encode, last = _encoder(ranks).encode_ordinary, (None, None)
+    """Replace words by their tokens; the rows of a bucket follow one another."""
+    encode, known, last = _encoder(ranks).encode_ordinary, {}, None
     for batch in batches:
-        words = batch.column("item").dictionary_encode()
-        texts = words.dictionary.to_pylist()
-        tokens = [last[1] if w == last[0] else np.array(encode(w), "<u4").tobytes() for w in texts]
-        if texts:
-            last = texts[-1], tokens[-1]
-        found = pa.array(tokens, pa.binary()).take(words.indices)
-        yield pa.RecordBatch.from_arrays([batch.column("block"), found, batch.column("places"), batch.column("ids")],
-                                         ["block", "tokens", "places", "ids"])
-
-
-def _joined(values: pa.Array, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values in this order, and where each begins."""
-    if pa.types.is_integer(values.type):
-        return values.to_numpy(zero_copy_only=False).astype("<u4")[order].view(np.uint8), np.arange(len(order) + 1) * 4
-    _, bounds, data = values.take(pa.array(order)).buffers()
-    bounds = np.frombuffer(bounds, np.int32)[:len(order) + 1] if len(order) else np.zeros(1, np.int32)
-    return np.frombuffer(data or b"", np.uint8), bounds
-
-
-def _assemble(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each item's values to its places and cut the result into texts; a block's rows follow one another."""
-
-    def texts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = rows.combine_chunks()
-        head = rows.filter(rows["ids"].is_valid()).to_pylist()[0]
-        rows = rows.filter(rows["ids"].is_null())
-        sizes, _ = unpack_gaps(np.frombuffer(head["places"], np.uint8))
-        order = np.full(sizes.sum(), -1, dtype=np.int64)
-        if rows.num_rows:
-            packed = rows["places"].combine_chunks()
-            _, bounds, data = packed.buffers()
-            bounds = np.frombuffer(bounds, np.int32)[packed.offset:packed.offset + len(packed) + 1]
-            gaps, begin = unpack_gaps(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]])
-            first = np.searchsorted(begin, bounds - bounds[0])
-            places, counts = np.cumsum(gaps), np.diff(first)
-            places -= np.repeat(places[first[:-1]] - gaps[first[:-1]], counts)
-            order[places] = np.repeat(np.arange(len(counts)), counts)
-        if (order < 0).any():
-            raise ValueError("a block of texts is incomplete")
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        whole = []
-        for name in columns:
-            if rows[name].null_count:
-                raise ValueError("a token is not in the vocabulary")
-            data, begin = _joined(rows[name].combine_chunks(), order)
-            whole.append(_binary(data, begin[ends]))
-        yield from _in_pieces(pa.RecordBatch.from_arrays([pa.array(head["ids"], pa.int64()), *whole], ["id", *columns]), 1000)
-
-    held, block = [], None
+        tokens = []
+        for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+            if bucket != last:
+                known, last = {}, bucket
+            words = [] if packed is None else _unpack_values(packed).to_pylist()
+            for word in words:
+                if word not in known:
+                    known[word] = np.array(encode(word.decode()), "<u4").tobytes()
+            tokens.append(None if packed is None else _pack_values([known[word] for word in words]))
+        kept = ["numbers", "texts", "ids"]
+        yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(tokens, pa.binary()), *(batch.column(c) for c in kept)],
+                                         ["block", "tokens", *kept])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Table]]:
+    """The describing row of every block and its other rows; they follow one another."""
+    held, last = [], None
     for batch in batches:
-        numbers = batch.column("block").to_numpy()
-        cuts = [0, *np.flatnonzero(np.diff(numbers)) + 1, len(numbers)]
+        block = batch.column("block").to_numpy()
+        cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
         for begin, end in zip(cuts, cuts[1:]):
-            if begin == end:
-                continue
-            if held and numbers[begin] != block:
-                yield from texts(pa.Table.from_batches(held))
+            if held and block[begin] != last:
+                yield _described(held)
                 held = []
-            block = numbers[begin]
+            last = block[begin]
             held.append(batch.slice(begin, end - begin))
     if held:
-        yield from texts(pa.Table.from_batches(held))
+        yield _described(held)
+
+
+def _described(batches: list[pa.RecordBatch]) -> tuple[dict, pa.Table]:
+    rows = pa.Table.from_batches(batches)
+    return rows.filter(rows["ids"].is_valid()).to_pylist()[0], rows.filter(rows["ids"].is_null())
+
+
+def _cut(values: pa.BinaryArray, order: np.ndarray, texts: np.ndarray) -> pa.BinaryArray:
+    """Put the values in order and join those of each text, given how many it has."""
+    sizes = np.diff(np.frombuffer(values.buffers()[1], np.int32)[:len(values) + 1]) if len(values) else np.zeros(0, np.int64)
+    ends = np.concatenate(([0], np.cumsum(sizes[order], dtype=np.int64)))[np.concatenate(([0], np.cumsum(texts)))]
+    return _binary(values.take(pa.array(order)).buffers()[2] or b"", np.diff(ends))
+
+
+def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of every text of a block."""
+    for head, packs in _blocks(batches):
+        order = unpack_numbers(zstandard.decompress(head["numbers"]))
+        values = pa.concat_arrays([pa.array([], pa.binary()), *(_unpack_values(t) for t in packs["tokens"].to_pylist())])
+        numbers = [np.cumsum(unpack_numbers(n)) for n in packs["numbers"].to_pylist()]
+        at = np.full(order.max(initial=-1) + 1, -1)
+        at[np.concatenate([np.empty(0, np.int64), *numbers])] = np.arange(len(values))
+        if (at < 0).any():
+            raise ValueError("a block of texts is incomplete")
+        tokens = _cut(values, at[order], unpack_numbers(head["texts"]))
+        whole = pa.RecordBatch.from_arrays([pa.array(head["ids"], pa.int64()), tokens], ["id", "tokens"])
+        yield from (whole.slice(k, 1000) for k in range(0, len(tokens), 1000))
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, id_column: str = "doc_id") -> DataFrame:
@@ -207,15 +196,40 @@ def encode_documents(documents: DataFrame, ranks: bytes, id_column: str = "doc_i
 
     A null or empty text has no tokens.  Repeated rows and ids each give their own row, texts of
     any length stay whole, an empty table gives an empty result, and other columns are ignored.
-    A word that is common in a block is encoded once for each such block, so no task gets
-    all of its places.
+    However often a word occurs, it takes one entry per block.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    words = rows.mapInArrow(_spread_words, _PIECES.format(item="item string")).repartition("item", "spread")
-    encoded = words.sortWithinPartitions("item").mapInArrow(
-        partial(_encode_words, ranks), "block long, tokens binary, places binary, ids array<long>")
-    return encoded.repartition("block").sortWithinPartitions("block").mapInArrow(
-        partial(_assemble, ["tokens"]), "id long, tokens binary")
+    # Some buckets for every task, so that their sizes even out.
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = "block long, {} binary, numbers binary, texts binary, ids array<long>"
+    words = (rows.mapInArrow(partial(_split_texts, buckets), "bucket long, " + block.format("words"))
+             .repartition("bucket").sortWithinPartitions("bucket"))
+    encoded = words.mapInArrow(partial(_encode_words, ranks), block.format("tokens"))
+    return encoded.repartition("block").sortWithinPartitions("block").mapInArrow(_join_tokens, "id long, tokens binary")
+
+
+def _split_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of every batch, and a row that tells where in its texts each stands."""
+    for block, batch in enumerate(batches):
+        tokens = [t or b"" for t in batch.column("tokens").to_pylist()]
+        distinct, order = np.unique(np.frombuffer(b"".join(tokens), "<u4").astype(np.int64), return_inverse=True)
+        n, texts = len(distinct), pack_numbers(np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4)
+        whole = pa.RecordBatch.from_pydict({
+            "block": np.full(n + 1, block), "token": pa.array([*distinct.tolist(), None], pa.int64()),
+            "numbers": pa.array([None] * n + [pack_numbers(order)], pa.binary()), "texts": pa.array([None] * n + [texts], pa.binary()),
+            "ids": pa.array([None] * n + [batch.column("id").to_pylist()], pa.list_(pa.int64()))})
+        yield from (whole.slice(k, 10_000) for k in range(0, n + 1, 10_000))
+
+
+def _join_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens and the bytes of every text of a block."""
+    for head, rows in _blocks(batches):
+        if rows["text"].null_count:
+            raise ValueError("a token is not in the vocabulary")
+        order, texts = unpack_numbers(head["numbers"]), unpack_numbers(head["texts"])
+        tokens = rows["token"].to_numpy().astype("<u4")[order]
+        text = _cut(pa.concat_arrays([pa.array([], pa.binary()), *rows["text"].chunks]), order, texts)
+        yield pa.RecordBatch.from_arrays([pa.array(head["ids"], pa.int64()), _binary(tokens, texts * 4), text], ["id", "tokens", "text"])
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -224,8 +238,8 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     Rows without tokens have empty texts.  A token outside the vocabulary is an error.  The
     vocabulary has one row per token and is broadcast, so the rows stay in their order.
     """
-    pieces = encoded.select("id", "tokens").mapInArrow(_spread_tokens, _PIECES.format(item="item int"))
-    tokens = read_ranks(ranks)
-    table = encoded.sparkSession.createDataFrame(pa.table({"item": pa.array(tokens.values(), pa.int32()), "text": list(tokens)}))
-    known = pieces.join(F.broadcast(table), "item", "left").select("block", F.col("item").alias("tokens"), "text", "places", "ids")
-    return known.mapInArrow(partial(_assemble, ["tokens", "text"]), "id long, tokens binary, text binary")
+    tokens = encoded.select("id", "tokens").mapInArrow(
+        _split_tokens, "block long, token long, numbers binary, texts binary, ids array<long>")
+    known = read_ranks(ranks)
+    table = encoded.sparkSession.createDataFrame(pa.table({"token": pa.array(known.values(), pa.int64()), "text": list(known)}))
+    return tokens.join(F.broadcast(table), "token", "left").mapInArrow(_join_texts, "id long, tokens binary, text binary")

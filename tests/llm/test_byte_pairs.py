@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from churnlens.llm.byte_pairs import SPLIT, decode_documents, encode_documents, pack_gaps, read_ranks, unpack_gaps
+from churnlens.llm.byte_pairs import SPLIT, decode_documents, encode_documents, pack_numbers, read_ranks, unpack_numbers
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +39,7 @@ def test_unknown_tokens_fail(spark, ranks):
         decode_documents(broken, ranks).collect()
 
 
-def test_gaps_survive_packing():
-    gaps = np.array([0, 1, 127, 128, 16383, 16384, 1 << 21, 1 << 28, 5])
-    packed, _ = pack_gaps(gaps)
-    assert unpack_gaps(packed)[0].tolist() == gaps.tolist()
-    assert len(unpack_gaps(np.empty(0, np.uint8))[0]) == 0
+def test_numbers_survive_packing():
+    numbers = np.array([0, 1, 127, 128, 16383, 16384, 1 << 21, 1 << 28, 5])
+    assert unpack_numbers(pack_numbers(numbers)).tolist() == numbers.tolist()
+    assert len(unpack_numbers(b"")) == 0

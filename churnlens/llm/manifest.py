@@ -8,12 +8,15 @@ for the run's parent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnlens.plans.joins import join_small
 from churnlens.session import work_root
+from churnlens.sources.tables import materialize
 
 
 def row_digest(*columns: str | Column) -> Column:
@@ -22,11 +25,19 @@ def row_digest(*columns: str | Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The table as written to the shared work folder.
+
+    Unlike a checkpoint it has its true size, where estimates would multiply from level to level.
+    """
+    return materialize(table, f"{work_root(table.sparkSession)}/manifest/{uuid.uuid4().hex}")
+
+
 def _placed(leaves: DataFrame, order: list[str]) -> DataFrame:
     """Add ``place``, a row's number within its ``tree`` from 0, and ``size``, the tree's number of rows."""
     keys = ["tree", *order, "at"]
-    rows = (leaves.withColumn("at", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .withColumn("at", F.monotonically_increasing_id()).checkpoint())
+    rows = _stored(leaves.withColumn("at", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                   .withColumn("at", F.monotonically_increasing_id()))
     # A tree's rows follow one another in every partition; number them from where the partitions before it stop.
     part = F.shiftright("at", 33)
     before = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +49,7 @@ def _placed(leaves: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Add ``step``: the digests of a node's siblings before it, a dot, those after it and a slash."""
+    """Add ``step``: the digests of a node's siblings before it, a dot, those after it and a slash; empty for a tree's last node."""
     place = F.col("place")
     slot, found = place % arity, nodes
     for shift in range(1, arity):
@@ -49,7 +60,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     # Those that lie around the run's end stand before the node.
     before = [F.when(slot + k >= arity, F.col(f"next_{k}")) for k in range(1, arity)]
     after = [F.when(slot + k < arity, F.col(f"next_{k}")) for k in range(1, arity)]
-    step = F.concat(F.concat_ws("", *before), F.lit("."), F.concat_ws("", *after), F.lit("/"))
+    step = F.when(F.col("size") > 1, F.concat(F.concat_ws("", *before), F.lit("."), F.concat_ws("", *after), F.lit("/"))).otherwise("")
     return found.withColumn("step", step).drop(*(f"next_{k}" for k in range(1, arity)))
 
 
@@ -64,23 +75,17 @@ def _climb(leaves: DataFrame, arity: int) -> DataFrame:
     level, levels = leaves, []
     most = leaves.agg(F.max("size")).first()[0] or 0
     while most > 1:
-        nodes = _with_siblings(level.where("size > 1"), arity).checkpoint()
-        levels.append((nodes, level.where("size = 1")))
-        level = nodes.where(F.col("place") % arity == 0).select(
+        levels.append(_stored(_with_siblings(level, arity)))
+        level = levels[-1].where(F.col("place") % arity == 0).select(
             "tree", F.expr(f"place DIV {arity}").alias("place"), F.expr(f"(size + {arity - 1}) DIV {arity}").alias("size"),
-            _combined(F.col("digest"), F.col("step")).alias("digest"))
+            F.when(F.col("step") == "", F.col("digest")).otherwise(_combined(F.col("digest"), F.col("step"))).alias("digest"))
         most = -(-most // arity)
-
-    def finished(nodes: DataFrame) -> DataFrame:
-        return nodes.withColumns({"top": F.col("digest"), "path": F.lit("")})
-
-    above = finished(level)
-    for nodes, single in reversed(levels):
-        parents = above.select("tree", F.col("place").alias("parent"), "top", "path")
-        below = (nodes.withColumn("parent", F.expr(f"place DIV {arity}")).join(parents, ["tree", "parent"])
+    found = level.withColumns({"top": F.col("digest"), "path": F.lit("")})
+    for nodes in reversed(levels):
+        parents = found.select("tree", F.col("place").alias("parent"), "top", "path")
+        found = (nodes.withColumn("parent", F.expr(f"place DIV {arity}")).join(parents, ["tree", "parent"])
                  .withColumn("path", F.concat("step", "path")).drop("parent", "step"))
-        above = below.unionByName(finished(single))
-    return above
+    return found
 
 
 def build_manifest(rows: DataFrame, leaf: str, order: str, group: str, arity: int = 2) -> DataFrame:
@@ -93,14 +98,13 @@ def build_manifest(rows: DataFrame, leaf: str, order: str, group: str, arity: in
     Rows of one ``order`` value, nulls first, stand side by side by their digests.  A table
     of one row has that row's leaf as its root; an empty table gives an empty result.
     """
-    work_root(rows.sparkSession)
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(tree.alias("tree"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"),
                          F.col(order).alias("key"), F.col(leaf).alias("digest"))
-    groups = _climb(_placed(leaves, ["key", "digest"]).drop("key").checkpoint(), arity)
-    groups = groups.select("tree", "row", "top", "path").checkpoint()
+    groups = _climb(_stored(_placed(leaves, ["key", "digest"]).drop("key")), arity)
+    groups = _stored(groups.select("tree", "row", "top", "path"))
     tops = groups.groupBy(F.lit("").alias("tree"), F.col("tree").alias("name")).agg(F.first("top").alias("digest"))
-    whole = _climb(_placed(tops, ["name"]).checkpoint(), arity).select(
+    whole = _climb(_stored(_placed(tops, ["name"])), arity).select(
         F.col("name").alias("tree"), F.col("top").alias("root"), F.col("path").alias("rest"))
     return join_small(groups, whole, "tree").select("row.*", F.col("top").alias("subroot"), "root", F.concat("path", "rest").alias("proof"))
 

@@ -5,16 +5,18 @@ Decoding follows the speed layer's object mapper:
 * one JSON object, leading white space allowed, anything after its closing
   brace ignored;
 * keys only among ``risk_level``, ``count`` and ``timestamp``;
-* ``risk_level`` / ``timestamp``: a string (escapes decoded), a number (its
-  text) or null;
+* ``risk_level`` / ``timestamp``: a string (escapes decoded), a number or
+  boolean (its text) or null;
 * ``count``: a 32-bit integer, a number with a fraction (truncated toward
-  zero), a string holding an optionally signed decimal integer, or
-  null / ``""`` / absent, which read as 0;
-* anything else (booleans, nested objects or arrays, out-of-range counts,
-  count strings such as ``"abc"`` or ``"3.9"``, invalid JSON) fails.
-
-Parsing uses Spark's VARIANT type, so the JSON type of each field is known
-(``3.9`` and ``"3.9"`` differ) and everything stays JVM-side.
+  zero), a string holding an optionally signed decimal integer, or null,
+  blank text, ``"null"`` or absent, which read as 0; white space around a
+  string's text is ignored;
+* of a repeated key every value must be valid, and the last one counts;
+* anything else (nested objects or arrays, out-of-range counts, a count of
+  ``true``, ``"abc"`` or ``"3.9"``, invalid JSON) fails.
+
+An object without nested values is a regular text, so patterns check it and
+cut it into its members, and everything stays JVM-side.
 """
 
 from __future__ import annotations
@@ -25,29 +27,37 @@ from pyspark.sql import functions as F
 # The only keys a risk message may carry.
 MESSAGE_KEYS = ("risk_level", "count", "timestamp")
 
-# The first flat JSON object of the text: no nested braces or brackets
-# outside strings.  A nested object or array can never decode, so failing to
-# match it is the right outcome.  Possessive runs keep the matcher linear.
-_FIRST_OBJECT = r'^[ \t\n\r]*+(\{(?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+\})'
+# JSON values that hold no others.  Possessive runs keep the matcher linear.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_SCALAR = _STRING + r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_SPACE = r"[ \t\n\r]*+"
+_MEMBER = f"({_STRING}){_SPACE}:{_SPACE}({_SCALAR})"
+_FLAT_MEMBER = f"{_STRING}{_SPACE}:{_SPACE}(?:{_SCALAR})"
+# The object at the start of the text, if all its values are such.
+_OBJECT = f"^{_SPACE}(\\{{{_SPACE}(?:{_FLAT_MEMBER}(?:{_SPACE},{_SPACE}{_FLAT_MEMBER})*+)?+{_SPACE}\\}})"
 
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
+def _json_text(raw: Column) -> Column:
+    """A scalar's text: a string's with its escapes decoded, NULL for null, else as written."""
+    plain = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    decoded = F.when(raw.contains("\\"), F.try_variant_get(F.try_parse_json(raw), "$", "string")).otherwise(plain)
+    return F.when(raw.startswith('"'), decoded).when(raw != "null", raw)
 
 
-def _field_type(schema: Column, name: str) -> Column:
-    """The JSON type of one field read from the object's type signature,
-    e.g. ``BIGINT`` from ``OBJECT<count: BIGINT, risk_level: STRING>``;
-    NULL when the field is absent.  Field names of the signature are the
-    three allowed keys (checked separately), so the match is exact."""
-    return F.nullif(F.regexp_extract(schema, f"(?:<|, ){name}: ([A-Z]+)", 1), F.lit(""))
+def _json_count(raw: Column) -> Column:
+    """A scalar as a count; NULL if it is none."""
+    text = F.regexp_replace(_json_text(raw), r"^[\t-\r ]+|[\t-\r ]+\z", "")
+    number = raw.try_cast("double")
+    in_range = (number >= F.lit(float(_INT_MIN))) & (number <= F.lit(float(_INT_MAX)))
+    return (F.when((raw == "null") | (raw.startswith('"') & text.isin("", "null")), F.lit(0))
+            .when(raw.startswith('"') | raw.rlike(r"^-?[0-9]+\z"), F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int")))
+            .when(in_range, number.cast("int")))
 
 
 # The exact shape the submit form writes: string level and timestamp with no
@@ -56,71 +66,30 @@ def _field_type(schema: Column, name: str) -> Column:
 _CANONICAL = (r'^\{"risk_level":"([^"\\\x00-\x1f]*+)","count":(-?(?:0|[1-9][0-9]{0,8})),'
               r'"timestamp":"([^"\\\x00-\x1f]*+)"\}$')
 
-# One ``name: TYPE`` entry of an object's type signature for an allowed key.
-_ALLOWED_ENTRY = r"(?:risk_level|count|timestamp): [A-Z]+(?:\([0-9]+,[0-9]+\))?(?:, )?"
-
-
-def _only_message_keys(schema: Column) -> Column:
-    """True when the signature is an object whose keys are all allowed:
-    removing the allowed entries must leave ``OBJECT<>``.  Nested values
-    never reach here (the object extraction refuses them)."""
-    return F.regexp_replace(schema, _ALLOWED_ENTRY, "") == F.lit("OBJECT<>")
-
-
-def _written_number(obj: Column, key: str) -> Column:
-    """The last number written for ``key`` in a flat object's text, digit for digit."""
-    found = F.regexp_extract(obj, rf'(?s).*(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.nullif(found, F.lit(""))
-
 
 def with_decoded_message(df: DataFrame, value: str = "value", out: str = "message") -> DataFrame:
     """Add a struct column ``out`` = (parsed, risk_level, count, timestamp).
 
     The three fields are NULL when the message does not parse.  Messages in
     the exact shape the form writes are recognised by one anchored pattern
-    and cut apart with substring searches.  Any other text is parsed once
-    into a VARIANT: its type signature gives the keys and each field's JSON
-    type, and one cast gives each field's text.  Staged projections keep
-    the generated code small.
+    and cut apart with substring searches.  Any other text is checked as a
+    whole and then read member by member.
     """
-    # Of a repeated key the last value counts.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = _col(value)
     canonical = F.coalesce(text.rlike(_CANONICAL), F.lit(False))
-    obj = F.nullif(F.regexp_extract(text, _FIRST_OBJECT, 1), F.lit(""))
-    staged = (df.withColumn("__canon", canonical)
-              .withColumn("__obj", obj).withColumn("__v", F.when(~F.col("__canon"), F.try_parse_json("__obj"))))
-    v = F.col("__v")
-    texts = staged.withColumns({
-        "__sig": F.schema_of_variant(v),
-        "__f": F.try_variant_get(v, "$", "struct<risk_level string, count string, timestamp string>"),
-    })
-    sig = F.col("__sig")
-    fields = texts.withColumns({
-        "__keys_ok": _only_message_keys(sig),
-        "__rt": _field_type(sig, "risk_level"), "__tt": _field_type(sig, "timestamp"),
-        "__ct": _field_type(sig, "count"),
-    })
-
-    def text_ok(t: Column) -> Column:
-        return t.isNull() | t.isin("VOID", "STRING") | _is_number(t)
-
-    def written(key: str, t: str) -> Column:
-        number = F.when(_is_number(F.col(t)), _written_number(F.col("__obj"), key))
-        return F.coalesce(number, F.col(f"__f.{key}"))
-
-    ct, cs = F.col("__ct"), F.col("__f.count")
-    cd = cs.try_cast("double")
-    in_range = (cd >= F.lit(float(_INT_MIN))) & (cd <= F.lit(float(_INT_MAX)))
-    count = (F.when(ct.isNull() | (ct == "VOID"), F.lit(0))
-             .when((ct == "STRING") & (cs == ""), F.lit(0))
-             .when(ct == "STRING", F.when(cs.rlike(r"^[+-]?[0-9]+\z"), cs.try_cast("int")))
-             .when(ct.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), cs.try_cast("int"))
-             .when(_is_number(ct) & in_range, cd.cast("int")))
-    ok = (v.isNotNull() & F.col("__keys_ok")
-          & text_ok(F.col("__rt")) & text_ok(F.col("__tt")))
-    decided = fields.withColumn("__count", F.when(ok, count)).withColumn(
-        "__parsed", F.coalesce(ok & F.col("__count").isNotNull(), F.lit(False)))
+    obj = F.when(~F.col("__canon"), F.nullif(F.regexp_extract(text, _OBJECT, 1), F.lit("")))
+    values = F.regexp_extract_all("__obj", F.lit(_MEMBER), F.lit(2))
+    members = F.transform(F.regexp_extract_all("__obj", F.lit(_MEMBER), F.lit(1)),
+                          lambda key, k: F.struct(_json_text(key).alias("key"), F.get(values, k).alias("raw")))
+    staged = df.withColumn("__canon", canonical).withColumn("__obj", obj).withColumn("__members", members)
+
+    def valid(member: Column) -> Column:
+        return member.key.isin(*MESSAGE_KEYS) & ((member.key != "count") | _json_count(member.raw).isNotNull())
+
+    def last(key: str) -> Column:
+        return F.try_element_at(F.filter("__members", lambda member: member.key == key), F.lit(-1)).raw
+
+    decided = staged.withColumn("__parsed", F.coalesce(F.forall("__members", valid), F.lit(False)))
     p, c = F.col("__parsed"), F.col("__canon")
     # Canonical fields hold no quote, so each inner delimiter occurs once
     # and plain substring searches cut the fields out.
@@ -129,12 +98,11 @@ def with_decoded_message(df: DataFrame, value: str = "value", out: str = "messag
     tail = F.substring_index(rest, ',"timestamp":"', -1)
     decoded = F.struct(
         (c | p).alias("parsed"),
-        F.when(c, F.substring(head, 16, 1 << 30)).when(p, written("risk_level", "__rt")).alias("risk_level"),
+        F.when(c, F.substring(head, 16, 1 << 30)).when(p, _json_text(last("risk_level"))).alias("risk_level"),
         F.when(c, F.substring_index(rest, ',"timestamp":"', 1).cast("int"))
-        .when(p, F.col("__count")).alias("count"),
-        F.when(c, F.substring_index(tail, '"}', 1)).when(p, written("timestamp", "__tt")).alias("timestamp"))
-    helpers = ["__canon", "__obj", "__v", "__keys_ok", "__sig", "__f", "__rt", "__tt", "__ct", "__count", "__parsed"]
-    return decided.withColumn(out, decoded).drop(*helpers)
+        .when(p, F.coalesce(_json_count(last("count")), F.lit(0))).alias("count"),
+        F.when(c, F.substring_index(tail, '"}', 1)).when(p, _json_text(last("timestamp"))).alias("timestamp"))
+    return decided.withColumn(out, decoded).drop("__canon", "__obj", "__members", "__parsed")
 
 
 # JSON string escapes for the characters below U+0020 that have a short form.

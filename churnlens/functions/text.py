@@ -50,7 +50,7 @@ def starts_with_integer(text) -> Column:
 
 def strip_spaces(text) -> Column:
     """Remove leading and trailing JavaScript white space (``String.trim``)."""
-    return F.regexp_replace(_col(text), "^" + JS_SPACE + "+|" + JS_SPACE + "+$", "")
+    return F.regexp_replace(_col(text), "^" + JS_SPACE + "+|" + JS_SPACE + r"+\z", "")
 
 
 def is_blank(text) -> Column:

@@ -124,8 +124,9 @@ m2 AS (SELECT *,
        FROM m1),
 m3 AS (SELECT *,
          CASE WHEN ct IS NULL OR ct = 'NULL' THEN 0
-              WHEN ct = 'VARCHAR' AND cs = '' THEN 0
-              WHEN ct = 'VARCHAR' THEN CASE WHEN regexp_full_match(cs, '[+-]?[0-9]+') THEN TRY_CAST(cs AS INTEGER) END
+              WHEN ct = 'VARCHAR' AND regexp_full_match(cs, '[\t-\r ]*(null)?[\t-\r ]*') THEN 0
+              WHEN ct = 'VARCHAR' THEN CASE WHEN regexp_full_match(cs, '[\t-\r ]*[+-]?[0-9]+[\t-\r ]*')
+                                            THEN TRY_CAST(regexp_extract(cs, '[+-]?[0-9]+') AS INTEGER) END
               WHEN ct IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(cs AS INTEGER)
               WHEN ct = 'DOUBLE' THEN CASE WHEN TRY_CAST(cs AS DOUBLE) BETWEEN -2147483648 AND 2147483647
                                            THEN CAST(trunc(TRY_CAST(cs AS DOUBLE)) AS INTEGER) END
@@ -133,8 +134,8 @@ m3 AS (SELECT *,
        FROM m2),
 decoded AS (SELECT msg_partition, msg_offset, msg_time, value,
          COALESCE(valid AND keys_ok
-                  AND (rt IS NULL OR rt IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'))
-                  AND (tt IS NULL OR tt IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+                  AND (rt IS NULL OR rt IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN'))
+                  AND (tt IS NULL OR tt IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN'))
                   AND cnt IS NOT NULL, false) AS parsed,
          rs, cnt, ts
        FROM m3),

@@ -14,7 +14,21 @@ from churnlens.streaming import speed_layer, taps
 @pytest.mark.parametrize("value, expected", [
     ('{"risk_level":1.50,"count":4.0,"timestamp":1e3}', (True, "1.50", 4, "1e3")),
     ('{"risk_level":"a","count":1,"count":2,"timestamp":"t"}', (True, "a", 2, "t")),
-    ('{"risk_level":"a","count":"7\\n","timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":"a","count":"7\\n","timestamp":"t"}', (True, "a", 7, "t")),
+    ('{"risk_level":true,"count":" +7 ","timestamp":false}', (True, "true", 7, "false")),
+    ('{"risk_level":"a","count":"  ","timestamp":null}', (True, "a", 0, None)),
+    ('{"risk_level":"a","count":"null","timestamp":-0.0} and more', (True, "a", 0, "-0.0")),
+    ('{"risk_level":"a","count":"abc","count":3,"timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":"a","count":true,"timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":"a","count":"3.9","timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":"a","count":2147483648,"timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":"a","count":-3.9,"timestamp":"t"}', (True, "a", -3, "t")),
+    ('{"risk_level":"a","count":1,"timestamp":"t",}', (False, None, None, None)),
+    ('{"risk_level":"a","count":01,"timestamp":"t"}', (False, None, None, None)),
+    ('{"risk_level":["a"],"count":1,"timestamp":"t"}', (False, None, None, None)),
+    (r'{"risk\u005flevel":"\u0041\n\"","timestamp":"t"}', (True, 'A\n"', 0, "t")),
+    ("{}", (True, None, 0, None)),
+    (None, (False, None, None, None)),
     ('{"risk_level": "count", "count": 3, "timestamp": "x\\"count\\": 9"}', (True, "count", 3, 'x"count": 9')),
 ])
 def test_decoded_text_is_as_written(spark, value, expected):

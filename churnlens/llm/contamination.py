@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.rows import numbered
 from churnlens.llm.words import slices, split_words
 from churnlens.session import work_root
 
@@ -210,13 +211,14 @@ def _blocks(benchmark: DataFrame, item_column: str) -> Iterator[tuple[list, list
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                       item_column: str = "item_id") -> DataFrame:
+                       item_column: str = "item_id", row_column: str | None = None) -> DataFrame:
     """Return ``id, row_id, n_words, hit_words, items, near_items`` for every document row.
 
     ``items`` are the benchmark items with a window of ``WINDOW_WORDS``
     consecutive words in the document, ``hit_words`` the positions inside any
     such window, and ``near_items`` further items of which a window stands
-    with a few other words in it.  ``row_id`` tells repeated ids apart.
+    with a few other words in it.  ``row_id`` tells repeated ids apart; it
+    is the ``row_column``, if the documents have one (see :func:`rows.numbered`).
     Words are runs of letters, digits and non-ASCII characters, A-Z
     lower-cased; words are compared by a 64-bit code.  Null and empty texts
     have no words; an item without words matches nothing; items with a null
@@ -226,8 +228,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     and each block indexes and searches all documents.
     """
     work_root(documents.sparkSession)
-    rows = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"),
-                            F.monotonically_increasing_id().alias("row_id"))
+    words = benchmark.agg(F.sum(F.length(F.col("text").cast("string"))) / 5).first()[0] or 0
+    if row_column is None and words >= BLOCK_WORDS:
+        # The blocks' results are put together by row.
+        documents, row_column = numbered(documents.select(*{id_column, "text"}))
+    number = F.monotonically_increasing_id() if row_column is None else F.col(row_column)
+    rows = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"), number.alias("row_id"))
     results = []
     for ids, texts in _blocks(benchmark, item_column):
         phrases = read_phrases(ids, texts)

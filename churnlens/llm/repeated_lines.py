@@ -272,18 +272,19 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return similar if rest.isEmpty() else similar.union(_similar(texts, rest))
 
 
-def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id", row_column: str | None = None) -> DataFrame:
     """Return ``id, row_id, n_lines, repeated`` for every row: the numbers (from 0) of lines to drop.
 
     Of every group of lines joined by links of at least ``LEAST_SIMILARITY``
     edit similarity of their words, the first in the table stays.  Lines end at line feeds; those without words are never dropped.
     Null and empty texts have one empty line; repeated rows lose all their
     lines but the first row's; other columns are ignored.  ``documents`` must
-    give the same rows in the same order when read again, as stored tables do.
+    give the same rows in the same order when read again, as stored tables do
+    while the number of executor cores stays, or have row numbers in ``row_column``.
     """
     work_root(documents.sparkSession)
-    texts = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"),
-                             F.monotonically_increasing_id().alias("row_id"))
+    number = F.monotonically_increasing_id() if row_column is None else F.col(row_column)
+    texts = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"), number.alias("row_id"))
     sketch = "".join(f", {c} long" for c in _SKETCH_COLUMNS)
     lines = texts.mapInArrow(_line_rows, f"id long, row_id long, n_lines long, line long, key long, n_words long{sketch}").checkpoint()
     distinct = (lines.where("key IS NOT NULL").groupBy("key")
@@ -301,8 +302,8 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> Data
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``documents`` with the lines that ``find_repeated_lines`` names taken out of ``text``."""
-    found = find_repeated_lines(documents, id_column).where(F.size("repeated") > 0)
     rows, number = numbered(documents)
+    found = find_repeated_lines(rows, id_column, number).where(F.size("repeated") > 0)
     whole = rows.select(F.col(f"`{number}`").alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     lines = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("repeated", i.cast("long")))
     text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))

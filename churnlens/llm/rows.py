@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.session import work_root
+from churnlens.sources.tables import materialize
+
 
 def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
     """``documents`` with a number for every row, and that column's name, which no other column has.
 
-    The numbers are the same each time a stored table is read.
+    The table is written once with its numbers to the shared work folder.  Numbers given
+    while reading would change with the number of executor cores, by which Spark splits files.
     """
     name = "row_id"
     while name.lower() in (c.lower() for c in documents.columns):
         name += "_"
-    return documents.withColumn(name, F.monotonically_increasing_id()), name
+    target = f"{work_root(documents.sparkSession)}/rows/{uuid.uuid4().hex}"
+    return materialize(documents.withColumn(name, F.monotonically_increasing_id()), target), name
 
 
-def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose numbers are in the only column of ``rejected``."""
-    rows, name = numbered(documents)
-    return rows.join(rejected.toDF(name), name, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+def without_rows(rows: DataFrame, name: str, rejected: DataFrame) -> DataFrame:
+    """The rows of :func:`numbered` whose numbers are not in the only column of ``rejected``, without their numbers."""
+    return rows.join(rejected.toDF(name), name, "left_anti").drop(name)

@@ -28,14 +28,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the first, of every group of near duplicates."""
-    groups = near_duplicate_groups(*numbered(docs))
-    return without_rows(docs, groups.where("id != component").select("id"))
+    rows, number = numbered(docs)
+    groups = near_duplicate_groups(rows, number)
+    return without_rows(rows, number, groups.where("id != component").select("id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without_rows(docs, found.where("size(hit_words) > 0").select("row_id"))
+    rows, number = numbered(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), row_column=number)
+    return without_rows(rows, number, found.where("size(hit_words) > 0").select("row_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

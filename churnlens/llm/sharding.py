@@ -12,12 +12,13 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import partial
+from heapq import heapify, heapreplace
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnlens.session import work_root
 
@@ -75,14 +76,21 @@ def best_fit(sizes: Iterable[int], capacity: int) -> tuple[list[int], int]:
 
 
 def fill_shards(sizes: list[int], shards: int) -> list[int]:
-    """The shard of every item, at the least capacity (in steps of 0.1 %) for which the shards suffice."""
+    """The shard of every item by best fit into even shares; what needs further bins goes to the emptiest shards."""
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    capacity = max(math.ceil(sum(sizes) / shards), max(sizes, default=0), 1)
-    while True:
-        bins, count = best_fit((sizes[i] for i in order), capacity)
-        if count <= shards:
-            return [b for _, b in sorted(zip(order, bins))]
-        capacity += max(1, capacity // 1000)
+    bins, _ = best_fit((sizes[i] for i in order), max(1, math.ceil(sum(sizes) / shards)))
+    place = dict(zip(order, bins))
+    loads = [0] * shards
+    for i, shard in place.items():
+        if shard < shards:
+            loads[shard] += sizes[i]
+    emptiest = [(load, shard) for shard, load in enumerate(loads)]
+    heapify(emptiest)
+    for i in order:
+        if place[i] >= shards:
+            load, place[i] = emptiest[0]
+            heapreplace(emptiest, (load + sizes[i], place[i]))
+    return [place[i] for i in range(len(sizes))]
 
 
 def _to_pallets(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +107,6 @@ def _to_pallets(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("bytes"), pa.array(bins, pa.int64())], ["key", "bytes", "pallet"])
 
 
-def _number(first: dict[tuple[int, int], int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number a task's rows within their shards, from where the tasks before it stop."""
-    part, seen = TaskContext.get().partitionId(), {}
-    for batch in batches:
-        shard = batch.column("shard").to_numpy()
-        slot = np.empty(len(shard), dtype=np.int64)
-        for s in np.unique(shard).tolist():
-            mine = np.flatnonzero(shard == s)
-            begin = seen.setdefault(s, first[part, s])
-            slot[mine] = begin + np.arange(len(mine))
-            seen[s] = begin + len(mine)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(slot)], [*batch.schema.names, "slot"])
-
-
 def assign_shards(documents: DataFrame, shards: int, id_column: str = "doc_id") -> DataFrame:
     """Return ``id, size, text_crc32, shard, slot`` for every row of ``documents(id_column, text)``.
 
@@ -153,9 +147,10 @@ def assign_shards(documents: DataFrame, shards: int, id_column: str = "doc_id")
              .join(packed.join(F.broadcast(of_pallet), "pallet").select("key", "shard"), "key"))
     placed = small.select(columns).union(big.join(F.broadcast(of_piece), ["key", "part"]).select(columns)).checkpoint()
 
-    counts = placed.groupBy(F.spark_partition_id().alias("part"), "shard").count().collect()
-    first, filled = {}, dict.fromkeys(range(shards), 0)
-    for part, s, n in sorted(counts):
-        first[part, s] = filled[s]
-        filled[s] += n
-    return placed.mapInArrow(partial(_number, first), "id long, size long, text_crc32 long, shard int, slot long")
+    # Rows are numbered within a partition and shard, from where the shard's rows of the partitions before stop.
+    at = placed.withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id())
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = (at.groupBy("part", "shard").agg(F.count("*").alias("n"))
+             .select("part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
+    slot = F.row_number().over(Window.partitionBy("part", "shard").orderBy("at")) - 1
+    return at.withColumn("slot", slot).join(first, ["part", "shard"]).select(*columns, (F.col("slot") + F.col("first")).alias("slot"))

@@ -88,17 +88,17 @@ def cell_anomalies(cells: DataFrame) -> DataFrame:
             .where(F.col("anomaly").isNotNull()))
 
 
-def encode_cells(view: DataFrame) -> DataFrame:
+def encode_cells(view: DataFrame, keep=()) -> DataFrame:
     """Analysis-view rows as text cells: one per non-NULL field.
 
     ``row_key`` is the user id as decimal text; rows without an id give no
-    cells; empty text still gives a cell.
+    cells; empty text still gives a cell.  ``keep`` names columns to carry on.
     """
     keyed = view.where(F.col("user_id").isNotNull())
     entries = F.array(*[F.struct(F.lit(FIELD_FAMILY[q]).alias("family"), F.lit(q).alias("qualifier"),
                                  F.col(q).cast("string").alias("value"))
                         for q in PROFILE_FIELDS])
-    return (keyed.select(F.col("user_id").cast("string").alias("row_key"), F.inline(entries))
+    return (keyed.select(F.col("user_id").cast("string").alias("row_key"), *keep, F.inline(entries))
             .where(F.col("value").isNotNull()))
 
 

@@ -63,3 +63,12 @@ def materialize(df: DataFrame, target: str, mode: str = "errorifexists") -> Data
     """
     df.write.mode(mode).parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def save_named(df: DataFrame, name: str, target: str) -> DataFrame:
+    """Write ``df`` to the new folder ``target`` as the catalog table ``name`` and return that table.
+
+    Any job that shares the catalog opens it by its name.  Fails if the name is taken.
+    """
+    df.write.mode("errorifexists").option("path", target).saveAsTable(name)
+    return df.sparkSession.table(name)

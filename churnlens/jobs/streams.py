@@ -16,6 +16,7 @@ from churnlens.sources.tables import (LATEST_VIEW, LOOKUP_REQUESTS, PROFILE_CELL
 from churnlens.sources.topic import read_topic_stream
 from churnlens.streaming import speed_layer, taps
 from churnlens.streaming.answers import read_answers, run_request_answers
+from churnlens.streaming.profile_updates import key_bucket
 from churnlens.streaming.versions import read_latest, write_once, write_version
 
 DRAIN = {"availableNow": True}
@@ -95,7 +96,8 @@ def request_stream_answers(spark: SparkSession, data_dir: str, run_dir: str | No
     and the merged totals (fixed inputs, written once before the stream
     starts)."""
     run = run_folder(spark, "request_answers", run_dir)
-    answers = spark.read.parquet(write_once(serving.profile_answers(load(spark, data_dir, PROFILE_CELLS)), f"{run}/profiles", 0))
+    profiles = serving.profile_answers(load(spark, data_dir, PROFILE_CELLS)).withColumn("bucket", key_bucket("user_id"))
+    answers = spark.read.parquet(write_once(profiles.repartition("bucket"), f"{run}/profiles", 0, partition_by="bucket"))
     totals = spark.read.parquet(write_once(merged_risk_totals(spark, data_dir), f"{run}/totals", 0))
     schema = load(spark, data_dir, LOOKUP_REQUESTS).schema
     reqs = spark.readStream.schema(schema).parquet(stream_path(table_path(data_dir, LOOKUP_REQUESTS)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.analysis import DEFAULT_AS_OF, plan_status_counts, subscriber_analysis
 from churnlens.operators.latest import merged_totals, resume_latest
-from churnlens.operators.profiles import encode_cells, upsert_cells
+from churnlens.operators.profiles import current_cells, encode_cells, upsert_cells
 from churnlens.operators.serving import answer_requests, profile_answers
 from churnlens.operators.summary import labelled_counts
 from churnlens.functions.tiers import TIERS
@@ -143,4 +143,4 @@ def reload_profiles_by_file(spark: SparkSession, lines: DataFrame, cells: DataFr
         winners = _write_read(step_winners, winners_dir)
         view = subscriber_analysis(winners, as_of, counts=counts)
         store = _write_read(upsert_cells(store, encode_cells(view)), store_dir)
-    return store
+    return store if files else current_cells(cells).drop("cell_ts")

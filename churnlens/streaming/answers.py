@@ -5,16 +5,19 @@ inputs (the profile answers and the merged totals) and written once per
 batch id; a restart from the checkpoint replays unfinished batches without
 answering a request twice.  A micro-batch asks for a bounded set of keys,
 so those keys are broadcast to pick their profiles with a map-side scan
-instead of shuffling the whole profile table every batch; an unusually
+instead of shuffling the whole profile table every batch.  If the table lies in
+folders by key (column ``bucket``), only theirs are read.  An unusually
 large batch falls back to the salted join of the batch job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.serving import answer_requests, answers_for_keys
+from churnlens.streaming.profile_updates import key_bucket
 from churnlens.streaming.versions import read_batches, write_once
 
 ANSWER_SCHEMA = "request_id bigint, route string, status int, risk_total bigint, recommendation string"
@@ -29,7 +32,12 @@ def run_request_answers(requests: DataFrame, answers: DataFrame, totals: DataFra
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            matched = answers_for_keys(batch, answers)
+            known = answers
+            if "bucket" in answers.columns:
+                # At most one value per folder of the table.
+                asked = batch.where("user_key IS NOT NULL").select(key_bucket("user_key")).distinct().collect()
+                known = answers.where(F.col("bucket").isin([r[0] for r in asked]))
+            matched = answers_for_keys(batch, known)
             if matched is None:
                 result = answer_requests(batch, answers, totals, rows)
             else:

@@ -28,7 +28,9 @@ from churnlens.llm.words import slices
 # How byte-level vocabularies of this kind cut a text; a word keeps the space before it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text bytes of one block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+# Bytes of tokens decoded at once.
+SLICE_BYTES = 6 << 20
 
 
 def read_ranks(text: bytes) -> dict[bytes, int]:
@@ -54,10 +56,11 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     data = np.frombuffer(packed, np.uint8)
     end = np.flatnonzero(data < 128)
     begin = np.concatenate(([0], end + 1))[:-1]
-    numbers = np.zeros(len(end), dtype=np.int64)
-    for k in range((end - begin).max(initial=-1) + 1):
-        longer = end - begin >= k
-        numbers[longer] |= (data[begin[longer] + k].astype(np.int64) & 127) << 7 * k
+    end -= begin
+    numbers = np.zeros(len(end), dtype=np.int32)
+    for k in range(end.max(initial=-1) + 1):
+        longer = np.flatnonzero(end >= k)
+        numbers[longer] |= (data[begin[longer] + k] & 127).astype(np.int32) << 7 * k
     return numbers
 
 
@@ -87,7 +90,7 @@ def _split_texts(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         # Frequent words get the small numbers.
         counts = np.bincount(order, minlength=len(number))
         by_count = np.argsort(-counts, kind="stable")
-        rank = np.empty_like(by_count)
+        rank = np.empty(len(by_count), dtype=np.int32)
         rank[by_count] = np.arange(len(rank))
         found = [word.encode() for word in number]
         bucket = np.fromiter((crc32(word) % buckets for word in found), np.int64, len(found))[by_count]
@@ -109,7 +112,7 @@ def _split_texts(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in slices(batches):
         for id_, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
             words = split(text or "")
-            codes.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+            codes.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
             ids.append(id_)
         size += batch.column("text").nbytes
         if size >= BLOCK_BYTES:
@@ -208,9 +211,16 @@ def encode_documents(documents: DataFrame, ranks: bytes, id_column: str = "doc_i
     return encoded.repartition("block").sortWithinPartitions("block").mapInArrow(_join_tokens, "id long, tokens binary")
 
 
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``SLICE_BYTES`` of tokens."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
+
+
 def _split_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct tokens of every batch, and a row that tells where in its texts each stands."""
-    for block, batch in enumerate(batches):
+    """The distinct tokens of every slice, and a row that tells where in its texts each stands."""
+    for block, batch in enumerate(_token_slices(batches)):
         tokens = [t or b"" for t in batch.column("tokens").to_pylist()]
         distinct, order = np.unique(np.frombuffer(b"".join(tokens), "<u4").astype(np.int64), return_inverse=True)
         n, texts = len(distinct), pack_numbers(np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4)

@@ -1,11 +1,13 @@
 """Lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their lower-cased words.  Equal ones are folded first.
-One edit changes at most two pairs of neighbouring words.  So if all pairs are
-put in one order, the first few of two similar lines, one more than the edits
-can change, have a pair in common.  Each line is copied to those, rare pairs
-first, and every two lines that meet are tested: by length and a sketch of
-their words, which rule out most, then by the edit similarity of the words.
+In short lines one edit changes at most two pairs of neighbouring words.  So if
+all pairs are put in one order, the first few of two similar lines, one more than
+the edits can change, have a pair in common.  Each short line is copied to those,
+rare pairs first.  Long lines would need many pairs; they are copied to a fixed
+number of word quadruples, each drawn by hash order, of which two similar lines share
+one in about 99 of 100 cases or more.  Every two lines that meet are tested: by length
+and a sketch of their words, which rule out most, then by the edit similarity of the words.
 """
 
 from __future__ import annotations
@@ -28,6 +30,11 @@ from churnlens.session import work_root
 LEAST_SIMILARITY = 0.8
 # Shorter lines are similar to equal ones only; one of four words is to one with a fifth.
 _LEAST_WORDS = 4
+# Lines of up to so many words meet by word pairs, and every similar two do; longer ones meet by quadruples.
+_SHORT = 24
+# Of two lines at the least similarity, at least two thirds of all words are common, so a quadruple is with 0.2.
+_QUADRUPLES = 21
+_ORDERS = np.random.default_rng(7).integers(1 << 31, size=(_QUADRUPLES, 4), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Words of 64 bits in a line's sketch.
 _SKETCH = 4
 _SKETCH_COLUMNS = [f"sketch_{k}" for k in range(_SKETCH)]
@@ -67,7 +74,7 @@ def _sketches(codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, begins, axis=0) if len(begins) else bits
 
 
-def _allowed(words: np.ndarray | int) -> np.ndarray | float:
+def _allowed(words):
     """Edits that may lie between two similar lines, the longer one of so many words."""
     return (1 - LEAST_SIMILARITY) * words + 1e-9
 
@@ -93,10 +100,34 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "row_id", "n_lines", "line", "key", "n_words", *_SKETCH_COLUMNS])
 
 
+def _quadruples(codes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """``_QUADRUPLES`` negative numbers for every line, given the lines of all words in order.
+
+    Each stands for the four words that come first in four orders of all
+    words.  A word that occurs again in a line counts as another word.
+    """
+    begins = np.flatnonzero(np.diff(line, prepend=-1))
+    # Upper bits for a line's number, the others for the word.
+    bits = np.uint64(26)
+    number = np.repeat(np.arange(len(begins), dtype=np.uint64), np.diff(np.append(begins, len(line))))
+    word = number << np.uint64(64) - bits | codes >> bits
+    word.sort()
+    at = np.arange(len(word))
+    again = at - np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, at, 0))
+    word = (scramble((word << bits) + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    found = np.empty((len(begins), _QUADRUPLES), np.uint64)
+    for k, orders in enumerate(_ORDERS):
+        code = np.full(len(begins), k, np.uint64)
+        for order in orders:
+            code = scramble(code + np.minimum.reduceat(word * order, begins))
+        found[:, k] = code | np.uint64(1 << 63)
+    return found.view(np.int64)
+
+
 def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``pair, key`` for the first word pairs of every line, rare ones first; for all pairs if ``common`` is None.
+    """``pair, key`` for the first word pairs of every short line, rare ones first, and the quadruples of every long one.
 
-    ``common`` has the codes and counts of common pairs.
+    ``common`` has the codes and counts of common pairs; if it is None, all pairs of short lines are given and no quadruples.
     """
     # How common a pair is, by the upper 24 bits of its 32-bit code.
     level = np.zeros(1 << 24, np.uint64)
@@ -113,6 +144,13 @@ def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -
         chosen = counts >= _LEAST_WORDS
         chosen[chosen] = [k not in seen and not seen.add(k) for k in key[chosen].tolist()]
         line = np.repeat(np.arange(len(counts)), counts)
+        # A line just short enough may be similar to a longer one, so it has quadruples too.
+        long = np.flatnonzero((chosen & (counts >= LEAST_SIMILARITY * (_SHORT + 1) - 1e-9))[line]) if common is not None else ()
+        if len(long):
+            quadruples = _quadruples(codes[long], line[long])
+            yield pa.RecordBatch.from_arrays([pa.array(quadruples.ravel()), pa.array(np.repeat(key[np.unique(line[long])], _QUADRUPLES))],
+                                             ["pair", "key"])
+        chosen &= counts <= _SHORT
         at = np.flatnonzero((line[1:] == line[:-1]) & chosen[line[1:]])
         pair = scramble(codes[at] * np.uint64(3) + codes[at + 1]) >> np.uint64(32)
         # Line, level and code in one number, as numbers are sorted fastest.
@@ -145,42 +183,48 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
             yield rows, np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
 
 
-def _shared_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``pair, key, lines`` without repeats and without pairs that only one line has."""
+def _meetings(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
+    """Links ``x, y`` between the lines of every ``pair``.
+
+    In groups of over ``few`` lines only the first is linked to all; their lines follow as ``pair, x``.
+    """
     for rows, _, _ in _whole_groups(batches):
         rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1)))]
-        _, lines = np.unique(rows[:, 0], return_counts=True)
-        lines = np.repeat(lines, lines)
-        yield pa.RecordBatch.from_arrays([pa.array(x[lines > 1]) for x in (rows[:, 0], rows[:, 1], lines)], ["pair", "key", "lines"])
+        begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+        sizes = np.diff(np.append(begins, len(rows)))
+        begin, end = np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
+        large = np.flatnonzero(end - begin > few)
+        x, y = [begin[large]], [large]
+        at, lag = np.flatnonzero(end - begin <= few), 1
+        while len(at := at[at + lag < end[at]]):
+            x.append(at)
+            y.append(at + lag)
+            lag += 1
+        x, y = np.concatenate(x), np.concatenate(y)
+        links = np.unique(rows[np.stack((x, y), axis=1)[x != y], 1], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(links), pa.int64()), pa.array(links[:, 0]), pa.array(links[:, 1])], ["pair", "x", "y"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[large, 0]), pa.array(rows[large, 1]), pa.nulls(len(large), pa.int64())], ["pair", "x", "y"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], few: int, again: bool) -> Iterator[pa.RecordBatch]:
-    """Links ``x, y`` between lines of one pair that may be similar; rows are ``pair, key, root, n_words`` and the sketch.
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``x, y`` between lines of one pair that may be similar and have different roots.
 
-    At first, lines of groups of over ``few`` are compared with one of them only;
-    ``again`` compares all lines of those groups that have different roots.
+    Rows are ``pair, n_words, key, root`` and the sketch, sorted by pair and length.
     """
-    for rows, begin, end in _whole_groups(batches):
-        small, x, y = end - begin <= few, [], []
-
-        def compare(a: np.ndarray, b: np.ndarray) -> None:
-            apart = rows[a, 2] != rows[b, 2]
-            a, b = a[apart], b[apart]
-            most = _allowed(np.maximum(rows[a, 3], rows[b, 3]))
-            near = np.abs(rows[a, 3] - rows[b, 3]) <= most
-            a, b, most = a[near], b[near], most[near]
-            near = np.bitwise_count((rows[a, 4:] ^ rows[b, 4:]).view(np.uint64)).sum(axis=1) <= 2 * most
-            x.append(rows[a[near], 1])
-            y.append(rows[b[near], 1])
-
-        if not again:
-            compare(begin[~small], np.flatnonzero(~small))
-        at, lag = np.flatnonzero(small != again), 1
+    for rows, _, end in _whole_groups(batches):
+        at, lag, links = np.arange(len(rows)), 1, [np.empty((0, 2), np.int64)]
         while len(at := at[at + lag < end[at]]):
-            compare(at, at + lag)
+            most = _allowed(rows[at + lag, 1])
+            near = rows[at + lag, 1] - rows[at, 1] <= most
+            # All later lines are longer still.
+            at, most = at[near], most[near]
+            apart = rows[at, 3] != rows[at + lag, 3]
+            a, most = at[apart], most[apart]
+            a = a[np.bitwise_count((rows[a, 4:] ^ rows[a + lag, 4:]).view(np.uint64)).sum(axis=1) <= 2 * most]
+            links.append(np.sort(np.stack((rows[a, 2], rows[a + lag, 2]), axis=1), axis=1))
             lag += 1
-        links = np.unique(np.stack((np.concatenate(x or [rows[:0, 1]]), np.concatenate(y or [rows[:0, 1]])), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["x", "y"])
+        found = np.unique(np.concatenate(links), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["x", "y"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -247,28 +291,30 @@ def _similar(texts: DataFrame, links: DataFrame) -> DataFrame:
     return links.join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long").checkpoint()
 
 
-def _by_pair(rows: DataFrame) -> DataFrame:
-    return rows.repartition("pair").sortWithinPartitions("pair", "key")
+def _near(links: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The links ``x, y`` between lines whose lengths and sketches allow them to be similar."""
+    for k in "xy":
+        links = links.join(distinct.select(F.col("key").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("n_words", *_SKETCH_COLUMNS)]), k)
+    most = _allowed(F.greatest("n_words_x", "n_words_y"))
+    bits = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in _SKETCH_COLUMNS)
+    return links.where((F.abs(F.col("n_words_x") - F.col("n_words_y")) <= most) & (bits <= 2 * most)).select("x", "y")
 
 
 def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all lines between which a chain of similar ones runs."""
+    """Links ``a, b`` that join the lines between which a chain of similar ones runs."""
     pairs = "pair long, key long"
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE)) == 0).select("text")
     common = (sample.mapInArrow(partial(_first_pairs, common=None), pairs).groupBy("pair").count().where("count > 1")
               .orderBy(F.desc("count")).limit(_COMMON_PAIRS).toArrow())
     common = np.stack([common.column(c).to_numpy() for c in ("pair", "count")])
     first = texts.select("text").mapInArrow(partial(_first_pairs, common=common), pairs)
-    members = _by_pair(first).mapInArrow(_shared_pairs, f"{pairs}, lines long").checkpoint()
-
-    def links(rows: DataFrame, again: bool) -> DataFrame:
-        rows = rows.join(distinct, "key").select("pair", "key", "root", "n_words", *_SKETCH_COLUMNS)
-        return _by_pair(rows).mapInArrow(partial(_candidates, few=_FEW, again=again), "x long, y long").distinct().checkpoint()
-
-    similar = _similar(texts, links(members.withColumn("root", F.col("key")), again=False))
+    met = (first.repartition("pair").sortWithinPartitions("pair", "key")
+           .mapInArrow(partial(_meetings, few=_FEW), "pair long, x long, y long").checkpoint())
+    similar = _similar(texts, _near(met.where("pair IS NULL").select("x", "y").distinct(), distinct).checkpoint())
     roots = connected_components(similar).withColumnRenamed("node", "key")
-    large = members.where(F.col("lines") > _FEW).join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    rest = links(large, again=True)
+    large = met.where("pair IS NOT NULL").select("pair", F.col("x").alias("key")).join(distinct, "key").join(roots, "key", "left")
+    rest = (large.select("pair", "n_words", "key", F.coalesce("root", "key").alias("root"), *_SKETCH_COLUMNS)
+            .repartition("pair").sortWithinPartitions("pair", "n_words").mapInArrow(_candidates, "x long, y long").distinct().checkpoint())
     return similar if rest.isEmpty() else similar.union(_similar(texts, rest))
 
 

@@ -110,3 +110,19 @@ def test_similar_lines_are_found_among_many_with_one_long_word(spark, tmp_path):
     path = str(tmp_path / "documents")
     spark.createDataFrame([(1, "\n".join(map(" ".join, lines)))], "doc_id long, text string").write.parquet(path)
     assert repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated == [60]
+
+
+def test_long_lines_with_a_fifth_of_their_words_changed_are_found(spark, tmp_path):
+    pick = np.random.default_rng(3)
+    lines = []
+    for n in pick.integers(20, 120, 400).tolist():
+        words = pick.integers(0, 3000, n).tolist()
+        other = words.copy()
+        for at in pick.choice(n, n // 5, replace=False):
+            other[at] = int(pick.integers(3000, 6000))
+        lines += [" ".join(f"w{w}" for w in line) for line in (words, other)]
+    path = str(tmp_path / "texts")
+    spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string").write.parquet(path)
+    found = repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated
+    assert set(found) <= set(range(1, 800, 2))
+    assert len(found) >= 0.98 * 400

@@ -322,7 +322,8 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id", row_col
     """Return ``id, row_id, n_lines, repeated`` for every row: the numbers (from 0) of lines to drop.
 
     Of every group of lines joined by links of at least ``LEAST_SIMILARITY``
-    edit similarity of their words, the first in the table stays.  Lines end at line feeds; those without words are never dropped.
+    edit similarity of their words, the first in the table stays.  Between lines of
+    over 24 words about one link in a hundred at that similarity is missed, fewer above it.  Lines end at line feeds; those without words are never dropped.
     Null and empty texts have one empty line; repeated rows lose all their
     lines but the first row's; other columns are ignored.  ``documents`` must
     give the same rows in the same order when read again, as stored tables do

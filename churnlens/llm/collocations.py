@@ -33,8 +33,8 @@ _WORD[list(b" \t")] = False
 
 # Hash buckets of a filter.  More of them keep a larger corpus's windows short; results are the same.
 BUCKETS = 1 << 26
-# Bytes of text whose windows are counted before they leave a task.
-SLICE_BYTES = 6 << 20
+# Bytes of text whose windows are counted before they leave a task, which needs some 60 times as much memory.
+SLICE_BYTES = 3 << 20
 
 
 class _Chain:
@@ -47,7 +47,7 @@ class _Chain:
         row = words.row
         self.lang = langs.indices.to_numpy()[row]
         self.codes = scramble(words.codes() ^ seeds[self.lang])
-        self.pairs = scramble(self.codes * np.uint64(3) + np.roll(self.codes, -1))
+        self.pairs = scramble(self.codes * np.uint64(3) + np.roll(self.codes, -1)) if filters else self.codes[:0]
         self.known = _passes(filters[0], self.codes) if filters else np.ones(len(row), dtype=bool)
         breaks = np.concatenate(([0], np.cumsum(_BREAKS[words.data])))[words.start]
         self.linked = (np.roll(row, -1) == row) & (np.roll(breaks, -1) == breaks) & self.known & np.roll(self.known, -1)
@@ -106,10 +106,12 @@ def _count_windows(filters: list[np.ndarray], longest: int, batches: Iterator[pa
             size += open_
             window = scramble(window * np.uint64(5) + np.where(open_, np.roll(chain.codes, -k), np.uint64(0)))
         _, first, n = np.unique(window, return_index=True, return_counts=True)
-        langs = batch.column("lang").dictionary_encode().dictionary.take(pa.array(chain.lang[first]))
-        columns = [_texts(chain.words, first + k, size[first] > k) for k in range(longest)]
-        whole = pa.RecordBatch.from_arrays([langs, *columns, pa.array(n)], ["lang", *(f"w{k + 1}" for k in range(longest)), "n"])
-        yield from (whole.slice(k, 10_000) for k in range(0, whole.num_rows, 10_000))
+        langs = batch.column("lang").dictionary_encode().dictionary
+        for begin in range(0, len(first), 10_000):
+            at = first[begin:begin + 10_000]
+            columns = [_texts(chain.words, at + k, size[at] > k) for k in range(longest)]
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(chain.lang[at])), *columns, pa.array(n[begin:begin + 10_000])],
+                                             ["lang", *(f"w{k + 1}" for k in range(longest)), "n"])
 
 
 def count_phrases(documents: DataFrame, least: int, longest: int, lang_column: str = "lang") -> DataFrame:

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from churnlens.llm.collocations import find_collocations
+from churnlens.llm.collocations import _count_buckets, find_collocations
 
 
 def by_counting(rows, least, top):
@@ -44,3 +46,15 @@ def test_very_long_and_missing_texts(odd, nothing):
     found = find_collocations(odd.withColumnRenamed("key", "lang"), least=20, top=5).collect()
     assert [r.rank for r in found] == [1, 2, 3, 4, 5] and found[0].n >= 20
     assert find_collocations(nothing.withColumnRenamed("key", "lang")).collect() == []
+
+
+def test_a_task_needs_little_memory_for_much_text():
+    """Made-up words, 8 MB in all."""
+    texts = [" ".join(f"w{i * i % 997}" for i in range(k, k + 16_000)) for k in range(100)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    for _ in range(2):  # The first call also makes tables that later ones share.
+        tracemalloc.start()
+        counted = sum(sum(part.column("n").to_pylist()) for part in _count_buckets([], iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert counted == 1_600_000 and peak < 180 << 20

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.packed import pack_numbers, unpack_numbers
 from churnlens.llm.words import slices
 
 # How byte-level vocabularies of this kind cut a text; a word keeps the space before it.
@@ -38,32 +39,6 @@ def read_ranks(text: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(number) for token, number in map(bytes.split, text.splitlines())}
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 as bytes of seven bits each, the top bit set on all but a number's last."""
-    sizes = np.ones(len(numbers), dtype=np.int64)
-    for bits in (7, 14, 21, 28):
-        sizes += numbers >= 1 << bits
-    begin = np.cumsum(sizes) - sizes
-    out = np.empty(sizes.sum(), dtype=np.uint8)
-    for k in range(sizes.max(initial=0)):
-        longer = sizes > k
-        out[begin[longer] + k] = (numbers[longer] >> 7 * k & 127) | np.where(sizes[longer] > k + 1, 128, 0)
-    return out.tobytes()
-
-
-def unpack_numbers(packed: bytes) -> np.ndarray:
-    """The numbers of :func:`pack_numbers`."""
-    data = np.frombuffer(packed, np.uint8)
-    end = np.flatnonzero(data < 128)
-    begin = np.concatenate(([0], end + 1))[:-1]
-    end -= begin
-    numbers = np.zeros(len(end), dtype=np.int32)
-    for k in range(end.max(initial=-1) + 1):
-        longer = np.flatnonzero(end >= k)
-        numbers[longer] |= (data[begin[longer] + k] & 127).astype(np.int32) << 7 * k
-    return numbers
-
-
 def _pack_values(values: list[bytes]) -> bytes:
     """Byte strings in one compressed string."""
     sizes = pack_numbers(np.fromiter(map(len, values), np.int64, len(values)))

@@ -4,9 +4,10 @@ Every word begins one window: itself and the words that follow it in its piece o
 the longest phrase length, padded where the piece ends.  Only these longest windows are
 counted; a ROLLUP over their word columns sums them for every shorter phrase.
 
-Most windows hold rare words, which no frequent phrase does.  So words, and then pairs of
-words, are first counted in a fixed number of hash buckets, and a window ends before a word or
-pair whose bucket is rare.  That loses no frequent phrase, whatever else shares its bucket.
+Most windows hold rare words, which no frequent phrase does.  So words, then pairs of words, and
+so on up to the longest phrases are first counted in a fixed number of hash buckets.  A window ends
+before the first word that makes it a phrase in a rare bucket, or one with a part in a rare bucket.
+That loses no frequent phrase, whatever else shares its bucket, and leaves few different windows.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from churnlens.llm.packed import pack_numbers, unpack_numbers
 from churnlens.llm.words import Words, scramble, slices, split_words
 from churnlens.plans.joins import join_small
 from churnlens.session import work_root
@@ -33,12 +36,17 @@ _WORD[list(b" \t")] = False
 
 # Hash buckets of a filter.  More of them keep a larger corpus's windows short; results are the same.
 BUCKETS = 1 << 26
-# Bytes of text whose windows are counted before they leave a task, which needs some 60 times as much memory.
-SLICE_BYTES = 3 << 20
+# Buckets that are summed together.
+_PART = 1 << 20
 
 
 class _Chain:
-    """The words of a slice: a code of each with its language, and whether it and the next belong to one phrase."""
+    """The words of a slice, a code of each with its language, and the phrases that begin with it.
+
+    ``filters`` has a bit per bucket for phrases of one word, of two and so on.  ``size`` and ``window`` are the
+    words and the code of the longest phrase that passes; ``longer`` are the codes of phrases of one word more
+    than there are filters, all of whose parts pass.
+    """
 
     def __init__(self, batch: pa.RecordBatch, filters: list[np.ndarray]) -> None:
         self.words = words = split_words(batch.column("text"), _WORD)
@@ -46,14 +54,20 @@ class _Chain:
         seeds = np.array([xxhash.xxh64_intdigest(x) for x in langs.dictionary.to_pylist()], dtype=np.uint64)
         row = words.row
         self.lang = langs.indices.to_numpy()[row]
-        self.codes = scramble(words.codes() ^ seeds[self.lang])
-        self.pairs = scramble(self.codes * np.uint64(3) + np.roll(self.codes, -1)) if filters else self.codes[:0]
-        self.known = _passes(filters[0], self.codes) if filters else np.ones(len(row), dtype=bool)
+        code = codes = scramble(words.codes() ^ seeds[self.lang])
         breaks = np.concatenate(([0], np.cumsum(_BREAKS[words.data])))[words.start]
-        self.linked = (np.roll(row, -1) == row) & (np.roll(breaks, -1) == breaks) & self.known & np.roll(self.known, -1)
-        self.linked[-1:] = False
-        if len(filters) > 1:
-            self.linked &= _passes(filters[1], self.pairs)
+        linked = (np.roll(row, -1) == row) & (np.roll(breaks, -1) == breaks)
+        linked[-1:] = False
+        there = np.ones(len(row), dtype=bool)
+        # A rare word's window is empty, so that every word still counts for its language.
+        self.size, self.window = np.zeros(len(row), dtype=np.int64), self.lang.astype(np.uint64)
+        for k, bits in enumerate(filters):
+            there &= _passes(bits, code)
+            self.size += there
+            self.window = np.where(there, code, self.window)
+            there = there & linked & np.roll(there, -1)
+            code = scramble(code * np.uint64(3) + np.roll(codes, -1 - k))
+        self.longer = code[there]
 
 
 def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -61,28 +75,72 @@ def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return bits[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _count_buckets(filters: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words, or with a filter of words the pairs that are left."""
-    for batch in slices(batches, limit=SLICE_BYTES):
-        chain = _Chain(batch, filters)
-        codes = chain.pairs[chain.linked] if filters else chain.codes
-        bucket, n = np.unique((codes % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
+def _unpacked(filters: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(f), np.uint8) for f in filters]
+
+
+def _count_buckets(filters: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of one word more than there are filters."""
+    bits = _unpacked(filters)
+    for batch in slices(batches):
+        bucket, n = np.unique((_Chain(batch, bits).longer % np.uint64(BUCKETS)).astype(np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(n)], ["bucket", "n"])
 
 
-def _filter(rows: DataFrame, least: int, filters: list[np.ndarray]) -> np.ndarray:
-    """One bit per bucket, set if its words or pairs occur at least so often."""
-    counts = rows.mapInArrow(partial(_count_buckets, filters), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    place = F.col("bucket") + 1
+def _pack_counts(filters: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of every slice, a row for each part of the buckets."""
+    for batch in _count_buckets(filters, batches):
+        bucket, n = (c.to_numpy() for c in batch.columns)
+        part = np.unique(bucket // _PART)
+        cuts = np.searchsorted(bucket, np.append(part, BUCKETS) * _PART)
+        spans = list(zip(cuts, cuts[1:]))
+        yield pa.RecordBatch.from_pydict({
+            "part": part, "buckets": pa.array([pack_numbers(np.diff(bucket[a:b] % _PART, prepend=0)) for a, b in spans], pa.binary()),
+            "counts": pa.array([pack_numbers(n[a:b]) for a, b in spans], pa.binary())})
+
+
+def _sum_counts(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit per bucket of every part, set if it counts ``least`` or more; the rows of a part follow one another."""
+    last, total = None, np.zeros(_PART, dtype=np.int64)
+
+    def bits() -> pa.RecordBatch:
+        packed = np.packbits(total >= least, bitorder="little")
+        return pa.RecordBatch.from_pydict({"part": [last], "bits": [packed.tobytes()]})
+
+    for batch in batches:
+        for part, buckets, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if part != last:
+                if last is not None:
+                    yield bits()
+                last, total[:] = part, 0
+            total[np.cumsum(unpack_numbers(buckets))] += unpack_numbers(counts)
+    if last is not None:
+        yield bits()
+
+
+def _filter(rows: DataFrame, least: int, filters: list[bytes]) -> np.ndarray:
+    """One bit per bucket, set if its phrases of one word more than there are filters occur at least so often."""
+    counts = rows.mapInArrow(partial(_pack_counts, filters), "part long, buckets binary, counts binary")
     # At most BUCKETS / 8 bytes in all.
-    parts = (counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    parts = counts.repartition("part").sortWithinPartitions("part").mapInArrow(partial(_sum_counts, least), "part long, bits binary").collect()
     bits = np.zeros(BUCKETS // 8, dtype=np.uint8)
     for part, found in parts:
-        bits[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, np.uint8)
+        bits[part * len(found):(part + 1) * len(found)] = np.frombuffer(found, np.uint8)
     return bits
 
 
+def _filters(rows: DataFrame, least: int, longest: int) -> list[bytes]:
+    """The filters for phrases of one word, of two and so on, up to the first that nothing passes."""
+    filters: list[bytes] = []
+    for _ in range(longest):
+        bits = _filter(rows, least, filters)
+        # Compressed, as most are nearly empty.
+        filters.append(zstandard.compress(bits))
+        if not bits.any():
+            break
+    return filters
+
+
 def _texts(words: Words, which: np.ndarray, there: np.ndarray) -> pa.Array:
     """The words with these numbers as text, empty where not ``there``."""
     which = np.where(there, which, 0)
@@ -92,24 +150,18 @@ def _texts(words: Words, which: np.ndarray, there: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(size), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _count_windows(filters: list[np.ndarray], longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_windows(filters: list[bytes], longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the different windows of every slice, one word per column."""
-    for batch in slices(batches, limit=SLICE_BYTES):
-        chain = _Chain(batch, filters)
-        if not len(chain.codes):
+    bits = _unpacked(filters)
+    for batch in slices(batches):
+        chain = _Chain(batch, bits)
+        if not len(chain.size):
             continue
-        # A rare word's window is all padding, so that every word still counts for its language.
-        open_, size = chain.known.copy(), chain.known.astype(np.int64)
-        window = np.where(open_, chain.codes, chain.lang.astype(np.uint64))
-        for k in range(1, longest):
-            open_ &= np.roll(chain.linked, 1 - k)
-            size += open_
-            window = scramble(window * np.uint64(5) + np.where(open_, np.roll(chain.codes, -k), np.uint64(0)))
-        _, first, n = np.unique(window, return_index=True, return_counts=True)
+        _, first, n = np.unique(chain.window, return_index=True, return_counts=True)
         langs = batch.column("lang").dictionary_encode().dictionary
         for begin in range(0, len(first), 10_000):
             at = first[begin:begin + 10_000]
-            columns = [_texts(chain.words, at + k, size[at] > k) for k in range(longest)]
+            columns = [_texts(chain.words, at + k, chain.size[at] > k) for k in range(longest)]
             yield pa.RecordBatch.from_arrays([langs.take(pa.array(chain.lang[at])), *columns, pa.array(n[begin:begin + 10_000])],
                                              ["lang", *(f"w{k + 1}" for k in range(longest)), "n"])
 
@@ -121,9 +173,7 @@ def count_phrases(documents: DataFrame, least: int, longest: int, lang_column: s
     counts all words of the language.
     """
     rows = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    filters: list[np.ndarray] = []
-    for _ in range(2):
-        filters.append(_filter(rows, least, filters))
+    filters = _filters(rows, least, longest)
     names = [f"w{k + 1}" for k in range(longest)]
     schema = ", ".join(f"{c} string" for c in ["lang", *names])
     windows = (rows.mapInArrow(partial(_count_windows, filters, longest), f"{schema}, n long")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from churnlens.llm.collocations import _count_buckets, find_collocations
+from churnlens.llm.collocations import _count_buckets, _count_windows, _filters, find_collocations
 
 
 def by_counting(rows, least, top):
@@ -58,3 +58,14 @@ def test_a_task_needs_little_memory_for_much_text():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
     assert counted == 1_600_000 and peak < 180 << 20
+
+
+def test_rare_phrases_of_frequent_pairs_leave_no_windows(spark):
+    """Made-up text: every pair of its ten words is frequent, and no three words in a row are."""
+    rng = random.Random(5)
+    rows = [("en", " ".join(rng.choice("abcdefghij") for _ in range(1000))) for _ in range(30)]
+    filters = _filters(spark.createDataFrame(rows, "lang string, text string"), 100, 5)
+    batch = pa.RecordBatch.from_pylist([{"lang": lang, "text": text} for lang, text in rows])
+    windows = list(_count_windows(filters, 5, iter([batch])))
+    assert sum(w.num_rows for w in windows) <= 10 + 100
+    assert sum(sum(w.column("n").to_pylist()) for w in windows) == 30_000

@@ -31,7 +31,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Text bytes of one block.
 BLOCK_BYTES = 12 << 20
 # Bytes of tokens decoded at once.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
+# Texts of a block put together at once.
+_TEXTS = 500
 
 
 def read_ranks(text: bytes) -> dict[bytes, int]:
@@ -156,13 +158,17 @@ def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = unpack_numbers(zstandard.decompress(head["numbers"]))
         values = pa.concat_arrays([pa.array([], pa.binary()), *(_unpack_values(t) for t in packs["tokens"].to_pylist())])
         numbers = [np.cumsum(unpack_numbers(n)) for n in packs["numbers"].to_pylist()]
-        at = np.full(order.max(initial=-1) + 1, -1)
+        at = np.full(order.max(initial=-1) + 1, -1, dtype=np.int32)
         at[np.concatenate([np.empty(0, np.int64), *numbers])] = np.arange(len(values))
         if (at < 0).any():
             raise ValueError("a block of texts is incomplete")
-        tokens = _cut(values, at[order], unpack_numbers(head["texts"]))
-        whole = pa.RecordBatch.from_arrays([pa.array(head["ids"], pa.int64()), tokens], ["id", "tokens"])
-        yield from (whole.slice(k, 1000) for k in range(0, len(tokens), 1000))
+        ids, texts = pa.array(head["ids"], pa.int64()), unpack_numbers(head["texts"])
+        ends = np.concatenate(([0], np.cumsum(texts, dtype=np.int64)))
+        # Some texts at a time, as their tokens take far more room than the block.
+        for k in range(0, len(texts), _TEXTS):
+            some = texts[k:k + _TEXTS]
+            tokens = _cut(values, at[order[ends[k]:ends[k + len(some)]]], some)
+            yield pa.RecordBatch.from_arrays([ids.slice(k, _TEXTS), tokens], ["id", "tokens"])
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, id_column: str = "doc_id") -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -43,3 +44,13 @@ def test_numbers_survive_packing():
     numbers = np.array([0, 1, 127, 128, 16383, 16384, 1 << 21, 1 << 28, 5])
     assert unpack_numbers(pack_numbers(numbers)).tolist() == numbers.tolist()
     assert len(unpack_numbers(b"")) == 0
+
+
+def test_packing_many_numbers_needs_little_memory():
+    numbers = np.random.default_rng(1).integers(0, 1 << np.arange(3_000_000) % 31, dtype=np.int32)
+    tracemalloc.start()
+    packed = pack_numbers(numbers)
+    found = unpack_numbers(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == numbers).all() and peak < 60 << 20

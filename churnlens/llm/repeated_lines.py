@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, combinations, groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
+from churnlens.llm.packed import pack_numbers, unpack_numbers
 from churnlens.llm.rows import numbered
 from churnlens.llm.words import WORD_BYTES, Words, scramble, slices, split_words
 from churnlens.session import work_root
@@ -40,8 +42,14 @@ _SKETCH = 4
 _SKETCH_COLUMNS = [f"sketch_{k}" for k in range(_SKETCH)]
 # One text in so many is read to learn which word pairs are common, and how many of those are kept.
 _SAMPLE, _COMMON_PAIRS = 4, 1 << 18
+# Codes have so many bits for their part, which one task sorts at once, and so many within it.
+_PART_BITS, _CODE_BITS = 10, 30
+# What a packed line is known by; two that share it are told apart by their whole keys.
+_SHORT_KEY = "key & 4294967295"
+# Codes that a task packs together.
+_HELD_CODES = 1 << 19
 # In larger groups, lines are first compared with one of them only.
-_FEW = 16
+_FEW = 4
 # Line keys remembered by a task so that it copies equal lines once.
 _SEEN_KEYS = 1 << 20
 # Up to this many line keys are handed to all tasks to find their texts; more are joined by a shuffle.
@@ -101,31 +109,44 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _quadruples(codes: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """``_QUADRUPLES`` negative numbers for every line, given the lines of all words in order.
+    """``_QUADRUPLES`` numbers for every line, given the lines of all words in order.
 
-    Each stands for the four words that come first in four orders of all
-    words.  A word that occurs again in a line counts as another word.
+    Each stands for the four words that come first in four orders of all words, and for
+    the order in which they stand in the line, which edits keep and other lines seldom
+    share.  A word that occurs again in a line counts as another word.
     """
     begins = np.flatnonzero(np.diff(line, prepend=-1))
-    # Upper bits for a line's number, the others for the word.
-    bits = np.uint64(26)
-    number = np.repeat(np.arange(len(begins), dtype=np.uint64), np.diff(np.append(begins, len(line))))
-    word = number << np.uint64(64) - bits | codes >> bits
+    sizes = np.diff(np.append(begins, len(line)))
+    number = np.repeat(np.arange(len(begins), dtype=np.uint64), sizes)
+    # The place in the line in 8 bits, exact up to 256 words.
+    place = np.arange(len(line)) - np.repeat(begins, sizes)
+    place = place * 256 // np.repeat(np.maximum(sizes, 256), sizes)
+    # Line, word and place in one number, as numbers are sorted fastest.
+    word = number << np.uint64(38) | codes >> np.uint64(34) << np.uint64(8) | place.astype(np.uint64)
     word.sort()
+    place = (word & np.uint64(255)).astype(np.uint32)
+    word >>= np.uint64(8)
     at = np.arange(len(word))
     again = at - np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, at, 0))
-    word = (scramble((word << bits) + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    word = (scramble((word << np.uint64(34)) + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
     found = np.empty((len(begins), _QUADRUPLES), np.uint64)
     for k, orders in enumerate(_ORDERS):
-        code = np.full(len(begins), k, np.uint64)
+        code, places = np.full(len(begins), k, np.uint64), []
         for order in orders:
-            code = scramble(code + np.minimum.reduceat(word * order, begins))
-        found[:, k] = code | np.uint64(1 << 63)
-    return found.view(np.int64)
+            ordered = word * order
+            ordered &= np.uint32(0xFFFFFF00)
+            ordered |= place
+            least = np.minimum.reduceat(ordered, begins)
+            code = scramble(code + (least >> np.uint32(8)))
+            places.append(least & np.uint32(255))
+        for a, b in combinations(places, 2):
+            code = code * np.uint64(2) + (a < b)
+        found[:, k] = scramble(code)
+    return found
 
 
-def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``pair, key`` for the first word pairs of every short line, rare ones first, and the quadruples of every long one.
+def _first_codes(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes, and the key of each one's line, for the first word pairs of every short line, rare ones first, and the quadruples of every long one.
 
     ``common`` has the codes and counts of common pairs; if it is None, all pairs of short lines are given and no quadruples.
     """
@@ -147,9 +168,7 @@ def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -
         # A line just short enough may be similar to a longer one, so it has quadruples too.
         long = np.flatnonzero((chosen & (counts >= LEAST_SIMILARITY * (_SHORT + 1) - 1e-9))[line]) if common is not None else ()
         if len(long):
-            quadruples = _quadruples(codes[long], line[long])
-            yield pa.RecordBatch.from_arrays([pa.array(quadruples.ravel()), pa.array(np.repeat(key[np.unique(line[long])], _QUADRUPLES))],
-                                             ["pair", "key"])
+            yield _quadruples(codes[long], line[long]).ravel(), np.repeat(key[np.unique(line[long])], _QUADRUPLES)
         chosen &= counts <= _SHORT
         at = np.flatnonzero((line[1:] == line[:-1]) & chosen[line[1:]])
         pair = scramble(codes[at] * np.uint64(3) + codes[at + 1]) >> np.uint64(32)
@@ -162,8 +181,43 @@ def _first_pairs(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -
         keep = np.diff(pair, prepend=np.uint64(2**64 - 1)) != 0
         if common is not None:
             keep &= place <= 2 * _allowed(counts[line])
-        yield pa.RecordBatch.from_arrays([pa.array((pair[keep] & np.uint64((1 << 36) - 1)).view(np.int64)), pa.array(key[line[keep]])],
-                                         ["pair", "key"])
+        yield pair[keep] & np.uint64((1 << 32) - 1), key[line[keep]]
+
+
+def _all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair, _ in _first_codes(batches, None):
+        yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64))], ["pair"])
+
+
+def _pack_codes(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The codes of many lines, a row for each ``part`` of them: sorted ``codes`` as differences, and 32 bits of each one's line key."""
+    held, size = [], 0
+    for found in chain(_first_codes(batches, common), [None]):
+        if found is not None:
+            held.append((scramble(found[0] + np.uint64(1)) >> np.uint64(64 - _PART_BITS - _CODE_BITS), found[1].astype(np.uint32)))
+            size += len(found[0])
+        if not size or found is not None and size < _HELD_CODES:
+            continue
+        code, key = (np.concatenate(x) for x in zip(*held))
+        held, size = [], 0
+        order = np.argsort(code)
+        code, key = code[order].view(np.int64), key[order]
+        part = np.unique(code >> _CODE_BITS)
+        cuts = np.searchsorted(code, np.append(part, 1 << _PART_BITS) << _CODE_BITS)
+        spans = list(zip(part.tolist(), cuts, cuts[1:]))
+        yield pa.RecordBatch.from_pydict({
+            "part": part, "codes": pa.array([pack_numbers(np.diff(code[a:b], prepend=p << _CODE_BITS)) for p, a, b in spans], pa.binary()),
+            "lines": pa.array([key[a:b].tobytes() for _, a, b in spans], pa.binary())})
+
+
+def _unpack_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Every part, and the codes that two lines or more share there: sorted numbers of a code and 32 bits for the line."""
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+    for part, members in groupby(rows, itemgetter(0)):
+        found = np.unique(np.concatenate([np.cumsum(unpack_numbers(codes), dtype=np.uint64) << np.uint64(32) | np.frombuffer(lines, np.uint32)
+                                          for _, codes, lines in members]))
+        same = np.diff(found >> np.uint64(32)) == 0
+        yield part, found[np.append(same, False) | np.insert(same, 0, False)]
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -184,13 +238,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
-    """Links ``x, y`` between the lines of every ``pair``.
+    """Links ``x, y`` between the lines that share a code, each given by the lower 32 bits of its key.
 
-    In groups of over ``few`` lines only the first is linked to all; their lines follow as ``pair, x``.
+    In groups of over ``few`` lines only the first is linked to all; their lines follow as ``code, x``.
     """
-    for rows, _, _ in _whole_groups(batches):
-        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(axis=1)))]
-        begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+    for part, rows in _unpack_codes(batches):
+        code, line = (rows >> np.uint64(32)).astype(np.int64) + (part << _CODE_BITS), (rows & np.uint64((1 << 32) - 1)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(code, prepend=-1))
         sizes = np.diff(np.append(begins, len(rows)))
         begin, end = np.repeat(begins, sizes), np.repeat(begins + sizes, sizes)
         large = np.flatnonzero(end - begin > few)
@@ -201,15 +255,16 @@ def _meetings(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.Record
             y.append(at + lag)
             lag += 1
         x, y = np.concatenate(x), np.concatenate(y)
-        links = np.unique(rows[np.stack((x, y), axis=1)[x != y], 1], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(links), pa.int64()), pa.array(links[:, 0]), pa.array(links[:, 1])], ["pair", "x", "y"])
-        yield pa.RecordBatch.from_arrays([pa.array(rows[large, 0]), pa.array(rows[large, 1]), pa.nulls(len(large), pa.int64())], ["pair", "x", "y"])
+        links = np.unique((line[x] << 32 | line[y]).view(np.uint64)[x != y])
+        x, y = (links >> np.uint64(32)).astype(np.int64), (links & np.uint64((1 << 32) - 1)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(links), pa.int64()), pa.array(x), pa.array(y)], ["code", "x", "y"])
+        yield pa.RecordBatch.from_arrays([pa.array(code[large]), pa.array(line[large]), pa.nulls(len(large), pa.int64())], ["code", "x", "y"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``x, y`` between lines of one pair that may be similar and have different roots.
+    """Links ``x, y`` between lines of one code that may be similar and have different roots.
 
-    Rows are ``pair, n_words, key, root`` and the sketch, sorted by pair and length.
+    Rows are ``code, n_words, key, root`` and the sketch, sorted by code and length.
     """
     for rows, _, end in _whole_groups(batches):
         at, lag, links = np.arange(len(rows)), 1, [np.empty((0, 2), np.int64)]
@@ -292,29 +347,30 @@ def _similar(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _near(links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The links ``x, y`` between lines whose lengths and sketches allow them to be similar."""
+    """The links ``x, y`` between lines whose lengths and sketches allow them to be similar, by their whole keys."""
     for k in "xy":
-        links = links.join(distinct.select(F.col("key").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("n_words", *_SKETCH_COLUMNS)]), k)
+        links = links.join(distinct.select(F.expr(_SHORT_KEY).alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("key", "n_words", *_SKETCH_COLUMNS)]), k)
     most = _allowed(F.greatest("n_words_x", "n_words_y"))
     bits = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in _SKETCH_COLUMNS)
-    return links.where((F.abs(F.col("n_words_x") - F.col("n_words_y")) <= most) & (bits <= 2 * most)).select("x", "y")
+    return (links.where((F.abs(F.col("n_words_x") - F.col("n_words_y")) <= most) & (bits <= 2 * most))
+            .select(F.col("key_x").alias("x"), F.col("key_y").alias("y")))
 
 
 def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links ``a, b`` that join the lines between which a chain of similar ones runs."""
-    pairs = "pair long, key long"
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE)) == 0).select("text")
-    common = (sample.mapInArrow(partial(_first_pairs, common=None), pairs).groupBy("pair").count().where("count > 1")
+    common = (sample.mapInArrow(_all_pairs, "pair long").groupBy("pair").count().where("count > 1")
               .orderBy(F.desc("count")).limit(_COMMON_PAIRS).toArrow())
     common = np.stack([common.column(c).to_numpy() for c in ("pair", "count")])
-    first = texts.select("text").mapInArrow(partial(_first_pairs, common=common), pairs)
-    met = (first.repartition("pair").sortWithinPartitions("pair", "key")
-           .mapInArrow(partial(_meetings, few=_FEW), "pair long, x long, y long").checkpoint())
-    similar = _similar(texts, _near(met.where("pair IS NULL").select("x", "y").distinct(), distinct).checkpoint())
+    codes = texts.select("text").mapInArrow(partial(_pack_codes, common=common), "part long, codes binary, lines binary")
+    met = (codes.repartition("part").sortWithinPartitions("part")
+           .mapInArrow(partial(_meetings, few=_FEW), "code long, x long, y long").checkpoint())
+    similar = _similar(texts, _near(met.where("code IS NULL").select("x", "y").distinct(), distinct).checkpoint())
     roots = connected_components(similar).withColumnRenamed("node", "key")
-    large = met.where("pair IS NOT NULL").select("pair", F.col("x").alias("key")).join(distinct, "key").join(roots, "key", "left")
-    rest = (large.select("pair", "n_words", "key", F.coalesce("root", "key").alias("root"), *_SKETCH_COLUMNS)
-            .repartition("pair").sortWithinPartitions("pair", "n_words").mapInArrow(_candidates, "x long, y long").distinct().checkpoint())
+    large = (met.where("code IS NOT NULL").select("code", "x").join(distinct.withColumn("x", F.expr(_SHORT_KEY)), "x")
+             .join(roots, "key", "left"))
+    rest = (large.select("code", "n_words", "key", F.coalesce("root", "key").alias("root"), *_SKETCH_COLUMNS)
+            .repartition("code").sortWithinPartitions("code", "n_words").mapInArrow(_candidates, "x long, y long").distinct().checkpoint())
     return similar if rest.isEmpty() else similar.union(_similar(texts, rest))
 
 

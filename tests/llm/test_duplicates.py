@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from llm_rows import ROWS
 
@@ -126,3 +127,17 @@ def test_long_lines_with_a_fifth_of_their_words_changed_are_found(spark, tmp_pat
     found = repeated_lines.find_repeated_lines(spark.read.parquet(path)).first().repeated
     assert set(found) <= set(range(1, 800, 2))
     assert len(found) >= 0.98 * 400
+
+
+def test_near_copies_of_a_line_are_packed_and_linked_in_proportion():
+    # Lines made up for this test: one text of 40 words with another word changed in each copy.
+    words = [f"w{k}" for k in range(40)]
+    lines = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(16)]
+    texts = pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})
+    packed = list(repeated_lines._pack_codes(iter([texts]), np.zeros((2, 0), np.int64)))
+    codes = len(lines) * repeated_lines._QUADRUPLES
+    assert sum(len(x) for b in packed for c in ("codes", "lines") for x in b.column(c).to_pylist()) <= 10 * codes
+    links = [x for b in repeated_lines._meetings(iter(packed), repeated_lines._FEW) for x in zip(*(b.column(c).to_pylist() for c in "xy")) if None not in x]
+    assert len({y for link in links for y in link}) == 16
+    # All pairs would be 120.
+    assert len(set(links)) < 4 * len(lines)

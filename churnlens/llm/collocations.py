@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _WORD[list(b" \t")] = False
 BUCKETS = 1 << 26
 # Buckets that are summed together.
 _PART = 1 << 20
+# Different windows that a task holds before it writes them.
+_HELD_WINDOWS = 1 << 18
 
 
 class _Chain:
@@ -60,7 +63,7 @@ class _Chain:
         linked[-1:] = False
         there = np.ones(len(row), dtype=bool)
         # A rare word's window is empty, so that every word still counts for its language.
-        self.size, self.window = np.zeros(len(row), dtype=np.int64), self.lang.astype(np.uint64)
+        self.size, self.window = np.zeros(len(row), dtype=np.int64), seeds[self.lang]
         for k, bits in enumerate(filters):
             there &= _passes(bits, code)
             self.size += there
@@ -151,19 +154,32 @@ def _texts(words: Words, which: np.ndarray, there: np.ndarray) -> pa.Array:
 
 
 def _count_windows(filters: list[bytes], longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the different windows of every slice, one word per column."""
+    """Count the different windows of a task, one word per column; each is written once for all slices that have it."""
     bits = _unpacked(filters)
-    for batch in slices(batches):
-        chain = _Chain(batch, bits)
-        if not len(chain.size):
-            continue
-        _, first, n = np.unique(chain.window, return_index=True, return_counts=True)
-        langs = batch.column("lang").dictionary_encode().dictionary
-        for begin in range(0, len(first), 10_000):
-            at = first[begin:begin + 10_000]
-            columns = [_texts(chain.words, at + k, chain.size[at] > k) for k in range(longest)]
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(chain.lang[at])), *columns, pa.array(n[begin:begin + 10_000])],
-                                             ["lang", *(f"w{k + 1}" for k in range(longest)), "n"])
+    names = ["lang", *(f"w{k + 1}" for k in range(longest))]
+    # Sorted codes of the windows held, the number of each one's row, and counts and words by row.
+    codes, rows, counts, texts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
+    for batch in chain(slices(batches), [None]):
+        if batch is not None:
+            found = _Chain(batch, bits)
+            window, first, n = np.unique(found.window, return_index=True, return_counts=True)
+            at = np.searchsorted(codes, window)
+            new = np.searchsorted(codes, window, side="right") == at
+            counts[rows[at[~new]]] += n[~new]
+            codes = np.insert(codes, at[new], window[new])
+            rows = np.insert(rows, at[new], len(counts) + np.arange(new.sum()))
+            counts = np.append(counts, n[new])
+            langs = batch.column("lang").dictionary_encode().dictionary
+            for begin in range(0, new.sum(), 10_000):
+                at = first[new][begin:begin + 10_000]
+                columns = [_texts(found.words, at + k, found.size[at] > k) for k in range(longest)]
+                texts.append(pa.RecordBatch.from_arrays([langs.take(pa.array(found.lang[at])), *columns], names))
+        if batch is None or len(counts) > _HELD_WINDOWS:
+            begin = 0
+            for part in texts:
+                yield part.append_column("n", pa.array(counts[begin:begin + part.num_rows]))
+                begin += part.num_rows
+            codes, rows, counts, texts = codes[:0], rows[:0], counts[:0], []
 
 
 def count_phrases(documents: DataFrame, least: int, longest: int, lang_column: str = "lang") -> DataFrame:

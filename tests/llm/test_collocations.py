@@ -3,10 +3,12 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
-from churnlens.llm.collocations import _count_buckets, _count_windows, _filters, find_collocations
+from churnlens.llm.collocations import BUCKETS, _count_buckets, _count_windows, _filters, find_collocations
 
 
 def by_counting(rows, least, top):
@@ -69,3 +71,14 @@ def test_rare_phrases_of_frequent_pairs_leave_no_windows(spark):
     windows = list(_count_windows(filters, 5, iter([batch])))
     assert sum(w.num_rows for w in windows) <= 10 + 100
     assert sum(sum(w.column("n").to_pylist()) for w in windows) == 30_000
+
+
+def test_windows_of_many_slices_are_written_once():
+    everything = [zstandard.compress(np.full(BUCKETS // 8, 255, np.uint8))] * 3
+    # Made up for the test; the languages come in another order in the second batch.
+    batches = [pa.RecordBatch.from_pydict({"lang": langs, "text": ["red green blue. red", "red green"]}) for langs in (["en", "de"], ["de", "en"])]
+    rows = [row for batch in _count_windows(everything, 3, iter(batches * 5)) for row in batch.to_pylist()]
+    found = {(r["lang"], r["w1"], r["w2"], r["w3"]): r["n"] for r in rows}
+    windows = {("red", "green", "blue"): 5, ("green", "blue", ""): 5, ("blue", "", ""): 5, ("red", "", ""): 5, ("red", "green", ""): 5, ("green", "", ""): 5}
+    assert found == {(lang, *words): n for lang in ("en", "de") for words, n in windows.items()}
+    assert len(rows) == len(found)

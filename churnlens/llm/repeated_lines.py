@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, combinations, groupby
-from operator import itemgetter
+from operator import itemgetter, ne
 from os.path import commonprefix
 
 import numpy as np
@@ -75,10 +75,10 @@ def _keys(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return scramble(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def _sketches(codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+def _sketches(codes: np.ndarray, begins: np.ndarray, size: int = _SKETCH) -> np.ndarray:
     """For every line, bits that tell whether an odd number of its words fall on them; an edit flips two at most."""
-    bits = np.zeros((len(codes), _SKETCH), np.uint64)
-    bits[np.arange(len(codes)), codes >> np.uint64(32) & np.uint64(_SKETCH - 1)] = np.uint64(1) << (codes >> np.uint64(40) & np.uint64(63))
+    bits = np.zeros((len(codes), size), np.uint64)
+    bits[np.arange(len(codes)), codes >> np.uint64(32) & np.uint64(size - 1)] = np.uint64(1) << (codes >> np.uint64(40) & np.uint64(63))
     return np.bitwise_xor.reduceat(bits, begins, axis=0) if len(begins) else bits
 
 
@@ -102,10 +102,10 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros((len(row), _SKETCH), np.uint64)
         sketch[worded] = _sketches(codes, first[:-1][worded])
         yield pa.RecordBatch.from_arrays(
-            [part.column("id").take(rows), part.column("row_id").take(rows), pa.array(lines[row[keep]]), pa.array(line[keep]),
+            [part.column("id").take(rows), part.column("row_id").take(rows), part.column("text_code").take(rows), pa.array(lines[row[keep]]), pa.array(line[keep]),
              pa.array(key[keep], mask=~worded[keep]), pa.array(np.diff(first)[keep]),
              *(pa.array(sketch[keep, k].view(np.int64)) for k in range(_SKETCH))],
-            ["id", "row_id", "n_lines", "line", "key", "n_words", *_SKETCH_COLUMNS])
+            ["id", "row_id", "text_code", "n_lines", "line", "key", "n_words", *_SKETCH_COLUMNS])
 
 
 def _quadruples(codes: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -129,11 +129,11 @@ def _quadruples(codes: np.ndarray, line: np.ndarray) -> np.ndarray:
     at = np.arange(len(word))
     again = at - np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, at, 0))
     word = (scramble((word << np.uint64(34)) + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-    found = np.empty((len(begins), _QUADRUPLES), np.uint64)
+    found, ordered = np.empty((len(begins), _QUADRUPLES), np.uint64), np.empty_like(word)
     for k, orders in enumerate(_ORDERS):
         code, places = np.full(len(begins), k, np.uint64), []
         for order in orders:
-            ordered = word * order
+            np.multiply(word, order, out=ordered)
             ordered &= np.uint32(0xFFFFFF00)
             ordered |= place
             least = np.minimum.reduceat(ordered, begins)
@@ -151,9 +151,9 @@ def _first_codes(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -
     ``common`` has the codes and counts of common pairs; if it is None, all pairs of short lines are given and no quadruples.
     """
     # How common a pair is, by the upper 24 bits of its 32-bit code.
-    level = np.zeros(1 << 24, np.uint64)
+    level = np.zeros(1 << 24, np.uint8)
     if common is not None:
-        np.maximum.at(level, common[0] >> 8, np.minimum(np.log2(common[1]), 15).astype(np.uint64))
+        np.maximum.at(level, common[0] >> 8, np.minimum(np.log2(common[1]), 15).astype(np.uint8))
     seen: set[int] = set()
     for part in slices(batches):
         words = split_words(part.column("text"))
@@ -173,7 +173,7 @@ def _first_codes(batches: Iterator[pa.RecordBatch], common: np.ndarray | None) -
         at = np.flatnonzero((line[1:] == line[:-1]) & chosen[line[1:]])
         pair = scramble(codes[at] * np.uint64(3) + codes[at + 1]) >> np.uint64(32)
         # Line, level and code in one number, as numbers are sorted fastest.
-        pair |= level[pair >> np.uint64(8)] << np.uint64(32) | line[at].astype(np.uint64) << np.uint64(36)
+        pair |= level[pair >> np.uint64(8)].astype(np.uint64) << np.uint64(32) | line[at].astype(np.uint64) << np.uint64(36)
         pair.sort()
         line = (pair >> np.uint64(36)).astype(np.int64)
         begins = np.flatnonzero(np.diff(line, prepend=-1))
@@ -204,10 +204,14 @@ def _pack_codes(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterat
         code, key = code[order].view(np.int64), key[order]
         part = np.unique(code >> _CODE_BITS)
         cuts = np.searchsorted(code, np.append(part, 1 << _PART_BITS) << _CODE_BITS)
-        spans = list(zip(part.tolist(), cuts, cuts[1:]))
+        steps = np.diff(code, prepend=0)
+        steps[cuts[:-1]] = code[cuts[:-1]] - (part << _CODE_BITS)
+        # All parts are packed at once; a number ends at a byte below 128.
+        packed = np.frombuffer(pack_numbers(steps), np.uint8)
+        ends = np.append(0, np.flatnonzero(packed < 128) + 1)[cuts]
         yield pa.RecordBatch.from_pydict({
-            "part": part, "codes": pa.array([pack_numbers(np.diff(code[a:b], prepend=p << _CODE_BITS)) for p, a, b in spans], pa.binary()),
-            "lines": pa.array([key[a:b].tobytes() for _, a, b in spans], pa.binary())})
+            "part": part, "codes": pa.array([packed[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+            "lines": pa.array([key[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _unpack_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -261,13 +265,13 @@ def _meetings(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([pa.array(code[large]), pa.array(line[large]), pa.nulls(len(large), pa.int64())], ["code", "x", "y"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``x, y`` between lines of one code that may be similar and have different roots.
+def _near_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``code, n_words, key, root, text_code`` of the lines that may be similar to one of another root in their code's group.
 
-    Rows are ``code, n_words, key, root`` and the sketch, sorted by code and length.
+    Rows have the sketch too, and are sorted by code and length.
     """
     for rows, _, end in _whole_groups(batches):
-        at, lag, links = np.arange(len(rows)), 1, [np.empty((0, 2), np.int64)]
+        at, lag, found = np.arange(len(rows)), 1, np.zeros(len(rows), bool)
         while len(at := at[at + lag < end[at]]):
             most = _allowed(rows[at + lag, 1])
             near = rows[at + lag, 1] - rows[at, 1] <= most
@@ -275,11 +279,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, most = at[near], most[near]
             apart = rows[at, 3] != rows[at + lag, 3]
             a, most = at[apart], most[apart]
-            a = a[np.bitwise_count((rows[a, 4:] ^ rows[a + lag, 4:]).view(np.uint64)).sum(axis=1) <= 2 * most]
-            links.append(np.sort(np.stack((rows[a, 2], rows[a + lag, 2]), axis=1), axis=1))
+            a = a[np.bitwise_count((rows[a, 5:] ^ rows[a + lag, 5:]).view(np.uint64)).sum(axis=1) <= 2 * most]
+            found[a] = found[a + lag] = True
             lag += 1
-        found = np.unique(np.concatenate(links), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["x", "y"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[found, k]) for k in range(5)], ["code", "n_words", "key", "root", "text_code"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -328,36 +331,66 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return distance
 
 
+def _alike(a: list, b: list) -> bool:
+    most = _allowed(max(len(a), len(b)))
+    # Most similar lines only have some words replaced, which is seen at once.
+    return len(a) == len(b) and sum(map(ne, a, b)) <= most or edit_distance(a, b) <= most
+
+
 def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(*([text.split() for text in batch.column(k).to_pylist()] for k in ("text_x", "text_y")))
-        similar = pa.array([edit_distance(a, b) <= _allowed(max(len(a), len(b))) for a, b in pairs], pa.bool_())
+        similar = pa.array([_alike(a, b) for a, b in pairs], pa.bool_())
         yield pa.RecordBatch.from_arrays([batch.column("x").filter(similar), batch.column("y").filter(similar)], ["a", "b"])
 
 
-def _similar(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """The links ``x, y`` whose lines are similar, as ``a, b``."""
-    needed = links.select(F.col("x").alias("key")).union(links.select("y")).distinct()
-    small = needed.count() <= _BROADCAST_KEYS
-    wanted = np.sort(needed.toArrow().column("key").to_numpy()) if small else None
-    found = texts.select("text").mapInArrow(partial(_line_texts, wanted=wanted), "key long, line_text string")
-    found = (found if small else found.join(needed, "key", "left_semi")).groupBy("key").agg(F.min("line_text").alias("line_text"))
-    x, y = (found.select(F.col("key").alias(k), F.col("line_text").alias(f"text_{k}")) for k in "xy")
-    return links.join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long").checkpoint()
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` between similar lines of one code, fewer than it has lines: each joins two roots that were apart.
+
+    Rows are ``code, n_words, key, root, line_text``, sorted by code and length.
+    """
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+    for _, members in groupby(rows, itemgetter(0)):
+        _, sizes, keys, roots, texts = zip(*members)
+        sizes, root, lines = np.array(sizes), np.unique(roots, return_inverse=True)[1], [text.split() for text in texts]
+        words = split_words(pa.array(texts))
+        # Here a wide sketch costs nothing, and few unlike lines pass it.
+        sketch = _sketches(words.codes(), words.first[:-1], 4 * _SKETCH)
+        ends = np.searchsorted(sizes - _allowed(sizes), sizes, side="right")
+        links = []
+        for i, end in enumerate(ends.tolist()):
+            bits = np.bitwise_count(sketch[i + 1:end] ^ sketch[i]).sum(axis=1)
+            for j in (i + 1 + np.flatnonzero((root[i + 1:end] != root[i]) & (bits <= 2 * _allowed(sizes[i + 1:end])))).tolist():
+                if root[i] != root[j] and _alike(lines[i], lines[j]):
+                    links.append((keys[i], keys[j]))
+                    root[root == root[j]] = root[i]
+        yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in range(2)], ["a", "b"])
+
+
+def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``key, line_text`` for ``lines(key, text_code)``, each of which stands in a text of that code."""
+    needed = lines.distinct().checkpoint()
+    if needed.count() > _BROADCAST_KEYS:
+        found = texts.select("text").mapInArrow(partial(_line_texts, wanted=None), "key long, line_text string").join(needed, "key", "left_semi")
+    else:
+        wanted = np.sort(needed.select("key").toArrow().column("key").to_numpy())
+        within = texts.join(F.broadcast(needed.select("text_code").distinct()), "text_code", "left_semi")
+        found = within.select("text").mapInArrow(partial(_line_texts, wanted=wanted), "key long, line_text string")
+    return found.groupBy("key").agg(F.min("line_text").alias("line_text"))
 
 
 def _near(links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The links ``x, y`` between lines whose lengths and sketches allow them to be similar, by their whole keys."""
+    """The links ``x, y`` between lines whose lengths and sketches allow them to be similar, by their whole keys, and their text codes."""
     for k in "xy":
-        links = links.join(distinct.select(F.expr(_SHORT_KEY).alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("key", "n_words", *_SKETCH_COLUMNS)]), k)
+        links = links.join(distinct.select(F.expr(_SHORT_KEY).alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("key", "text_code", "n_words", *_SKETCH_COLUMNS)]), k)
     most = _allowed(F.greatest("n_words_x", "n_words_y"))
     bits = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in _SKETCH_COLUMNS)
     return (links.where((F.abs(F.col("n_words_x") - F.col("n_words_y")) <= most) & (bits <= 2 * most))
-            .select(F.col("key_x").alias("x"), F.col("key_y").alias("y")))
+            .select(F.col("key_x").alias("x"), F.col("key_y").alias("y"), "text_code_x", "text_code_y"))
 
 
 def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join the lines between which a chain of similar ones runs."""
+    """``node, root`` for every line with a similar one; a chain of similar ones runs between all lines of a root."""
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(_SAMPLE)) == 0).select("text")
     common = (sample.mapInArrow(_all_pairs, "pair long").groupBy("pair").count().where("count > 1")
               .orderBy(F.desc("count")).limit(_COMMON_PAIRS).toArrow())
@@ -365,13 +398,22 @@ def _similar_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     codes = texts.select("text").mapInArrow(partial(_pack_codes, common=common), "part long, codes binary, lines binary")
     met = (codes.repartition("part").sortWithinPartitions("part")
            .mapInArrow(partial(_meetings, few=_FEW), "code long, x long, y long").checkpoint())
-    similar = _similar(texts, _near(met.where("code IS NULL").select("x", "y").distinct(), distinct).checkpoint())
-    roots = connected_components(similar).withColumnRenamed("node", "key")
+    near = _near(met.where("code IS NULL").select("x", "y").distinct(), distinct).checkpoint()
+    found = _texts_of(texts, near.selectExpr("x AS key", "text_code_x AS text_code").union(near.select("y", "text_code_y")))
+    x, y = (found.select(F.col("key").alias(k), F.col("line_text").alias(f"text_{k}")) for k in "xy")
+    similar = near.select("x", "y").join(x, "x").join(y, "y").mapInArrow(_similar_pairs, "a long, b long")
+    roots = connected_components(similar)
+
     large = (met.where("code IS NOT NULL").select("code", "x").join(distinct.withColumn("x", F.expr(_SHORT_KEY)), "x")
-             .join(roots, "key", "left"))
-    rest = (large.select("code", "n_words", "key", F.coalesce("root", "key").alias("root"), *_SKETCH_COLUMNS)
-            .repartition("code").sortWithinPartitions("code", "n_words").mapInArrow(_candidates, "x long, y long").distinct().checkpoint())
-    return similar if rest.isEmpty() else similar.union(_similar(texts, rest))
+             .join(roots.withColumnRenamed("node", "key"), "key", "left"))
+    columns = "code long, n_words long, key long, root long, text_code long"
+    apart = (large.select("code", "n_words", "key", F.coalesce("root", "key").alias("root"), "text_code", *_SKETCH_COLUMNS)
+             .repartition("code").sortWithinPartitions("code", "n_words").mapInArrow(_near_lines, columns).checkpoint())
+    if apart.isEmpty():
+        return roots
+    more = (apart.join(_texts_of(texts, apart.select("key", "text_code")), "key").select("code", "n_words", "key", "root", "line_text")
+            .repartition("code").sortWithinPartitions("code", "n_words").mapInArrow(_joining_links, "a long, b long"))
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id", row_column: str | None = None) -> DataFrame:
@@ -388,12 +430,13 @@ def find_repeated_lines(documents: DataFrame, id_column: str = "doc_id", row_col
     work_root(documents.sparkSession)
     number = F.monotonically_increasing_id() if row_column is None else F.col(row_column)
     texts = documents.select(F.col("text").cast("string").alias("text"), F.col(id_column).cast("long").alias("id"), number.alias("row_id"))
+    texts = texts.withColumn("text_code", F.xxhash64("text"))
     sketch = "".join(f", {c} long" for c in _SKETCH_COLUMNS)
-    lines = texts.mapInArrow(_line_rows, f"id long, row_id long, n_lines long, line long, key long, n_words long{sketch}").checkpoint()
+    lines = texts.mapInArrow(_line_rows, f"id long, row_id long, text_code long, n_lines long, line long, key long, n_words long{sketch}").checkpoint()
     distinct = (lines.where("key IS NOT NULL").groupBy("key")
-                .agg(F.min(F.struct("row_id", "line")).alias("place"), *[F.first(c).alias(c) for c in ("n_words", *_SKETCH_COLUMNS)])
+                .agg(F.min(F.struct("row_id", "line")).alias("place"), *[F.first(c).alias(c) for c in ("text_code", "n_words", *_SKETCH_COLUMNS)])
                 .checkpoint())
-    roots = connected_components(_similar_lines(texts, distinct))
+    roots = _similar_lines(texts, distinct)
 
     grouped = distinct.join(roots, distinct.key == roots.node, "left").select("key", "place", F.coalesce("root", "key").alias("root"))
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))

@@ -141,3 +141,14 @@ def test_near_copies_of_a_line_are_packed_and_linked_in_proportion():
     assert len({y for link in links for y in link}) == 16
     # All pairs would be 120.
     assert len(set(links)) < 4 * len(lines)
+
+
+def test_similar_lines_of_a_large_group_are_joined_by_few_links():
+    # Lines made up for this test: 40 with one other word each, and 40 that share only a passage of two thirds.
+    words = [f"w{k}" for k in range(60)]
+    alike = [" ".join([*words[:k], f"new{k}", *words[k + 1:]]) for k in range(40)]
+    unlike = [" ".join([f"own{k}x{i}" for i in range(20)] + words[20:]) for k in range(40)]
+    rows = pa.RecordBatch.from_pydict({"code": [5] * 80, "n_words": [60] * 80, "key": range(80), "root": range(80), "line_text": alike + unlike})
+    links = [link for b in repeated_lines._joining_links(iter([rows])) for link in zip(*(c.to_pylist() for c in b.columns))]
+    # All pairs would be 780.
+    assert len(links) == 39 and {key for link in links for key in link} == set(range(40))

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -41,6 +43,8 @@ BUCKETS = 1 << 26
 _PART = 1 << 20
 # Different windows that a task holds before it writes them.
 _HELD_WINDOWS = 1 << 18
+# Parts of a language's windows, each summed by one task.
+_WINDOW_PARTS = 256
 
 
 class _Chain:
@@ -154,9 +158,9 @@ def _texts(words: Words, which: np.ndarray, there: np.ndarray) -> pa.Array:
 
 
 def _count_windows(filters: list[bytes], longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the different windows of a task, one word per column; each is written once for all slices that have it."""
+    """Count the different windows of a task, one word per column, and name the part each belongs to; each is written once for all slices that have it."""
     bits = _unpacked(filters)
-    names = ["lang", *(f"w{k + 1}" for k in range(longest))]
+    names = ["lang", "part", *(f"w{k + 1}" for k in range(longest))]
     # Sorted codes of the windows held, the number of each one's row, and counts and words by row.
     codes, rows, counts, texts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
     for batch in chain(slices(batches), [None]):
@@ -173,7 +177,8 @@ def _count_windows(filters: list[bytes], longest: int, batches: Iterator[pa.Reco
             for begin in range(0, new.sum(), 10_000):
                 at = first[new][begin:begin + 10_000]
                 columns = [_texts(found.words, at + k, found.size[at] > k) for k in range(longest)]
-                texts.append(pa.RecordBatch.from_arrays([langs.take(pa.array(found.lang[at])), *columns], names))
+                part = (window[new][begin:begin + 10_000] % np.uint64(_WINDOW_PARTS)).astype(np.int64)
+                texts.append(pa.RecordBatch.from_arrays([langs.take(pa.array(found.lang[at])), pa.array(part), *columns], names))
         if batch is None or len(counts) > _HELD_WINDOWS:
             begin = 0
             for part in texts:
@@ -182,6 +187,37 @@ def _count_windows(filters: list[bytes], longest: int, batches: Iterator[pa.Reco
             codes, rows, counts, texts = codes[:0], rows[:0], counts[:0], []
 
 
+def _pack_windows(filters: list[bytes], longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of a task and their counts, a row for each language and part: sorted and compressed, as tasks share most of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(_count_windows(filters, longest, batches), [None]):
+        if batch is not None:
+            held.append(batch)
+        if not held or batch is not None and sum(b.num_rows for b in held) < _HELD_WINDOWS:
+            continue
+        table, held = pa.Table.from_batches(held), []
+        words = [table.column(f"w{k + 1}").cast(pa.binary()) for k in range(longest)]
+        table = table.select(["lang", "part", "n"]).append_column("window", pc.binary_join_element_wise(*words, b" "))
+        table = table.sort_by([(c, "ascending") for c in ("lang", "part", "window")])
+        rows = []
+        for (lang, part), members in groupby(zip(*(table.column(c).to_pylist() for c in ("lang", "part", "window", "n"))), itemgetter(0, 1)):
+            *_, windows, counts = zip(*members)
+            rows.append((lang, part, zstandard.compress(b"\n".join(windows)), zstandard.compress(np.array(counts, np.int64).tobytes())))
+        yield pa.RecordBatch.from_pydict(dict(zip(("lang", "part", "windows", "counts"), zip(*rows))))
+
+
+def _sum_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window once, its words with a space between them; the rows of a language's part follow one another."""
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+    for (lang, _), members in groupby(rows, itemgetter(0, 1)):
+        total: dict[bytes, int] = {}
+        for *_, windows, counts in members:
+            for window, n in zip(zstandard.decompress(windows).split(b"\n"), np.frombuffer(zstandard.decompress(counts), np.int64).tolist()):
+                total[window] = total.get(window, 0) + n
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(total), pa.string()), pa.array(list(total), pa.binary()).view(pa.string()),
+                                          pa.array(list(total.values()), pa.int64())], ["lang", "window", "n"])
+
+
 def count_phrases(documents: DataFrame, least: int, longest: int, lang_column: str = "lang") -> DataFrame:
     """Return ``lang, phrase, words, n`` for every phrase of up to ``longest`` words that occurs ``least`` times.
 
@@ -191,9 +227,9 @@ def count_phrases(documents: DataFrame, least: int, longest: int, lang_column: s
     rows = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     filters = _filters(rows, least, longest)
     names = [f"w{k + 1}" for k in range(longest)]
-    schema = ", ".join(f"{c} string" for c in ["lang", *names])
-    windows = (rows.mapInArrow(partial(_count_windows, filters, longest), f"{schema}, n long")
-               .groupBy("lang", *names).agg(F.sum("n").alias("n")))
+    packed = rows.mapInArrow(partial(_pack_windows, filters, longest), "lang string, part long, windows binary, counts binary")
+    windows = (packed.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(_sum_windows, "lang string, window string, n long")
+               .select("lang", *[F.split("window", " ")[k].alias(c) for k, c in enumerate(names)], "n"))
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), (longest - F.bit_count(F.grouping_id())).alias("words"))
     # A phrase that ends with padding is no phrase of that length.
     whole = (F.col("words") == 0) | (F.element_at(F.array(*names), F.greatest("words", F.lit(1))) != "") & (F.col("n") >= least)

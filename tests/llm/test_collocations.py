@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from churnlens.llm.collocations import BUCKETS, _count_buckets, _count_windows, _filters, find_collocations
+from churnlens.llm.collocations import BUCKETS, _count_buckets, _count_windows, _filters, _pack_windows, _sum_windows, find_collocations
 
 
 def by_counting(rows, least, top):
@@ -82,3 +82,16 @@ def test_windows_of_many_slices_are_written_once():
     windows = {("red", "green", "blue"): 5, ("green", "blue", ""): 5, ("blue", "", ""): 5, ("red", "", ""): 5, ("red", "green", ""): 5, ("green", "", ""): 5}
     assert found == {(lang, *words): n for lang in ("en", "de") for words, n in windows.items()}
     assert len(rows) == len(found)
+
+
+def test_tasks_send_the_windows_they_share_in_few_bytes():
+    """Made-up text of 20,000 different windows, read by four tasks."""
+    everything = [zstandard.compress(np.full(BUCKETS // 8, 255, np.uint8))] * 2
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(f"word{k}" for k in range(20_000))]})
+    packed = [b for _ in range(4) for b in _pack_windows(everything, 2, iter([batch]))]
+    assert sum(b.num_rows for b in packed) <= 4 * 256
+    assert sum(len(x) for b in packed for c in ("windows", "counts") for x in b.column(c).to_pylist()) < 4 * 20_000 * 12
+    rows = pa.Table.from_batches(packed).sort_by([("lang", "ascending"), ("part", "ascending")]).to_batches()
+    found = [row for b in _sum_windows(iter(rows)) for row in b.to_pylist()]
+    assert len(found) == 20_000 and all(r["lang"] == "en" and r["n"] == 4 for r in found)
+    assert {"word0 word1", "word19999 "} <= {r["window"] for r in found}

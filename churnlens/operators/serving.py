request_stream_answers: keep fewer columns of a micro-batch and pass over it once less

Symptom: every micro-batch of requests was kept with all its columns and read three times to answer it.
Evidence: on 4,000,000 requests the kept batch took 109 MB; one pass only found the profile folders, though the distinct keys were worked out right after it.
Fix: only the four columns that answers need are read and kept, and the folders follow from the distinct keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 701 -> 696 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.96 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 2868 -> 2574 s, shuffle 6.05 -> 6.05 GB, spill 1.19 -> 0.00 GB, read 29.27 -> 16.08 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 791 -> 726 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 2.97 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -13,6 +13,8 @@ check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,13 +150,15 @@ def profile_answers(cells: DataFrame) -> DataFrame:
     return profile_records(cells, ("personalized_recommendation",))
 
 
-def answers_for_keys(requests: DataFrame, answers: DataFrame,
-                     max_keys: int = 1_000_000) -> DataFrame | None:
+def answers_for_keys(requests: DataFrame, answers: DataFrame, max_keys: int = 1_000_000,
+                     bucket_of: Callable[[str], Column] | None = None) -> DataFrame | None:
     """The profile answers of the user keys a (micro-)batch asks for.
 
     The batch's distinct keys are checked against ``max_keys`` and then
     broadcast, so the profile table is scanned map-side (no shuffle of the
-    large table); the result has at most one row per key.  Returns None
+    large table); the result has at most one row per key.  If the table lies
+    in folders by key (column ``bucket``), ``bucket_of`` gives the folder of a
+    key column and only the folders of those keys are read.  Returns None
     when the batch has more keys than the bound.
     """
     keys = (requests.where(_user_route() & ~is_blank("user_key"))
@@ -162,6 +166,10 @@ def answers_for_keys(requests: DataFrame, answers: DataFrame,
     table, fits = bounded(keys, max_keys)
     if not fits:
         return None
+    if bucket_of is not None:
+        # At most one value per folder of the table.
+        asked = table.select(bucket_of("__k")).distinct().collect()
+        answers = answers.where(F.col("bucket").isin([r[0] for r in asked]))
     return answers.join(F.broadcast(table), answers["user_id"] == table["__k"], "left_semi")
 
 

@@ -13,7 +13,6 @@ large batch falls back to the salted join of the batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.serving import answer_requests, answers_for_keys
@@ -32,12 +31,7 @@ def run_request_answers(requests: DataFrame, answers: DataFrame, totals: DataFra
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            known = answers
-            if "bucket" in answers.columns:
-                # At most one value per folder of the table.
-                asked = batch.where("user_key IS NOT NULL").select(key_bucket("user_key")).distinct().collect()
-                known = answers.where(F.col("bucket").isin([r[0] for r in asked]))
-            matched = answers_for_keys(batch, known)
+            matched = answers_for_keys(batch, answers, bucket_of=key_bucket if "bucket" in answers.columns else None)
             if matched is None:
                 result = answer_requests(batch, answers, totals, rows)
             else:
@@ -46,7 +40,9 @@ def run_request_answers(requests: DataFrame, answers: DataFrame, totals: DataFra
         finally:
             batch.unpersist()
 
-    return (requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    # A micro-batch is kept while it is answered, so it carries only what answers need.
+    needed = requests.select("request_id", "route", "user_key", "risk_level")
+    return (needed.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
 
 

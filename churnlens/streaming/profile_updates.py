profile_live_update: choose versions among the changes only, and shuffle the stored cells as they are

Symptom: the whole store was shuffled together with the changes to find the newest version of each cell, though stored cells have one version each.
Evidence: on 1.6 million cells and 60,595 lines that read sorted 2.0 million rows before and after its shuffle and wrote 77 MB; the write before it shuffled three columns that are the same for all rows or follow from the key.
Fix: versions are chosen among the changes, which then meet the stored cells in a full join; the three columns are added after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 438 s, shuffle 1.85 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 1415 -> 1374 s, shuffle 11.70 -> 7.35 GB, spill 2.29 -> 0.00 GB, read 2.60 -> 2.46 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 382 -> 398 s, shuffle 1.85 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -31,9 +31,10 @@ def key_bucket(row_key: str | Column) -> Column:
 
 def write_base(cells: DataFrame, store_dir: str) -> str:
     """Write the current version of every cell as the start of a store, unless it is there."""
-    base = current_cells(cells).select(*CELL_KEY, "value", F.lit(None).cast("string").alias("file_name"),
-                                       F.lit(None).cast("bigint").alias("line_no"), key_bucket("row_key").alias("bucket"))
-    return write_once(base.repartition("bucket").sortWithinPartitions(*CELL_KEY), f"{store_dir}/base", 0, partition_by="bucket")
+    current = current_cells(cells).select(*CELL_KEY, "value").repartition(key_bucket("row_key"))
+    base = current.select(*CELL_KEY, "value", F.lit(None).cast("string").alias("file_name"),
+                          F.lit(None).cast("bigint").alias("line_no"), key_bucket("row_key").alias("bucket"))
+    return write_once(base.sortWithinPartitions(*CELL_KEY), f"{store_dir}/base", 0, partition_by="bucket")
 
 
 def profile_changes(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -56,9 +57,10 @@ def run_profile_updates(lines: DataFrame, store_dir: str, checkpoint: str, trigg
 
 def read_store(spark: SparkSession, base: str, store_dir: str, row_key: str | None = None) -> DataFrame:
     """The store's current cells, ``row_key, family, qualifier, value``; with ``row_key`` those of one profile."""
-    both = spark.read.schema(CELL_SCHEMA).parquet(base).unionByName(spark.read.schema(CELL_SCHEMA).parquet(f"{store_dir}/changes"))
+    stored, changes = (spark.read.schema(CELL_SCHEMA).parquet(path) for path in (base, f"{store_dir}/changes"))
     if row_key is not None:
         folder = spark.range(1).select(key_bucket(F.lit(row_key))).first()[0]
-        both = both.where((F.col("bucket") == folder) & (F.col("row_key") == row_key))
-    # Cells of the base have no place and come first.
-    return both.groupBy(*CELL_KEY).agg(F.max_by("value", F.struct("file_name", "line_no")).alias("value"))
+        stored, changes = (cells.where((F.col("bucket") == folder) & (F.col("row_key") == row_key)) for cells in (stored, changes))
+    # The base has one row per cell, so only changes need a choice, and it combines map-side before both meet.
+    latest = changes.groupBy(*CELL_KEY).agg(F.max_by("value", F.struct("file_name", "line_no")).alias("latest"))
+    return stored.select(*CELL_KEY, "value").join(latest, [*CELL_KEY], "full").select(*CELL_KEY, F.coalesce("latest", "value").alias("value"))

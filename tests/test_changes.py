@@ -65,6 +65,25 @@ def test_live_updates_touch_only_their_folders_and_resume(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(bucket" in one._jdf.queryExecution().toString()
 
 
+def test_store_read_picks_versions_among_changes_only(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    # Made-up cells: an older version, a padded key, a missing key and a missing value.
+    cells = [("1", "name", b"old", at), ("1", "name", b"older", at - dt.timedelta(1)), ("01", "name", b"pad", at), (None, "name", b"none", at),
+             ("2", "name", None, at), ("3", "name", None, at), ("1", "odd", b"kept", at)]
+    base = write_base(spark.createDataFrame([(k, "info", q, v and bytearray(v), t) for k, q, v, t in cells],
+                                            "row_key string, family string, qualifier string, value binary, cell_ts timestamp_ntz"), str(tmp_path / "store"))
+    hot = [line(1, f"Name {i}") for i in range(50)]
+    export(spark, f1=[*hot, line("", "Nobody"), line(2, "Bo"), line(4, "Di")], f0=[line(1, "Early")]).write.parquet(str(tmp_path / "lines"))
+    run_profile_updates(spark.readStream.schema(LINES).parquet(str(tmp_path / "lines")), str(tmp_path / "store"), str(tmp_path / "ckpt"), DRAIN).awaitTermination()
+    store = read_store(spark, base, str(tmp_path / "store"))
+    names = sorted((str(r.row_key), r.qualifier, r.value and bytes(r.value)) for r in store.collect() if r.qualifier in ("name", "odd"))
+    assert names == [("01", "name", b"pad"), ("1", "name", b"Name 49"), ("1", "odd", b"kept"), ("2", "name", b"Bo"), ("3", "name", None),
+                     ("4", "name", b"Di"), ("None", "name", b"none")]
+    # The stored cells go to the join as they are: versions are sorted out among the changes alone.
+    plan = store._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" not in plan
+
+
 def test_departed_users_leave_store_and_log(spark):
     cells = spark.createDataFrame([("1", "a"), ("01", "a"), ("7", "a"), ("7", "b")], "row_key string, qualifier string")
     users = spark.createDataFrame([(1,), (None,), (3,)], "user_id long")

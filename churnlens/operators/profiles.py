profile_live_update: group cells by field before row key, so that shuffled cells compress

Symptom: the cells of the store take 12 MB as files, but some 50 MB each time they are shuffled.
Evidence: grouping sorts them by row key, so a shuffled block mixes names, plans and dates, which hardly compress together.
Fix: the newest version of a cell is found by family, qualifier and then row key, so that like values lie side by side; the result is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 438 s, shuffle 1.85 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 1415 -> 1374 s, shuffle 11.70 -> 7.35 GB, spill 2.29 -> 0.00 GB, read 2.60 -> 2.46 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 382 -> 398 s, shuffle 1.85 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -36,13 +36,17 @@ NO_RECOMMENDATION = "No recommendations available."
 PLACEHOLDER = "-"
 
 CELL_KEY = ("row_key", "family", "qualifier")
+# The same columns for grouping.  Sorted so, like values lie side by side and
+# compress far better in a shuffle than a row key's mixed fields.
+BY_FIELD = ("family", "qualifier", "row_key")
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """Newest version of every cell: ``row_key, family, qualifier, value,
     cell_ts``.  Row keys compare as exact text."""
-    return (cells.groupBy(*CELL_KEY)
-            .agg(F.max_by("value", "cell_ts").alias("value"), F.max("cell_ts").alias("cell_ts")))
+    return (cells.groupBy(*BY_FIELD)
+            .agg(F.max_by("value", "cell_ts").alias("value"), F.max("cell_ts").alias("cell_ts"))
+            .select(*CELL_KEY, "value", "cell_ts"))
 
 
 def profile_records(cells: DataFrame, fields=PROFILE_FIELDS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.text import recommendation_text
 from churnlens.operators.analysis import DEFAULT_AS_OF, with_tier
-from churnlens.operators.profiles import CELL_KEY, current_cells, encode_cells
+from churnlens.operators.profiles import BY_FIELD, CELL_KEY, current_cells, encode_cells
 from churnlens.sources.delimited import parse_lines
 from churnlens.streaming.versions import write_once
 
@@ -62,5 +62,5 @@ def read_store(spark: SparkSession, base: str, store_dir: str, row_key: str | No
         folder = spark.range(1).select(key_bucket(F.lit(row_key))).first()[0]
         stored, changes = (cells.where((F.col("bucket") == folder) & (F.col("row_key") == row_key)) for cells in (stored, changes))
     # The base has one row per cell, so only changes need a choice, and it combines map-side before both meet.
-    latest = changes.groupBy(*CELL_KEY).agg(F.max_by("value", F.struct("file_name", "line_no")).alias("latest"))
+    latest = changes.groupBy(*BY_FIELD).agg(F.max_by("value", F.struct("file_name", "line_no")).alias("latest"))
     return stored.select(*CELL_KEY, "value").join(latest, [*CELL_KEY], "full").select(*CELL_KEY, F.coalesce("latest", "value").alias("value"))

@@ -54,3 +54,10 @@ def test_expiry_window_reaches_scan(spark, small_dir):
     plan = plan_of(batch.expiry_calendar(spark, small_dir))
     assert "GreaterThanOrEqual(membership_end_date,2025-01-01)" in plan
     assert "LessThan(membership_end_date,2025-04-02)" in plan
+
+
+def test_cells_are_shuffled_in_order_of_their_fields(spark, small_dir):
+    """Values of one field lie side by side then, and compress best."""
+    plan = plan_of(profiles.profile_store_snapshot(spark, small_dir))
+    assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["family"]
+    assert re.search(r"Sort.*\n.*\n?Arguments: \[family#\d+ ASC NULLS FIRST, qualifier#\d+ ASC NULLS FIRST, row_key#", plan)

profile_store_audit: group cells by field before row key in every step

Symptom: the audit shuffled 287 MB for 27 MB of subscribers and cells.
Evidence: all cells are shuffled three times, and blocks that mix the fields of a row key hardly compress; the largest step wrote 156 MB for 5.0 million cells.
Fix: the comparison groups by family, qualifier and row key, as the choice of current cells already does; steps and results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 491 -> 509 s, shuffle 3.18 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 839 MB; at 6 GB of input CPU 2283 -> 2271 s, shuffle 20.42 -> 12.15 GB, spill 6.89 -> 3.51 GB, read 1.33 -> 1.33 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 1510 -> 1247 MB; with hot keys, at 1 GB of input CPU 438 -> 505 s, shuffle 3.18 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 839 MB.

@@ -165,8 +165,8 @@ def audit_store(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
                                 F.lit(True).alias("expected"), F.lit(False).alias("stored"))
     stored = current_cells(cells).select(*CELL_KEY, "value", F.lit(False).alias("expected"), F.lit(True).alias("stored"))
     either = [F.bool_or("expected").alias("expected"), F.bool_or("stored").alias("stored")]
-    per_cell = (expected.unionByName(stored).groupBy(*CELL_KEY, "value").agg(*either)
-                .groupBy(*CELL_KEY).agg(F.bool_or(F.col("expected") & F.col("stored")).alias("same"), *either))
+    per_cell = (expected.unionByName(stored).groupBy(*BY_FIELD, "value").agg(*either)
+                .groupBy(*BY_FIELD).agg(F.bool_or(F.col("expected") & F.col("stored")).alias("same"), *either))
     return per_cell.groupBy("family", "qualifier").agg(
         F.count_if("same").alias("matching"),
         F.count_if(F.expr("expected AND stored AND NOT same")).alias("differing"),

@@ -61,3 +61,8 @@ def test_cells_are_shuffled_in_order_of_their_fields(spark, small_dir):
     plan = plan_of(profiles.profile_store_snapshot(spark, small_dir))
     assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["family"]
     assert re.search(r"Sort.*\n.*\n?Arguments: \[family#\d+ ASC NULLS FIRST, qualifier#\d+ ASC NULLS FIRST, row_key#", plan)
+
+
+def test_store_audit_shuffles_cells_by_field(spark, small_dir):
+    plan = plan_of(profiles.profile_store_audit(spark, small_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"family"}

@@ -77,3 +77,16 @@ def test_upsert_keeps_null_fields_and_absent_keys(spark):
     assert s[("9", "metrics", "renew_count")] == b"-5"                # absent key survives
     again = upsert_cells(store, new)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, store.collect()))
+
+
+def test_audit_takes_any_expected_value_and_keeps_odd_cells(spark):
+    from churnlens.operators.profiles import audit_store
+    # Made-up cells: an id on many rows, a padded key, an older version, a missing key and a missing value.
+    new = spark.createDataFrame([("1", "info", "name", f"Name {i}") for i in range(40)] + [("2", "info", "name", "Bo"), ("2", "info", "name", "Bo"),
+                                ("3", "info", "name", "Cy"), ("4", "info", "name", "Di")], "row_key string, family string, qualifier string, value string")
+    at = dt.datetime(2024, 1, 1)
+    stored = [("1", "info", "name", b"Name 7", at), ("2", "info", "name", b"Bo ", at), ("2", "info", "name", b"Bo", at - dt.timedelta(1)),
+              ("03", "info", "name", b"Cy", at), (None, "info", "name", b"x", at), ("4", "info", "name", None, at), ("1", "odd", "name", b"Name 7", at)]
+    store = spark.createDataFrame([(k, f, q, v and bytearray(v), t) for k, f, q, v, t in stored],
+                                  "row_key string, family string, qualifier string, value binary, cell_ts timestamp_ntz")
+    assert sorted(map(tuple, audit_store(store, new).collect())) == [("info", "name", 1, 2, 1, 2), ("odd", "name", 0, 0, 0, 1)]
